@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from featurecast.operators import DateFeatureExtractor, MeanImputer, StandardScaler
 from featurecast.operators.scan import POSITION, fit_smoothing_factor, smooth_levels
 from featurecast.operators.smoothing import window_start
-from featurecast.session import new_work_path, path_exists
+from featurecast.session import new_work_path
 from featurecast.sources.tables import read_table
+from featurecast.streaming.tables import insert_absent
 
 ALPHA = 0.5
 ALPHA_GRID = [0.1, 0.3, 0.5, 0.7, 0.9]
@@ -91,23 +92,10 @@ def dedup_readings(table: DataFrame) -> DataFrame:
     return table.dropDuplicates(["reading_id"])
 
 
-def merge_new_rows(spark: SparkSession, rows: DataFrame, table_path: str, key: str) -> None:
-    """Insert rows whose ``key`` is absent from the Parquet table at ``table_path``.
-
-    Rows are reduced to one per key first.  Running the merge again with the
-    same rows, or any subset of them, adds nothing.
-    """
-    fresh = rows.dropDuplicates([key])
-    if path_exists(spark, table_path):
-        existing = spark.read.parquet(table_path).select(key)
-        fresh = fresh.join(existing, on=key, how="left_anti")
-    fresh.write.mode("append").parquet(table_path)
-
-
 def readings_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge delivered readings into a table that holds each reading_id once."""
     path = new_work_path(spark, "readings-by-id")
-    merge_new_rows(spark, readings(spark, data_dir), path, "reading_id")
+    insert_absent(spark, readings(spark, data_dir), path, "reading_id")
     return spark.read.parquet(path)
 
 

@@ -1,0 +1,289 @@
+"""State functions for ``applyInPandasWithState``.
+
+Each function receives one key's new rows of a micro-batch and its state, and
+returns output rows.  Input rows carry the columns
+
+* ``event`` - event time, epoch ms (long),
+* ``arrival``, ``tiebreak`` - arrival order (longs),
+* ``value`` - the value (NULL already replaced by 0.0; NaN stays NaN),
+* ``row_id`` - identifies the row in the output,
+* ``end_marker`` - true only on end-of-input marker rows.
+
+pandas cannot carry NaN and NULL apart, so outputs flag NaN levels in
+``level_is_nan``; :func:`restore_nan` turns the pair back into one column.
+"""
+
+from __future__ import annotations
+
+from itertools import accumulate
+
+import pandas as pd
+from pyspark.sql import Column, functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DoubleType,
+    LongType,
+    StructField,
+    StructType,
+)
+
+from featurecast.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# Timeout for open windows: fires only once an end-of-input marker has moved
+# the stream's watermark past it (see featurecast.streaming.runner).
+FLUSH_AT_MS = 2_524_608_000_000  # 2050-01-01T00:00:00Z
+
+INPUT_COLUMNS = ["event", "arrival", "tiebreak", "value", "row_id", "end_marker"]
+
+
+def restore_nan(level: str = "level", flag: str = "level_is_nan") -> Column:
+    """Combine a level and its NaN flag back into one double column."""
+    return F.when(F.col(flag), F.lit(float("nan"))).otherwise(F.col(level))
+
+
+def _rows(pdfs) -> pd.DataFrame:
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return pd.DataFrame(columns=INPUT_COLUMNS)
+    rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+    return rows[~rows["end_marker"].astype(bool)]
+
+
+def _fold(values: list[float], level: float | None, alpha: float) -> list[float]:
+    beta = 1.0 - alpha
+
+    def step(s: float, x: float) -> float:
+        return alpha * x + beta * s
+
+    if level is None:
+        return list(accumulate(values, step))
+    return list(accumulate(values, step, initial=level))[1:]
+
+
+# --- per-record smoothing in arrival order --------------------------------
+
+ARRIVAL_STATE = StructType([StructField("level", DoubleType())])
+
+
+def arrival_output_schema(key_type) -> StructType:
+    return StructType([
+        StructField("key", key_type),
+        StructField("row_id", LongType()),
+        StructField("event", LongType()),
+        StructField("level", DoubleType()),
+        StructField("level_is_nan", BooleanType()),
+    ])
+
+
+def smooth_arrival(alpha: float):
+    """Keep the last level per key; emit every row with the level after it."""
+
+    def fn(key, pdfs, state):
+        rows = _rows(pdfs).sort_values(["arrival", "tiebreak"], kind="stable")
+        if len(rows) == 0:
+            return
+        level = state.get[0] if state.exists else None
+        levels = _fold(rows["value"].astype("float64").tolist(), level, alpha)
+        state.update((levels[-1],))
+        out = pd.DataFrame({
+            "key": [key[0]] * len(rows),
+            "row_id": rows["row_id"].to_numpy(),
+            "event": rows["event"].to_numpy(),
+            "level": levels,
+        })
+        out["level_is_nan"] = out["level"].isna()
+        yield out
+
+    return fn
+
+
+# --- latest level per key in arrival order ----------------------------------
+
+LATEST_STATE = StructType([
+    StructField("rows", LongType()),
+    StructField("last_row_id", LongType()),
+    StructField("level", DoubleType()),
+])
+
+
+def latest_output_schema(key_type) -> StructType:
+    return StructType([
+        StructField("key", key_type),
+        StructField("rows", LongType()),
+        StructField("last_row_id", LongType()),
+        StructField("level", DoubleType()),
+        StructField("level_is_nan", BooleanType()),
+    ])
+
+
+def latest_level(alpha: float):
+    """Keep count, last row id and level per key; emit the key's new state."""
+
+    def fn(key, pdfs, state):
+        rows = _rows(pdfs).sort_values(["arrival", "tiebreak"], kind="stable")
+        if len(rows) == 0:
+            return
+        count, level = (state.get[0], state.get[2]) if state.exists else (0, None)
+        levels = _fold(rows["value"].astype("float64").tolist(), level, alpha)
+        count += len(rows)
+        last_id = int(rows["row_id"].iloc[-1])
+        state.update((count, last_id, levels[-1]))
+        out = pd.DataFrame({"key": [key[0]], "rows": [count], "last_row_id": [last_id],
+                            "level": [levels[-1]]})
+        out["level_is_nan"] = out["level"].isna()
+        yield out
+
+    return fn
+
+
+# --- event-time windows with a per-key watermark ----------------------------
+
+WINDOWED_STATE = StructType([
+    StructField("level", DoubleType()),
+    StructField("max_event", LongType()),
+    StructField("open_event", ArrayType(LongType())),
+    StructField("open_arrival", ArrayType(LongType())),
+    StructField("open_tiebreak", ArrayType(LongType())),
+    StructField("open_value", ArrayType(DoubleType())),
+    StructField("open_row_id", ArrayType(LongType())),
+])
+
+
+def windowed_output_schema(key_type) -> StructType:
+    return StructType([
+        StructField("key", key_type),
+        StructField("row_id", LongType()),
+        StructField("event", LongType()),
+        StructField("arrival", LongType()),
+        StructField("level", DoubleType()),
+        StructField("level_is_nan", BooleanType()),
+        StructField("dropped", BooleanType()),
+        StructField("watermark", LongType()),
+    ])
+
+
+def _emit(key, rows: list[tuple], levels: list[float | None], dropped: bool,
+          watermarks: list[int | None]) -> pd.DataFrame:
+    out = pd.DataFrame({
+        "key": [key] * len(rows),
+        "row_id": [r[4] for r in rows],
+        "event": [r[0] for r in rows],
+        "arrival": [r[1] for r in rows],
+        "level": pd.Series(levels, dtype="float64"),
+        "dropped": [dropped] * len(rows),
+        "watermark": pd.Series(watermarks, dtype="Int64"),
+    })
+    out["level_is_nan"] = out["level"].isna() & (not dropped)
+    return out
+
+
+def smooth_windowed(alpha: float, window_ms: int, delay_ms: int):
+    """Tumbling event-time windows per key, closed by the key's own watermark.
+
+    The watermark when a row arrives is the largest event time among the
+    key's earlier rows minus ``delay_ms``.  A row whose window has closed
+    (window start + window_ms - 1 <= watermark) is dropped and reported with
+    that watermark.  Kept rows wait in state until their window closes, then
+    fold in order of window start, then arrival, continuing the key's level.
+    A timeout (after an end-of-input marker) closes every open window.
+    """
+    last = window_ms - 1
+
+    def start_of(event: int) -> int:
+        return event - event % window_ms
+
+    def fold_closed(key, closed: list[tuple], level):
+        closed.sort(key=lambda r: (start_of(r[0]), r[1], r[2]))
+        levels = _fold([r[3] for r in closed], level, alpha)
+        return levels, _emit(key, closed, levels, False, [None] * len(closed))
+
+    def fn(key, pdfs, state):
+        if state.exists:
+            level, max_event, ev, ar, tb, va, ri = state.get
+            open_rows = list(zip(ev, ar, tb, va, ri))
+        else:
+            level, max_event, open_rows = None, None, []
+        if state.hasTimedOut:
+            if open_rows:
+                levels, out = fold_closed(key[0], open_rows, level)
+                level = levels[-1]
+                yield out
+            state.update((level, max_event, [], [], [], [], []))
+            return
+        rows = _rows(pdfs).sort_values(["arrival", "tiebreak"], kind="stable")
+        late, late_marks = [], []
+        for r in zip(rows["event"].tolist(), rows["arrival"].tolist(),
+                     rows["tiebreak"].tolist(), rows["value"].astype("float64").tolist(),
+                     rows["row_id"].tolist()):
+            watermark = None if max_event is None else max_event - delay_ms
+            if watermark is not None and start_of(r[0]) + last <= watermark:
+                late.append(r)
+                late_marks.append(watermark)
+            else:
+                open_rows.append(r)
+            max_event = r[0] if max_event is None else max(max_event, r[0])
+        if late:
+            yield _emit(key[0], late, [None] * len(late), True, late_marks)
+        if max_event is not None:
+            watermark = max_event - delay_ms
+            closed = [r for r in open_rows if start_of(r[0]) + last <= watermark]
+            if closed:
+                open_rows = [r for r in open_rows if start_of(r[0]) + last > watermark]
+                levels, out = fold_closed(key[0], closed, level)
+                level = levels[-1]
+                yield out
+        state.update((level, max_event, [r[0] for r in open_rows], [r[1] for r in open_rows],
+                      [r[2] for r in open_rows], [r[3] for r in open_rows],
+                      [r[4] for r in open_rows]))
+        if open_rows:
+            state.setTimeoutTimestamp(FLUSH_AT_MS)
+
+    return fn
+
+
+# --- one keyless series under the stream's shared watermark -----------------
+
+def smooth_shared_watermark(alpha: float, window_ms: int):
+    """Windows closed by Spark's own (global, periodically advanced) watermark.
+
+    Rows arrive already filtered by Spark's watermark; a row whose window has
+    closed is dropped here too.  Closed windows fold in start order, then
+    arrival; the timeout is set to the earliest open window's last
+    millisecond so the window is emitted once the watermark passes it.
+    """
+    last = window_ms - 1
+
+    def start_of(event: int) -> int:
+        return event - event % window_ms
+
+    def fn(key, pdfs, state):
+        if state.exists:
+            level, _, ev, ar, tb, va, ri = state.get
+            open_rows = list(zip(ev, ar, tb, va, ri))
+        else:
+            level, open_rows = None, []
+        watermark = state.getCurrentWatermarkMs()
+        if not state.hasTimedOut:
+            rows = _rows(pdfs).sort_values(["arrival", "tiebreak"], kind="stable")
+            for r in zip(rows["event"].tolist(), rows["arrival"].tolist(),
+                         rows["tiebreak"].tolist(), rows["value"].astype("float64").tolist(),
+                         rows["row_id"].tolist()):
+                if start_of(r[0]) + last > watermark:
+                    open_rows.append(r)
+        closed = [r for r in open_rows if start_of(r[0]) + last <= watermark]
+        if closed:
+            open_rows = [r for r in open_rows if start_of(r[0]) + last > watermark]
+            closed.sort(key=lambda r: (start_of(r[0]), r[1], r[2]))
+            levels = _fold([r[3] for r in closed], level, alpha)
+            level = levels[-1]
+            yield _emit(key[0], closed, levels, False, [watermark] * len(closed))
+        state.update((level, None, [r[0] for r in open_rows], [r[1] for r in open_rows],
+                      [r[2] for r in open_rows], [r[3] for r in open_rows],
+                      [r[4] for r in open_rows]))
+        if open_rows:
+            state.setTimeoutTimestamp(min(start_of(r[0]) + last for r in open_rows))
+
+    return fn
