@@ -48,8 +48,8 @@ DELAY_MS = 1000
 class StreamPaths:
     """Output, checkpoint and end-marker folders of one streaming job."""
 
-    def __init__(self, spark: SparkSession, name: str):
-        base = new_work_path(spark, name)
+    def __init__(self, spark: SparkSession, name: str, base: str | None = None):
+        base = base or new_work_path(spark, name)
         self.output = f"{base}/output"
         self.checkpoint = f"{base}/checkpoint"
         self.markers = f"{base}/end-markers"
@@ -57,45 +57,52 @@ class StreamPaths:
 
 # --- stateless scoring streams ------------------------------------------------
 
-def _score_stream(spark: SparkSession, data_dir: str, name: str, transform, columns) -> DataFrame:
-    paths = StreamPaths(spark, name)
-    scored = transform(stream_table(spark, data_dir, "new_profiles")).select(*columns)
+def _score_stream(spark: SparkSession, data_dir: str, name: str, transform, columns,
+                  work_path: str | None, max_files: int | None) -> DataFrame:
+    paths = StreamPaths(spark, name, work_path)
+    scored = transform(stream_table(spark, data_dir, "new_profiles", max_files)).select(*columns)
     append_to_table(scored, paths.output, paths.checkpoint)
     return spark.read.parquet(paths.output)
 
 
-def profile_stream_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_stream_impute(spark: SparkSession, data_dir: str, *, work_path: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
     """Impute streamed scoring profiles with the mean fitted once in batch."""
     model = profiles.load_imputer(spark, data_dir)
     return _score_stream(spark, data_dir, "stream-impute", model.transform,
-                         ["profile_id", "imputed_value"])
+                         ["profile_id", "imputed_value"], work_path, max_files)
 
 
-def profile_stream_onehot(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_stream_onehot(spark: SparkSession, data_dir: str, *, work_path: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
     """One-hot encode streamed scoring profiles with a model fitted once."""
     model = profiles.onehot_encoder().fit(profiles.training(spark, data_dir))
     return _score_stream(spark, data_dir, "stream-onehot", model.transform,
-                         ["profile_id", *profiles.CATEGORY_COLUMNS, *profiles.VECTOR_COLUMNS])
+                         ["profile_id", *profiles.CATEGORY_COLUMNS, *profiles.VECTOR_COLUMNS],
+                         work_path, max_files)
 
 
-def profile_stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_stream_score(spark: SparkSession, data_dir: str, *, work_path: str | None = None,
+                         max_files: int | None = None) -> DataFrame:
     """Score streamed profiles with the whole feature chain fitted once."""
     model = profiles.fit_feature_chain(spark, data_dir)
     return _score_stream(spark, data_dir, "stream-score", model.transform,
-                         profiles.CHAIN_COLUMNS)
+                         profiles.CHAIN_COLUMNS, work_path, max_files)
 
 
-def monthly_series_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_series_stream_ingest(spark: SparkSession, data_dir: str, *,
+                                 work_path: str | None = None,
+                                 max_files: int | None = None) -> DataFrame:
     """Parse export lines arriving as a file stream into the series table."""
-    paths = StreamPaths(spark, "stream-monthly-ingest")
-    parsed = parse_month_lines(stream_table(spark, data_dir, "month_lines"))
+    paths = StreamPaths(spark, "stream-monthly-ingest", work_path)
+    parsed = parse_month_lines(stream_table(spark, data_dir, "month_lines", max_files))
     append_to_table(parsed, paths.output, paths.checkpoint)
     return spark.read.parquet(paths.output)
 
 
 # --- stateful smoothing streams ----------------------------------------------
 
-def _state_input(stream: DataFrame, *, key, event, arrival, tiebreak, row_id) -> DataFrame:
+def state_input(stream: DataFrame, *, key, event, arrival, tiebreak, row_id) -> DataFrame:
     """Project a stream onto the columns the state functions expect."""
     return stream.select(
         key.alias("key"),
@@ -109,9 +116,9 @@ def _state_input(stream: DataFrame, *, key, event, arrival, tiebreak, row_id) ->
     )
 
 
-def _readings_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _state_input(
-        stream_table(spark, data_dir, "readings"),
+def _readings_input(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    return state_input(
+        stream_table(spark, data_dir, "readings", max_files),
         key=F.col("meter_id"), event=F.col("event_ms"),
         arrival=F.unix_micros(F.col("recv_ts")), tiebreak=F.col("reading_id"),
         row_id=F.col("reading_id"),
@@ -147,42 +154,56 @@ def run_windowed(spark: SparkSession, source: DataFrame, paths: StreamPaths,
             run()
 
 
-def readings_stream_smooth_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streamed per-meter event-time smoothing in 1 s windows, late rows dropped."""
-    paths = StreamPaths(spark, "stream-readings-windowed")
-    run_windowed(spark, _readings_input(spark, data_dir), paths)
+def readings_stream_smooth_windowed(spark: SparkSession, data_dir: str, *,
+                                    work_path: str | None = None,
+                                    max_files: int | None = None,
+                                    close: bool = True) -> DataFrame:
+    """Streamed per-meter event-time smoothing in 1 s windows, late rows dropped.
+
+    ``close=False`` leaves the input open (more files may land and the job be
+    run again on ``work_path``); the default closes every window at the end.
+    """
+    paths = StreamPaths(spark, "stream-readings-windowed", work_path)
+    run_windowed(spark, _readings_input(spark, data_dir, max_files), paths, close=close)
     return spark.read.parquet(paths.output).where(~F.col("dropped")).select(
         F.col("row_id").alias("reading_id"), F.col("key").alias("meter_id"),
         F.col("event").alias("event_ms"), restore_nan().alias("smoothed_value"))
 
 
-def readings_late_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
+def readings_late_dropped(spark: SparkSession, data_dir: str, *,
+                          work_path: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
     """Readings that windowed streaming smoothing drops, with their watermark."""
-    paths = StreamPaths(spark, "stream-readings-late")
-    run_windowed(spark, _readings_input(spark, data_dir), paths)
+    paths = StreamPaths(spark, "stream-readings-late", work_path)
+    run_windowed(spark, _readings_input(spark, data_dir, max_files), paths)
     return spark.read.parquet(paths.output).where(F.col("dropped")).select(
         F.col("row_id").alias("reading_id"), F.col("key").alias("meter_id"),
         F.col("event").alias("event_ms"), F.timestamp_micros(F.col("arrival")).alias("recv_ts"),
         F.col("watermark").alias("watermark_ms"))
 
 
-def monthly_series_stream_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_series_stream_smoothing(spark: SparkSession, data_dir: str, *,
+                                    work_path: str | None = None,
+                                    max_files: int | None = None,
+                                    close: bool = True) -> DataFrame:
     """Streamed event-time smoothing per export file; closed-window lines dropped."""
-    paths = StreamPaths(spark, "stream-monthly-windowed")
-    parsed = parse_month_lines(stream_table(spark, data_dir, "month_lines"))
-    source = _state_input(parsed, key=F.col("file_name"), event=F.col("timestamp"),
+    paths = StreamPaths(spark, "stream-monthly-windowed", work_path)
+    parsed = parse_month_lines(stream_table(spark, data_dir, "month_lines", max_files))
+    source = state_input(parsed, key=F.col("file_name"), event=F.col("timestamp"),
                           arrival=F.col("line_no"), tiebreak=F.lit(0),
                           row_id=F.col("line_no"))
-    run_windowed(spark, source, paths)
+    run_windowed(spark, source, paths, close=close)
     return spark.read.parquet(paths.output).where(~F.col("dropped")).select(
         F.col("key").alias("file_name"), F.col("row_id").cast("int").alias("line_no"),
         F.col("event").alias("timestamp"), restore_nan().alias("smoothed_value"))
 
 
-def readings_stream_smooth_stateful(spark: SparkSession, data_dir: str) -> DataFrame:
+def readings_stream_smooth_stateful(spark: SparkSession, data_dir: str, *,
+                                    work_path: str | None = None,
+                                    max_files: int | None = None) -> DataFrame:
     """Streamed per-meter smoothing in arrival order, keyed level in state."""
-    paths = StreamPaths(spark, "stream-readings-stateful")
-    source = _readings_input(spark, data_dir)
+    paths = StreamPaths(spark, "stream-readings-stateful", work_path)
+    source = _readings_input(spark, data_dir, max_files)
     out = source.groupBy("key").applyInPandasWithState(
         smooth_arrival(ALPHA), arrival_output_schema(source.schema["key"].dataType),
         ARRIVAL_STATE, "append", GroupStateTimeout.NoTimeout)
@@ -192,10 +213,12 @@ def readings_stream_smooth_stateful(spark: SparkSession, data_dir: str) -> DataF
         F.col("event").alias("event_ms"), restore_nan().alias("smoothed_value"))
 
 
-def readings_stream_latest_level(spark: SparkSession, data_dir: str) -> DataFrame:
+def readings_stream_latest_level(spark: SparkSession, data_dir: str, *,
+                                 work_path: str | None = None,
+                                 max_files: int | None = None) -> DataFrame:
     """Keep a per-meter table of the current arrival-order level, upserted per batch."""
-    paths = StreamPaths(spark, "stream-readings-latest")
-    source = _readings_input(spark, data_dir)
+    paths = StreamPaths(spark, "stream-readings-latest", work_path)
+    source = _readings_input(spark, data_dir, max_files)
     updates = source.groupBy("key").applyInPandasWithState(
         latest_level(ALPHA), latest_output_schema(source.schema["key"].dataType),
         LATEST_STATE, "update", GroupStateTimeout.NoTimeout)
@@ -213,10 +236,12 @@ def readings_stream_latest_level(spark: SparkSession, data_dir: str) -> DataFram
         "meter_id", "rows", "last_reading_id", restore_nan().alias("level"))
 
 
-def readings_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def readings_stream_upsert(spark: SparkSession, data_dir: str, *,
+                           work_path: str | None = None,
+                           max_files: int | None = None) -> DataFrame:
     """Stream readings into a table keyed by reading_id; copies land once."""
-    paths = StreamPaths(spark, "stream-readings-upsert")
-    stream = stream_table(spark, data_dir, "readings")
+    paths = StreamPaths(spark, "stream-readings-upsert", work_path)
+    stream = stream_table(spark, data_dir, "readings", max_files)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         insert_absent(batch.sparkSession, batch, paths.output, "reading_id")

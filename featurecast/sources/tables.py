@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from featurecast.session import is_dir
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -16,14 +18,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` as a file stream over ``folder``.
+    """Read table ``name`` as a file stream.
 
-    New Parquet files named like the table that land in the folder become
-    new micro-batches; the schema is taken from the current table.
+    If the table is a folder of part files, new files landing in it become
+    new micro-batches; otherwise the stream watches ``folder`` for files
+    named like the table.  The schema is taken from the current table.
     """
     schema = read_table(spark, folder, name).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    path = table_path(folder, name)
+    if is_dir(spark, path):
+        # A table written by Spark: a folder of part files.
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
