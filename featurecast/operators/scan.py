@@ -300,6 +300,15 @@ def _carry_scan(table, betas: Sequence[float]):
     return pa.table(columns)
 
 
+def range_blocks(df: DataFrame, sort_cols: list[Column], num_blocks: int | None) -> DataFrame:
+    """Range-partition on ``sort_cols`` and sort inside each partition."""
+    if num_blocks is None:
+        ranged = df.repartitionByRange(*sort_cols)
+    else:
+        ranged = df.repartitionByRange(max(1, int(num_blocks)), *sort_cols)
+    return ranged.sortWithinPartitions(*sort_cols)
+
+
 def _carried(carry: Column, beta: float, steps: Column, from_zero: Column) -> Column:
     """JVM form of :func:`apply_carry`."""
     b = F.lit(beta)
@@ -336,8 +345,10 @@ def smooth_levels(
     series and breaks ties among identical rows, so ``max_by(level,
     scan_position)`` picks a series' final level.
 
-    ``num_blocks`` sets the number of contiguous blocks (range partitions);
-    it defaults to ``spark.sql.shuffle.partitions``.
+    ``num_blocks`` fixes the number of contiguous blocks (range partitions).
+    By default there are ``spark.sql.shuffle.partitions`` ranges and adaptive
+    execution may merge neighbouring small ones, which keeps every block a
+    contiguous piece of the order.
     """
     spark = df.sparkSession
     alphas = [validate_alpha(a) for a in alphas]
@@ -349,10 +360,6 @@ def smooth_levels(
     with_previous = previous_cols is not None
     if with_previous and len(previous_cols) != n_alpha:
         raise ValueError("previous_cols must name one column per alpha")
-    if num_blocks is None:
-        num_blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    num_blocks = max(1, int(num_blocks))
-
     x = F.col(value) if isinstance(value, str) else value
     x = x.cast("double")
     if null_as_zero:
@@ -365,7 +372,7 @@ def smooth_levels(
         {KEY: key_col, VALUE: x, **{n: c for n, c in zip(order_names, order_cols)}}
     )
     sort_cols = [F.col(KEY)] + [F.col(n) for n in order_names]
-    ranged = staged.repartitionByRange(num_blocks, *sort_cols).sortWithinPartitions(*sort_cols)
+    ranged = range_blocks(staged, sort_cols, num_blocks)
 
     base_fields = [StructField(f.name, f.dataType, True)
                    for f in staged.schema.fields if f.name not in (KEY, VALUE)]
@@ -401,8 +408,8 @@ def smooth_levels(
         .groupBy("__scan_all")
         .applyInArrow(lambda table: _carry_scan(table, betas), carry_schema)
     )
-    # At most one carry per partition, so the broadcast side is bounded by
-    # num_blocks rows whatever the data size.
+    # At most one carry per range partition, so the broadcast side is bounded
+    # by the partition count whatever the data size.
     rows = folded.where(F.col(KIND) == 0).join(F.broadcast(carries), on=PART, how="left")
 
     finals = {}
@@ -578,15 +585,13 @@ def fit_smoothing_factor(
     spark = df.sparkSession
     alphas = sorted(validate_alpha(a) for a in alphas)
     betas = [1.0 - a for a in alphas]
-    if num_blocks is None:
-        num_blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     x = F.coalesce((F.col(value) if isinstance(value, str) else value).cast("double"), F.lit(0.0))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     order_names = [f"__scan_o{i}" for i in range(len(order_cols))]
     staged = df.select(F.col(key).alias(KEY), x.alias(VALUE),
                        *[c.alias(n) for c, n in zip(order_cols, order_names)])
     sort_cols = [F.col(KEY)] + [F.col(n) for n in order_names]
-    ranged = staged.repartitionByRange(max(1, num_blocks), *sort_cols).sortWithinPartitions(*sort_cols)
+    ranged = range_blocks(staged, sort_cols, num_blocks)
     key_field = staged.schema[KEY]
     key_arrow = to_arrow_type(key_field.dataType)
     list_type = ArrayType(DoubleType())
