@@ -142,16 +142,13 @@ def run_windowed(spark: SparkSession, source: DataFrame, paths: StreamPaths,
         windowed_output_schema(key_type), WINDOWED_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
 
-    def run() -> None:
-        append_to_table(out, paths.output, paths.checkpoint)
-
-    run()
+    append_to_table(out, paths.output, paths.checkpoint)
     if close:
-        # The first marker moves the watermark; the second batch after it
-        # fires the timeouts that close the remaining windows.
-        for _ in range(2):
-            close_input(spark, source.schema, paths.markers)
-            run()
+        # The marker goes in only after every data file has been processed;
+        # once its micro-batch has moved the watermark, the following batch
+        # times out and emits every open window.
+        close_input(spark, source.schema, paths.markers)
+        append_to_table(out, paths.output, paths.checkpoint)
 
 
 def readings_stream_smooth_windowed(spark: SparkSession, data_dir: str, *,
@@ -277,13 +274,9 @@ def readings_stream_smooth_global_watermark(spark: SparkSession, data_dir: str)
         smooth_shared_watermark(ALPHA, WINDOW_MS), windowed_output_schema(source.schema["key"].dataType),
         WINDOWED_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
-    def run() -> None:
-        append_to_table(out, paths.output, paths.checkpoint)
-
-    run()
-    for _ in range(2):
-        close_input(spark, source.schema, paths.markers)
-        run()
+    append_to_table(out, paths.output, paths.checkpoint)
+    close_input(spark, source.schema, paths.markers)
+    append_to_table(out, paths.output, paths.checkpoint)
     return spark.read.parquet(paths.output).select(
         F.col("row_id").alias("reading_id"), F.col("event").alias("event_ms"),
         restore_nan().alias("smoothed_value"), F.col("watermark").alias("watermark_ms"))

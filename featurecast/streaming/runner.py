@@ -9,7 +9,8 @@ sink and the checkpoint together make a restart neither lose nor repeat rows.
 A bounded input ends without moving the watermark, so the last windows would
 stay open.  :func:`close_input` drops an end-of-input marker row into the
 job's marker folder; its far-future event time moves the watermark past every
-pending timeout, and the following micro-batch closes the remaining windows.
+pending timeout, and the no-data micro-batch that Spark runs after a
+watermark change closes the remaining windows.
 """
 
 from __future__ import annotations

@@ -227,11 +227,14 @@ def smooth_windowed(alpha: float, window_ms: int, delay_ms: int):
             max_event = r[0] if max_event is None else max(max_event, r[0])
         if late:
             yield _emit(key[0], late, [None] * len(late), True, late_marks)
+        input_closed = state.getCurrentWatermarkMs() >= FLUSH_AT_MS
         if max_event is not None:
             watermark = max_event - delay_ms
-            closed = [r for r in open_rows if start_of(r[0]) + last <= watermark]
+            closed = [r for r in open_rows
+                      if input_closed or start_of(r[0]) + last <= watermark]
             if closed:
-                open_rows = [r for r in open_rows if start_of(r[0]) + last > watermark]
+                open_rows = [r for r in open_rows
+                             if not input_closed and start_of(r[0]) + last > watermark]
                 levels, out = fold_closed(key[0], closed, level)
                 level = levels[-1]
                 yield out
