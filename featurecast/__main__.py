@@ -2,7 +2,8 @@
 
 Commands:
 
-* ``smooth-exports --input PATH --output PATH [--alpha 0.5] [--format lines|text]``
+* ``smooth-exports --input PATH --output PATH [--alpha 0.5] [--format lines|text]
+  [--output-format parquet|csv]``
   runs the main job: parse monthly CSV exports (a Parquet line table, or a
   folder of raw export files with ``--format text``), smooth every series and
   write ``file_name, line_no, timestamp, smoothed_value``.
@@ -32,6 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     smooth.add_argument("--output", required=True)
     smooth.add_argument("--alpha", type=float, default=0.5)
     smooth.add_argument("--format", choices=["lines", "text"], default="lines")
+    smooth.add_argument("--output-format", choices=["parquet", "csv"], default="parquet")
     job = commands.add_parser("job", help="run a job of featurecast.plans")
     job.add_argument("name", help="module.function, e.g. readings.readings_latest_level")
     job.add_argument("--data-dir", required=True)
@@ -40,7 +42,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName("featurecast").getOrCreate()
     if args.command == "smooth-exports":
-        run_monthly_smoothing(spark, args.input, args.output, args.alpha, args.format)
+        run_monthly_smoothing(spark, args.input, args.output, args.alpha, args.format,
+                              args.output_format)
     else:
         module_name, _, function_name = args.name.rpartition(".")
         module = importlib.import_module(f"featurecast.plans.{module_name}")

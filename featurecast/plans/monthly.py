@@ -36,12 +36,14 @@ def smooth_series(series: DataFrame, alpha: float = ALPHA) -> DataFrame:
 
 
 def run_monthly_smoothing(spark: SparkSession, input_path: str, output_path: str,
-                          alpha: float = ALPHA, input_format: str = "lines") -> None:
+                          alpha: float = ALPHA, input_format: str = "lines",
+                          output_format: str = "parquet") -> None:
     """The main job: parse export lines, smooth every series, write the result.
 
     ``input_format='lines'`` reads a Parquet line table ``(file_name,
     line_no, line)``; ``'text'`` reads a folder of raw export files.  The
-    output holds ``file_name, line_no, timestamp, smoothed_value``.
+    output holds ``file_name, line_no, timestamp, smoothed_value``, written as
+    Parquet or, with ``output_format='csv'``, as CSV with a header.
     """
     validate_alpha(alpha)
     if input_format == "text":
@@ -51,7 +53,13 @@ def run_monthly_smoothing(spark: SparkSession, input_path: str, output_path: str
     else:
         raise ValueError(f"unknown input format {input_format!r}")
     smoothed = smooth_series(parse_month_lines(lines), alpha)
-    smoothed.select("file_name", "line_no", "timestamp", "smoothed_value").write.parquet(output_path)
+    result = smoothed.select("file_name", "line_no", "timestamp", "smoothed_value")
+    if output_format == "parquet":
+        result.write.parquet(output_path)
+    elif output_format == "csv":
+        result.write.option("header", True).csv(output_path)
+    else:
+        raise ValueError(f"unknown output format {output_format!r}")
 
 
 def monthly_series_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def read_export_files(spark: SparkSession, path: str, streaming: bool = False) -
     if streaming:
         files = spark.readStream.format("text").option("wholetext", True).load(path)
     else:
-        files = spark.read.option("wholetext", True).text(path)
+        files = spark.read.text(path, wholetext=True)
     return _lines_of_files(files)
 
 

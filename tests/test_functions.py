@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from featurecast.functions import date_parts, index_problem, one_hot_vector
