@@ -54,3 +54,21 @@ def one_hot_vector(index: Column, size: Column | int) -> Column:
         .otherwise(F.raise_error(out_of_range))
         .cast(VECTOR_TYPE)
     )
+
+
+def as_ml_vector(vector: Column) -> Column:
+    """Turn a ``(size, indices, values)`` struct into a ``pyspark.ml`` SparseVector.
+
+    The struct is rewritten as the vector type's JSON form and parsed with a
+    ``VectorUDT`` schema, so the conversion stays inside the JVM.
+    """
+    from pyspark.ml.linalg import VectorUDT
+
+    sparse = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        vector["size"].alias("size"),
+        vector["indices"].alias("indices"),
+        vector["values"].alias("values"),
+    )
+    schema = StructType([StructField("vector", VectorUDT())])
+    return F.from_json(F.to_json(F.struct(sparse.alias("vector"))), schema)["vector"]

@@ -9,7 +9,8 @@ Scoring gives a sparse vector ``(size, indices, values)`` per input column,
 where ``size`` is the largest index (``dropLast=True``) or one more.  The
 index equal to ``size`` gives the all-zero vector whatever ``dropLast`` is;
 any other out-of-range, negative, fractional or NULL index fails the job.
-Only ``handleInvalid='error'`` is supported.
+Only ``handleInvalid='error'`` is supported.  ``outputFormat='vector'`` gives
+``pyspark.ml`` SparseVectors instead of structs, built inside the JVM.
 
 Model tables exported from another fit can be supplied with
 :meth:`OneHotEncoderModel.from_model_table`.
@@ -25,7 +26,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from featurecast.functions.indexes import checked_index
-from featurecast.functions.vectors import one_hot_vector
+from featurecast.functions.vectors import as_ml_vector, one_hot_vector
 from featurecast.operators.persistence import FittedDataPersistence
 
 MODEL_TABLE_SCHEMA = "f0 int, f1 int"
@@ -34,10 +35,16 @@ MODEL_TABLE_SCHEMA = "f0 int, f1 int"
 class _OneHotParams(HasInputCols, HasOutputCols, HasHandleInvalid):
     dropLast = Param(Params._dummy(), "dropLast", "drop the last category",
                      typeConverter=TypeConverters.toBoolean)
+    outputFormat = Param(Params._dummy(), "outputFormat",
+                         "'struct' (size, indices, values) or 'vector' (pyspark.ml SparseVector)",
+                         typeConverter=TypeConverters.toString)
 
     def __init__(self, *args):
         super().__init__(*args)
-        self._setDefault(handleInvalid="error", dropLast=True)
+        self._setDefault(handleInvalid="error", dropLast=True, outputFormat="struct")
+
+    def getOutputFormat(self) -> str:
+        return self.getOrDefault(self.outputFormat)
 
     def getDropLast(self) -> bool:
         return self.getOrDefault(self.dropLast)
@@ -61,12 +68,14 @@ class OneHotEncoder(Estimator, _OneHotParams, DefaultParamsReadable, DefaultPara
     """Fits the largest valid index of each input column."""
 
     @keyword_only
-    def __init__(self, *, inputCols=None, outputCols=None, handleInvalid=None, dropLast=None):
+    def __init__(self, *, inputCols=None, outputCols=None, handleInvalid=None, dropLast=None,
+                 outputFormat=None):
         super().__init__()
         self._set(**self._input_kwargs)
 
     @keyword_only
-    def setParams(self, *, inputCols=None, outputCols=None, handleInvalid=None, dropLast=None):
+    def setParams(self, *, inputCols=None, outputCols=None, handleInvalid=None, dropLast=None,
+                  outputFormat=None):
         return self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "OneHotEncoderModel":
@@ -121,7 +130,12 @@ class OneHotEncoderModel(Model, _OneHotParams, FittedDataPersistence):
     def encoded(self, column: str | Column, position: int) -> Column:
         """The vector expression for the input at ``position``."""
         c = F.col(column) if isinstance(column, str) else column
-        return one_hot_vector(c, self.sizes()[position])
+        vector = one_hot_vector(c, self.sizes()[position])
+        if self.getOutputFormat() == "vector":
+            return as_ml_vector(vector)
+        if self.getOutputFormat() != "struct":
+            raise ValueError(f"unknown outputFormat {self.getOutputFormat()!r}")
+        return vector
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         inputs, outputs = self._columns()

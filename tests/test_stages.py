@@ -166,3 +166,12 @@ def test_pipeline_round_trip(spark, scratch):
     cols = ["xi", "xs", "year", "month", "day", "cv"]
     assert (sorted(map(str, loaded.transform(train).select(*cols).collect()))
             == sorted(map(str, model.transform(train).select(*cols).collect())))
+
+
+def test_onehot_ml_vectors(spark):
+    from pyspark.ml.linalg import SparseVector
+
+    tr = spark.createDataFrame([(0,), (1,), (2,)], "input int")
+    model = OneHotEncoder(inputCols=["input"], outputCols=["vec"], outputFormat="vector").fit(tr)
+    got = [r["vec"] for r in model.transform(tr).orderBy("input").collect()]
+    assert got == [SparseVector(2, {0: 1.0}), SparseVector(2, {1: 1.0}), SparseVector(2, {})]
