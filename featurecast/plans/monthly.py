@@ -10,7 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from featurecast.operators.scan import POSITION, fit_smoothing_factor, smooth_levels, validate_alpha
+from featurecast.operators.scan import (
+    POSITION,
+    fit_smoothing_factor,
+    smooth_levels,
+    validate_alpha,
+)
 from featurecast.operators.smoothing import window_start
 from featurecast.session import new_work_path
 from featurecast.sources.exports import parse_month_lines, read_export_files
@@ -115,6 +120,25 @@ def monthly_series_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def monthly_series_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-step-ahead forecast error per export series at factor 0.5.
+
+    Each line after a series' first is forecast by the level before it (the
+    flat forecast); per file: ``forecasts`` (lines minus one), ``mse`` and
+    ``mae``, both NULL for a one-line file.  NaN values propagate.
+    """
+    series = parse_month_lines(month_lines(spark, data_dir))
+    smoothed = smooth_levels(series, value="value", order=series_order(), key="file_name",
+                             alphas=[ALPHA], output_cols=["smoothed_value"],
+                             previous_cols=["previous_level"], null_as_zero=False)
+    error = F.col("value") - F.col("previous_level")
+    return smoothed.groupBy("file_name").agg(
+        F.count("previous_level").alias("forecasts"),
+        F.avg(error * error).alias("mse"),
+        F.avg(F.abs(error)).alias("mae"),
+    )
+
+
 def monthly_series_alpha_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, the factor (0.01 to 0.99) with the smallest one-step SSE."""
     series = parse_month_lines(month_lines(spark, data_dir))

@@ -102,3 +102,17 @@ SELECT file_name, line_no, timestamp,
          AS smoothed_value
 FROM kept
 """
+
+SERIES_FORECAST_ERRORS = f"""
+WITH {PARSED_LINES_CTE},
+levels AS (
+  SELECT file_name, value,
+         list_reduce(list(value) OVER (PARTITION BY file_name ORDER BY timestamp, line_no
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), {LEVEL_STEP})
+           AS previous_level
+  FROM parsed)
+SELECT file_name, count(previous_level) AS forecasts,
+       avg((value - previous_level) * (value - previous_level)) AS mse,
+       avg(abs(value - previous_level)) AS mae
+FROM levels GROUP BY file_name
+"""

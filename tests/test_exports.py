@@ -64,3 +64,13 @@ def test_alpha_outside_unit_interval_fails(spark, export_folder, scratch):
     with pytest.raises(ValueError):
         run_monthly_smoothing(spark, f"{export_folder}/*/*.csv", f"{scratch}/x", alpha=1.5,
                               input_format="text")
+
+
+def test_export_files_as_a_stream(spark, export_folder, scratch):
+    from featurecast.sources.exports import parse_month_lines
+    from featurecast.streaming.runner import append_to_table
+
+    stream = parse_month_lines(read_export_files(spark, f"{export_folder}/*/*.csv", streaming=True))
+    append_to_table(stream, f"{scratch}/out", f"{scratch}/checkpoint")
+    batch = parse_month_lines(read_export_files(spark, f"{export_folder}/*/*.csv"))
+    assert sorted(spark.read.parquet(f"{scratch}/out").collect()) == sorted(batch.collect())

@@ -42,6 +42,8 @@ CASES = {
     "monthly_series_latest_level": (monthly.monthly_series_latest_level,
                                     monthly_sql.SERIES_LATEST_LEVELS),
     "monthly_series_audit": (monthly.monthly_series_audit, monthly_sql.SERIES_AUDIT),
+    "monthly_series_forecast_error": (monthly.monthly_series_forecast_error,
+                                      monthly_sql.SERIES_FORECAST_ERRORS),
     "readings_smooth_event_time": (readings.readings_smooth_event_time,
                                    readings_sql.EVENT_TIME_LEVELS),
     "readings_smooth_event_time_global": (readings.readings_smooth_event_time_global,
