@@ -8,16 +8,19 @@ parallel and stitched together with a short scan over per-block carries.
 The job runs in three stages:
 
 1. **Range partitioning.**  Rows are range-partitioned and sorted on
-   ``(key, order...)``.  Spark samples the sort keys, so partitions hold
-   similar row counts even when one key holds a third of all rows: a hot key
-   simply spans many partitions.  Each partition is a contiguous block of the
-   global order.
+   ``(key, order..., other columns)``.  Spark samples the sort keys, so
+   partitions hold similar row counts even when one key holds a third of all
+   rows: a hot key simply spans many partitions.  Each partition is a
+   contiguous block of the global order; the other columns break ties, so a
+   block's order never depends on the order in which shuffle data arrives.
 2. **Block fold** (``mapInArrow``, streaming over Arrow batches).  Within a
    partition every key segment except the first starts its series there, so
    it is folded exactly, seeded by its first value.  The first segment may
    continue a series from the previous partition; it is folded both seeded
    and from zero, and the partition emits one JSON summary row.  The result
-   is checkpointed, so both consumers below see the same blocks.
+   is checkpointed to the shared folder: range boundaries are re-sampled
+   whenever a plan is re-run, so both consumers below must read one
+   materialised copy of the blocks, and lineage is cut.
 3. **Carry scan and finish.**  The summaries (one per partition, a bound set
    by the partition count, not the data) are scanned in one small task to
    find the level carried into every partition whose first segment continues
@@ -43,6 +46,7 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -300,6 +304,15 @@ def _carry_scan(table, betas: Sequence[float]):
     return pa.table(columns)
 
 
+def tie_breakers(df: DataFrame) -> list[Column]:
+    """Every sortable column, so that only identical rows tie in the order.
+
+    With ties broken, a block's rows and their order do not depend on the
+    order in which shuffle blocks arrive.
+    """
+    return [F.col(f.name) for f in df.schema.fields if not isinstance(f.dataType, MapType)]
+
+
 def range_blocks(df: DataFrame, sort_cols: list[Column], num_blocks: int | None) -> DataFrame:
     """Range-partition on ``sort_cols`` and sort inside each partition."""
     if num_blocks is None:
@@ -336,7 +349,9 @@ def smooth_levels(
     """Append exponentially smoothed levels of ``value`` to every row.
 
     ``key`` names one independent series per value (``None`` makes the whole
-    table one series); rows of a series are folded in ``order``.  For each
+    table one series); rows of a series are folded in ``order``, and the
+    other columns break remaining ties (rows that tie on ``order`` should be
+    identical, as redelivered copies are).  For each
     factor in ``alphas`` the level right after the row goes to the matching
     ``output_cols`` entry, and, when ``previous_cols`` is given, the level
     before the row (NULL for a series' first row) to that entry.  A NULL value
@@ -371,7 +386,7 @@ def smooth_levels(
     staged = df.withColumns(
         {KEY: key_col, VALUE: x, **{n: c for n, c in zip(order_names, order_cols)}}
     )
-    sort_cols = [F.col(KEY)] + [F.col(n) for n in order_names]
+    sort_cols = [F.col(KEY)] + [F.col(n) for n in order_names] + tie_breakers(df)
     ranged = range_blocks(staged, sort_cols, num_blocks)
 
     base_fields = [StructField(f.name, f.dataType, True)
@@ -590,7 +605,7 @@ def fit_smoothing_factor(
     order_names = [f"__scan_o{i}" for i in range(len(order_cols))]
     staged = df.select(F.col(key).alias(KEY), x.alias(VALUE),
                        *[c.alias(n) for c, n in zip(order_cols, order_names)])
-    sort_cols = [F.col(KEY)] + [F.col(n) for n in order_names]
+    sort_cols = [F.col(KEY)] + [F.col(n) for n in order_names] + tie_breakers(staged)
     ranged = range_blocks(staged, sort_cols, num_blocks)
     key_field = staged.schema[KEY]
     key_arrow = to_arrow_type(key_field.dataType)
