@@ -18,11 +18,19 @@ from featurecast.session import path_exists
 
 
 def insert_absent(spark: SparkSession, rows: DataFrame, table_path: str, key: str) -> None:
-    """Insert rows whose ``key`` is absent from the Parquet table at ``table_path``."""
+    """Insert rows whose ``key`` is absent from the Parquet table at ``table_path``.
+
+    Only the table's rows within the new rows' key range are compared: the
+    range filter is pushed into the Parquet scan, so when keys rise over time
+    (ids assigned on receipt) a merge skips the row groups of older data.
+    """
     fresh = rows.dropDuplicates([key])
     if path_exists(spark, table_path):
-        existing = spark.read.parquet(table_path).select(key)
-        fresh = fresh.join(existing, on=key, how="left_anti")
+        bounds = fresh.agg(F.min(key).alias("low"), F.max(key).alias("high")).first()
+        if bounds["low"] is not None:
+            existing = (spark.read.parquet(table_path).select(key)
+                        .where(F.col(key).between(bounds["low"], bounds["high"])))
+            fresh = fresh.join(existing, on=key, how="left_anti")
     fresh.write.mode("append").parquet(table_path)
 
 
