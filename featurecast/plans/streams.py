@@ -23,6 +23,7 @@ from featurecast.streaming.runner import (
     append_to_table,
     close_input,
     data_event_time,
+    default_state_partitions,
     run_available_now,
     with_end_markers,
 )
@@ -142,13 +143,14 @@ def run_windowed(spark: SparkSession, source: DataFrame, paths: StreamPaths,
         windowed_output_schema(key_type), WINDOWED_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
 
-    append_to_table(out, paths.output, paths.checkpoint)
+    partitions = default_state_partitions(spark)
+    append_to_table(out, paths.output, paths.checkpoint, partitions)
     if close:
         # The marker goes in only after every data file has been processed;
         # once its micro-batch has moved the watermark, the following batch
         # times out and emits every open window.
         close_input(spark, source.schema, paths.markers)
-        append_to_table(out, paths.output, paths.checkpoint)
+        append_to_table(out, paths.output, paths.checkpoint, partitions)
 
 
 def readings_stream_smooth_windowed(spark: SparkSession, data_dir: str, *,
@@ -204,7 +206,7 @@ def readings_stream_smooth_stateful(spark: SparkSession, data_dir: str, *,
     out = source.groupBy("key").applyInPandasWithState(
         smooth_arrival(ALPHA), arrival_output_schema(source.schema["key"].dataType),
         ARRIVAL_STATE, "append", GroupStateTimeout.NoTimeout)
-    append_to_table(out, paths.output, paths.checkpoint)
+    append_to_table(out, paths.output, paths.checkpoint, default_state_partitions(spark))
     return spark.read.parquet(paths.output).select(
         F.col("row_id").alias("reading_id"), F.col("key").alias("meter_id"),
         F.col("event").alias("event_ms"), restore_nan().alias("smoothed_value"))
@@ -228,7 +230,8 @@ def readings_stream_latest_level(spark: SparkSession, data_dir: str, *,
             "level", "level_is_nan"), batch_id)
 
     run_available_now(updates.writeStream.outputMode("update").foreachBatch(upsert)
-                      .option("checkpointLocation", paths.checkpoint))
+                      .option("checkpointLocation", paths.checkpoint),
+                      default_state_partitions(spark))
     return table.read(spark).select(
         "meter_id", "rows", "last_reading_id", restore_nan().alias("level"))
 
@@ -274,9 +277,10 @@ def readings_stream_smooth_global_watermark(spark: SparkSession, data_dir: str)
         smooth_shared_watermark(ALPHA, WINDOW_MS), windowed_output_schema(source.schema["key"].dataType),
         WINDOWED_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
-    append_to_table(out, paths.output, paths.checkpoint)
+    # One key: a single state partition holds the whole series.
+    append_to_table(out, paths.output, paths.checkpoint, 1)
     close_input(spark, source.schema, paths.markers)
-    append_to_table(out, paths.output, paths.checkpoint)
+    append_to_table(out, paths.output, paths.checkpoint, 1)
     return spark.read.parquet(paths.output).select(
         F.col("row_id").alias("reading_id"), F.col("event").alias("event_ms"),
         restore_nan().alias("smoothed_value"), F.col("watermark").alias("watermark_ms"))

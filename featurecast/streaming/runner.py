@@ -29,22 +29,41 @@ END_EVENT_TIME = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
 WATERMARK_DELAY = "1 day"
 
 
-def run_available_now(writer: DataStreamWriter) -> None:
-    """Start a streaming write, process all available input, and wait."""
-    query = writer.trigger(availableNow=True).start()
+def run_available_now(writer: DataStreamWriter, state_partitions: int | None = None) -> None:
+    """Start a streaming write, process all available input, and wait.
+
+    ``state_partitions`` sets how many partitions a stateful query keeps its
+    state in when it first starts (later restarts keep the checkpointed
+    count); by default the session's shuffle partition count applies.
+    """
+    spark = SparkSession.active()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
 
 
-def append_to_table(stream: DataFrame, output_path: str, checkpoint_path: str) -> None:
+def append_to_table(stream: DataFrame, output_path: str, checkpoint_path: str,
+                    state_partitions: int | None = None) -> None:
     """Append a stream to a Parquet table, exactly once, until input runs dry."""
     run_available_now(
         stream.writeStream.format("parquet")
         .option("path", output_path)
         .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
+        .outputMode("append"),
+        state_partitions,
     )
 
 
+def default_state_partitions(spark: SparkSession) -> int:
+    """One state partition per core available to the application."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
 def with_end_markers(stream: DataFrame, spark: SparkSession, marker_path: str) -> DataFrame:
     """Union a stream with the end-marker stream under ``marker_path``.
 
