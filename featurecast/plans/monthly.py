@@ -91,19 +91,42 @@ def monthly_series_latest_level(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+# Lines per block of the running maximum in the audit.
+AUDIT_BLOCK_LINES = 65_536
+
+
+def earlier_maximum(df: DataFrame, key: str, order: str, value: str,
+                    block: int = AUDIT_BLOCK_LINES) -> DataFrame:
+    """Add ``earlier_max``: the largest ``value`` among rows of the same key
+    with a smaller ``order`` (NULL for the first row).
+
+    Rows are cut into blocks of ``block`` consecutive ``order`` values.  One
+    window runs inside each block and one over the per-block maxima of a key,
+    so no window ever holds more than one block of rows or one row per block,
+    however large a single key grows.
+    """
+    blocked = df.withColumn("__block", F.floor(F.col(order) / F.lit(block)))
+    inside = Window.partitionBy(key, "__block").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    block_max = blocked.groupBy(key, "__block").agg(F.max(value).alias("__block_max"))
+    before = Window.partitionBy(key).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    prior_blocks = block_max.select(key, "__block",
+                                    F.max("__block_max").over(before).alias("__prior_max"))
+    return (blocked.withColumn("__inside_max", F.max(value).over(inside))
+            .join(prior_blocks, on=[key, "__block"], how="left")
+            .withColumn("earlier_max", F.greatest("__inside_max", "__prior_max"))
+            .drop("__block", "__inside_max", "__prior_max"))
+
+
 def monthly_series_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file: how many lines needed lenient parsing or reordering.
 
-    ``out_of_order`` compares each line with the running maximum timestamp of
-    the file's earlier lines; a file is one export with one line per month,
-    so the per-file window is small.
+    ``out_of_order`` compares each line with the largest timestamp of the
+    file's earlier lines (:func:`earlier_maximum`, safe for files of any size).
     """
     parsed = parse_month_lines(month_lines(spark, data_dir), diagnostics=True)
-    earlier = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, -1)
-    flagged = parsed.withColumn(
-        "out_of_order", F.coalesce(F.col("timestamp") <= F.max("timestamp").over(earlier),
-                                   F.lit(False)))
+    flagged = earlier_maximum(parsed, "file_name", "line_no", "timestamp").withColumn(
+        "out_of_order", F.coalesce(F.col("timestamp") <= F.col("earlier_max"), F.lit(False)))
 
     def count_true(c: str):
         return F.count(F.when(F.col(c), 1)).alias(c)

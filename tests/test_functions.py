@@ -130,3 +130,16 @@ def test_audit_flags(spark):
     assert got[3]["zero_filled"] and not got[1]["zero_filled"]
     assert got[4]["non_finite"]
     assert not got[5]["irregular_month"] and not got[5]["zero_filled"]
+
+
+def test_earlier_maximum_across_blocks(spark):
+    from featurecast.plans.monthly import earlier_maximum
+
+    rows = [("a", i, (i * 37) % 101) for i in range(1, 300)] + [("b", 1, 5), ("b", 2, 3)]
+    df = spark.createDataFrame(rows, "k string, n int, v int")
+    got = {(r["k"], r["n"]): r["earlier_max"] for r in earlier_maximum(df, "k", "n", "v", block=16).collect()}
+    for key in ("a", "b"):
+        seen = None
+        for k, n, v in sorted(r for r in rows if r[0] == key):
+            assert got[(k, n)] == seen, (k, n)
+            seen = v if seen is None else max(seen, v)
