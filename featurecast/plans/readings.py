@@ -202,6 +202,34 @@ def readings_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+SPIKE_RMSE_FACTOR = 4.0
+
+
+def readings_spike_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings far from their meter's one-step forecast: likely spikes.
+
+    NULL values are filled with the global mean (as in
+    ``readings_smooth_imputed``), each meter is smoothed in event-time order
+    with factor 0.5, and every row after a meter's first is forecast by the
+    level before it.  A row is flagged when its absolute error exceeds
+    ``SPIKE_RMSE_FACTOR`` times the meter's root mean squared error.  The
+    per-meter error is a partial aggregate joined back on ``meter_id``;
+    adaptive execution splits a hot meter's side of that join.
+    """
+    table = readings(spark, data_dir)
+    filled = MeanImputer(inputCol="value", outputCol="value").fit(table).transform(table)
+    smoothed = smooth_readings(filled, order=event_order(), previous=True)
+    errors = smoothed.select(
+        "reading_id", "meter_id", "event_ms", "value",
+        F.col("previous_level").alias("forecast"),
+        (F.col("value") - F.col("previous_level")).alias("error"),
+    )
+    per_meter = errors.groupBy("meter_id").agg(F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"))
+    flagged = errors.join(per_meter, on="meter_id", how="inner")
+    return flagged.where(F.abs(F.col("error")) > F.lit(SPIKE_RMSE_FACTOR) * F.col("rmse")).select(
+        "reading_id", "meter_id", "event_ms", "value", "forecast", "error", "rmse")
+
+
 def readings_alpha_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per meter, the factor (0.01 to 0.99) with the smallest one-step SSE."""
     return fit_smoothing_factor(readings(spark, data_dir), value="value",

@@ -175,3 +175,22 @@ SELECT meters.meter_id, {date_parts_sql('install_date')},
        levels.level
 FROM meters CROSS JOIN rating LEFT JOIN levels ON meters.meter_id = levels.meter_id
 """
+
+SPIKE_READINGS = f"""
+WITH filled AS (
+  SELECT reading_id, meter_id, event_ms, recv_ts,
+         coalesce(value, (SELECT coalesce(avg(value), 0.0) FROM readings)) AS value
+  FROM readings),
+{ORDERED.format(source='filled').strip()},
+errors AS (
+  SELECT reading_id, meter_id, event_ms, x AS value,
+         list_reduce(list(x) OVER (PARTITION BY meter_id ORDER BY {EVENT_ORDER}
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), {step(0.5)}) AS forecast
+  FROM ordered),
+scored AS (
+  SELECT *, value - forecast AS error,
+         sqrt(avg((value - forecast) * (value - forecast)) OVER (PARTITION BY meter_id)) AS rmse
+  FROM errors)
+SELECT reading_id, meter_id, event_ms, value, forecast, error, rmse FROM scored
+WHERE abs(error) > 4.0 * rmse
+"""

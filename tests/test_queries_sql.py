@@ -63,6 +63,7 @@ CASES = {
     "site_minute_totals_smoothed": (readings.site_minute_totals_smoothed,
                                     readings_sql.SITE_MINUTE_TOTALS),
     "meter_feature_table": (readings.meter_feature_table, readings_sql.METER_FEATURES),
+    "readings_spike_flags": (readings.readings_spike_flags, readings_sql.SPIKE_READINGS),
 }
 
 # On the odd tables one-hot training data holds unencodable phase codes only in
