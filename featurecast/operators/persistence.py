@@ -3,7 +3,7 @@
 Parameters go to ``<path>/metadata`` in the standard ``pyspark.ml`` layout and
 fitted values to ``<path>/data`` as Parquet, so a model can be reloaded in a
 fresh session (or as part of a saved ``PipelineModel``) and score exactly as
-the original did.
+the saved model did.
 """
 
 from __future__ import annotations
