@@ -18,9 +18,10 @@ The job runs in three stages:
    it is folded exactly, seeded by its first value.  The first segment may
    continue a series from the previous partition; it is folded both seeded
    and from zero, and the partition emits one JSON summary row.  The result
-   is checkpointed to the shared folder: range boundaries are re-sampled
-   whenever a plan is re-run, so both consumers below must read one
-   materialised copy of the blocks, and lineage is cut.
+   is written once as a Parquet table in the shared folder (partitioned by
+   row kind): range boundaries are re-sampled whenever a plan is re-run, so
+   both consumers below must read one materialised copy of the blocks, and
+   lineage is cut.
 3. **Carry scan and finish.**  The summaries (one per partition, a bound set
    by the partition count, not the data) are scanned in one small task to
    find the level carried into every partition whose first segment continues
@@ -52,7 +53,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from featurecast.session import ensure_checkpoint_dir, ship_with_tasks
+from featurecast.session import new_work_path, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -322,6 +323,20 @@ def range_blocks(df: DataFrame, sort_cols: list[Column], num_blocks: int | None)
     return ranged.sortWithinPartitions(*sort_cols)
 
 
+def store_blocks(folded: DataFrame, name: str) -> DataFrame:
+    """Write folded blocks once to the shared folder and read them back.
+
+    Range boundaries are sampled afresh whenever a plan runs, so both readers
+    of the blocks (the summaries and the rows) must see one written copy;
+    this also cuts the lineage.  The table is partitioned by row kind, so the
+    summaries are read without touching the rows.
+    """
+    spark = folded.sparkSession
+    path = new_work_path(spark, name)
+    folded.write.partitionBy(KIND).parquet(path)
+    return spark.read.parquet(path)
+
+
 def _carried(carry: Column, beta: float, steps: Column, from_zero: Column) -> Column:
     """JVM form of :func:`apply_carry`."""
     b = F.lit(beta)
@@ -410,8 +425,7 @@ def smooth_levels(
     def fold(batches):
         return _fold_partition(batches, alphas, with_previous)
 
-    ensure_checkpoint_dir(spark)
-    folded = ranged.mapInArrow(fold, folded_schema).checkpoint(eager=True)
+    folded = store_blocks(ranged.mapInArrow(fold, folded_schema), "smoothing-blocks")
 
     carry_schema = StructType(
         [StructField(PART, IntegerType(), True)]
@@ -624,8 +638,7 @@ def fit_smoothing_factor(
     def fit(batches):
         return _fit_partition(batches, alphas, key_arrow)
 
-    ensure_checkpoint_dir(spark)
-    folded = ranged.mapInArrow(fit, fit_schema).checkpoint(eager=True)
+    folded = store_blocks(ranged.mapInArrow(fit, fit_schema), "fit-blocks")
     n_alpha = len(alphas)
     carry_schema = StructType(
         [StructField(PART, IntegerType(), True)]
