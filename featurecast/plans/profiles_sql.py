@@ -200,3 +200,30 @@ FROM {table}, imputer, scaler, maxima
 
 SCORING_FEATURE_CHAIN = _feature_chain("new_profiles")
 TRAINING_FEATURE_CHAIN = _feature_chain("meter_profiles")
+
+
+def java_double_text(x: str) -> str:
+    """A double as Java prints it: shortest digits, E notation when
+    |x| >= 10^7 or |x| < 10^-3 (0.5, 2.75, 3.0E9, 1.0E-9, NaN, Infinity)."""
+    exponent = f"floor(log10(abs({x})))"
+    return (f"CASE WHEN isnan({x}) THEN 'NaN' "
+            f"WHEN isinf({x}) THEN CASE WHEN {x} > 0 THEN 'Infinity' ELSE '-Infinity' END "
+            f"WHEN {x} = 0 THEN CAST({x} AS VARCHAR) "
+            f"WHEN abs({x}) >= 1e7 OR abs({x}) < 1e-3 THEN "
+            f"CAST({x} / pow(10, {exponent}) AS VARCHAR) || 'E' || CAST(CAST({exponent} AS BIGINT) AS VARCHAR) "
+            f"ELSE CAST({x} AS VARCHAR) END")
+
+
+INVALID_PHASE_CODES = f"""
+WITH codes AS (SELECT profile_id, phase_code, CAST(phase_code AS DOUBLE) AS x FROM meter_profiles),
+judged AS (
+  SELECT profile_id, phase_code,
+    CASE
+      WHEN x IS NULL THEN 'Null value not supported.'
+      WHEN isnan(x) OR isinf(x) OR x <> floor(x) OR x < -2147483648 OR x > 2147483647
+        THEN 'Value ' || ({java_double_text('x')}) || ' cannot be parsed as indexed integer.'
+      WHEN x < 0 THEN 'Negative value not supported.'
+    END AS message
+  FROM codes)
+SELECT profile_id, phase_code, message FROM judged WHERE message IS NOT NULL
+"""

@@ -32,6 +32,7 @@ CASES = {
     "onehot_model_broadcast": (profiles.onehot_model_broadcast,
                                profiles_sql.SCORING_ONEHOT_PER_SUPPLIED_MODEL),
     "cast_rename": (profiles.cast_rename, profiles_sql.SCORING_TARIFF_AS_DOUBLE_ONEHOT),
+    "index_validate": (profiles.index_validate, profiles_sql.INVALID_PHASE_CODES),
     "feature_chain_fit_score": (profiles.feature_chain_fit_score, profiles_sql.SCORING_FEATURE_CHAIN),
     "model_save_load_roundtrip": (profiles.model_save_load_roundtrip,
                                   profiles_sql.SCORING_FEATURE_CHAIN),
