@@ -1,0 +1,119 @@
+"""State functions against a brute-force model, under random micro-batches.
+
+The functions are driven directly with a stand-in for Spark's group state, so
+many arrival orders and batch boundaries can be tried quickly.
+"""
+
+import math
+
+import pandas as pd
+from hypothesis import given, settings, strategies as st
+
+from featurecast.streaming.state import FLUSH_AT_MS, smooth_arrival, smooth_windowed
+
+WINDOW = 1000
+DELAY = 1000
+ALPHA = 0.5
+
+
+class FakeGroupState:
+    """Holds one key's state between calls, as Spark's group state does."""
+
+    def __init__(self):
+        self.value = None
+        self.hasTimedOut = False
+        self.timeout = None
+        self.watermark = 0
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = tuple(value)
+
+    def setTimeoutTimestamp(self, ms):
+        self.timeout = ms
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark
+
+
+def frame(rows):
+    return pd.DataFrame({
+        "event": [r[0] for r in rows], "arrival": [r[1] for r in rows],
+        "tiebreak": [0] * len(rows), "value": [r[2] for r in rows],
+        "row_id": [r[1] for r in rows], "end_marker": [False] * len(rows),
+    })
+
+
+def model(rows):
+    """Per-key watermark rules, row by row in arrival order."""
+    kept, dropped, max_event = [], {}, None
+    for event, arrival, value in rows:
+        watermark = None if max_event is None else max_event - DELAY
+        if watermark is not None and event - event % WINDOW + WINDOW - 1 <= watermark:
+            dropped[arrival] = watermark
+        else:
+            kept.append((event, arrival, value))
+        max_event = event if max_event is None else max(max_event, event)
+    kept.sort(key=lambda r: (r[0] - r[0] % WINDOW, r[1]))
+    levels, level = {}, None
+    for _, arrival, value in kept:
+        level = value if level is None else ALPHA * value + (1 - ALPHA) * level
+        levels[arrival] = level
+    return levels, dropped
+
+
+# Made-up event times: mostly rising, some late by up to several windows.
+events = st.lists(
+    st.tuples(st.integers(min_value=0, max_value=400), st.integers(min_value=-5000, max_value=300),
+              st.floats(min_value=-100, max_value=100, allow_nan=False)),
+    min_size=1, max_size=60)
+
+
+@settings(max_examples=60, deadline=None)
+@given(steps=events, cuts=st.lists(st.integers(min_value=1, max_value=60), max_size=6))
+def test_windowed_state_matches_model(steps, cuts):
+    rows, clock = [], 10_000_000
+    for i, (advance, jitter, value) in enumerate(steps):
+        clock += advance
+        rows.append((clock + jitter, i, value))
+    bounds = sorted({0, len(rows), *[c for c in cuts if c < len(rows)]})
+    fn, state = smooth_windowed(ALPHA, WINDOW, DELAY), FakeGroupState()
+    outputs = []
+    for lo, hi in zip(bounds, bounds[1:]):
+        outputs += list(fn((7,), iter([frame(rows[lo:hi])]), state))
+    state.hasTimedOut, state.watermark = True, FLUSH_AT_MS + 1
+    outputs += list(fn((7,), iter([]), state))
+    out = pd.concat(outputs, ignore_index=True) if outputs else frame([])
+    levels, dropped = model(rows)
+    kept_out = out[~out["dropped"].astype(bool)]
+    got_levels = dict(zip(kept_out["row_id"], kept_out["level"]))
+    assert got_levels.keys() == levels.keys()
+    assert all(math.isclose(got_levels[k], v, rel_tol=1e-12, abs_tol=1e-12) for k, v in levels.items())
+    late = out[out["dropped"].astype(bool)]
+    assert dict(zip(late["row_id"], late["watermark"].astype(int))) == dropped
+
+
+@settings(max_examples=40, deadline=None)
+@given(values=st.lists(st.floats(min_value=-1e3, max_value=1e3, allow_nan=False), min_size=1,
+                       max_size=50),
+       cuts=st.lists(st.integers(min_value=1, max_value=50), max_size=5))
+def test_arrival_state_matches_sequential_fold(values, cuts):
+    rows = [(1000 * i, i, v) for i, v in enumerate(values)]
+    bounds = sorted({0, len(rows), *[c for c in cuts if c < len(rows)]})
+    fn, state = smooth_arrival(ALPHA), FakeGroupState()
+    got = []
+    for lo, hi in zip(bounds, bounds[1:]):
+        for out in fn((1,), iter([frame(rows[lo:hi])]), state):
+            got += out["level"].tolist()
+    level, expected = None, []
+    for v in values:
+        level = v if level is None else ALPHA * v + (1 - ALPHA) * level
+        expected.append(level)
+    assert got == expected
