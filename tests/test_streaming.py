@@ -89,3 +89,39 @@ def test_windows_close_in_start_then_arrival_order(spark, scratch):
     assert got == [(1, 1.0), (2, 3.1875), (4, 3.5), (5, 3.75), (6, 4.375)]
     late = spark.read.parquet(f"{scratch}/work/output").where(F.col("dropped")).collect()
     assert [(r["row_id"], r["watermark"]) for r in late] == [(3, 10500)]
+
+
+def test_profile_scoring_stream_survives_restart(spark, tiny, scratch):
+    from featurecast.plans import profiles_sql
+
+    source, work = f"{scratch}/source", f"{scratch}/work"
+    spark.read.parquet(f"{tiny}/meter_profiles.parquet").write.parquet(
+        f"{source}/meter_profiles.parquet")
+    scoring = spark.read.parquet(f"{tiny}/new_profiles.parquet")
+    ranked = scoring.withColumn("__piece", F.ntile(2).over(Window.orderBy("profile_id")))
+    ranked.where(F.col("__piece") == 1).drop("__piece").write.parquet(f"{source}/new_profiles.parquet")
+    streams.profile_stream_score(spark, source, work_path=work, max_files=1)
+    ranked.where(F.col("__piece") == 2).drop("__piece").coalesce(1).write.mode("append").parquet(
+        f"{source}/new_profiles.parquet")
+    result = streams.profile_stream_score(spark, source, work_path=work, max_files=1)
+    assert differences(result, duckdb_over(tiny), profiles_sql.SCORING_FEATURE_CHAIN)[:2] == (0, 0)
+
+
+def test_monthly_streams_survive_restart(spark, tiny, scratch):
+    from featurecast.plans import monthly_sql
+
+    lines = spark.read.parquet(f"{tiny}/month_lines.parquet")
+    source = f"{scratch}/source"
+    ranked = lines.withColumn("__piece", F.ntile(3).over(Window.orderBy("file_name", "line_no")))
+    first = ranked.where(F.col("__piece") == 1).drop("__piece")
+    rest = ranked.where(F.col("__piece") > 1).drop("__piece")
+    first.coalesce(1).write.parquet(f"{source}/month_lines.parquet")
+    streams.monthly_series_stream_ingest(spark, source, work_path=f"{scratch}/ingest")
+    streams.monthly_series_stream_smoothing(spark, source, work_path=f"{scratch}/smooth",
+                                            close=False)
+    rest.coalesce(1).write.mode("append").parquet(f"{source}/month_lines.parquet")
+    ingested = streams.monthly_series_stream_ingest(spark, source, work_path=f"{scratch}/ingest")
+    smoothed = streams.monthly_series_stream_smoothing(spark, source, work_path=f"{scratch}/smooth")
+    con = duckdb_over(tiny)
+    assert differences(ingested, con, monthly_sql.PARSED_MONTH_LINES)[:2] == (0, 0)
+    assert differences(smoothed, con, monthly_sql.STREAM_SMOOTHED_MONTH_LINES)[:2] == (0, 0)
