@@ -461,6 +461,132 @@ def smooth_levels(
     return result.select(*keep)
 
 
+SEGMENT = "__scan_segment"
+SEEDED_END = "__scan_seeded_end"
+ZERO_END = "__scan_zero_end"
+
+
+def _segment_ends(batches: Iterator, alpha: float, key_type) -> Iterator:
+    """Per key run of a sorted block: its length and end level.
+
+    The end is folded seeded by the run's first value; the block's first run
+    (which may continue a series) also gets its end folded from zero.  One
+    summary row per block follows, as in :func:`smooth_levels`.
+    """
+    from functools import reduce
+
+    import pyarrow as pa
+    from pyspark import TaskContext
+
+    part = TaskContext.get().partitionId()
+    step = _step(alpha, 1.0 - alpha)
+    runs: list[list] = []
+    started = False
+    cur_key = None
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        names = batch.schema.names
+        key_array = batch.column(names.index(KEY))
+        keys = (key_array.to_pylist() if key_array.null_count
+                else key_array.to_numpy(zero_copy_only=False).tolist())
+        xs = batch.column(names.index(VALUE)).to_numpy(zero_copy_only=False).tolist()
+        for start, end, continues in _segment_bounds(keys, cur_key, started):
+            chunk = xs[start:end]
+            if continues:
+                run = runs[-1]
+                run[1] += end - start
+                run[2] = reduce(step, chunk, run[2])
+                if run[3] is not None:
+                    run[3] = reduce(step, chunk, run[3])
+            else:
+                first = not runs
+                runs.append([keys[start], end - start, reduce(step, chunk[1:], chunk[0]),
+                             reduce(step, chunk, 0.0) if first else None])
+            started = True
+            cur_key = keys[start]
+    if not runs:
+        return
+    summary = {
+        "part": part, "first_key": runs[0][0], "last_key": runs[-1][0],
+        "single": len(runs) == 1, "first_count": runs[0][1],
+        "first_seeded_end": [runs[0][2]], "first_zero_end": [runs[0][3]],
+        "last_seeded_end": [runs[-1][2]], "segments": len(runs),
+    }
+    n = len(runs)
+    yield pa.RecordBatch.from_pydict({
+        PART: pa.array([part] * (n + 1), pa.int32()),
+        SEGMENT: pa.array(list(range(n)) + [None], pa.int64()),
+        KEY: pa.array([r[0] for r in runs] + [None], key_type),
+        INDEX: pa.array([r[1] for r in runs] + [None], pa.int64()),
+        SEEDED_END: pa.array([r[2] for r in runs] + [None], pa.float64()),
+        ZERO_END: pa.array([r[3] for r in runs] + [None], pa.float64()),
+        KIND: pa.array([0] * n + [1], pa.int32()),
+        SUMMARY: pa.array([None] * n + [json.dumps(summary, default=str)], pa.string()),
+    })
+
+
+def final_levels(
+    df: DataFrame,
+    *,
+    value: Column | str,
+    order: Sequence[Column | str],
+    key: str,
+    alpha: float = 0.5,
+    num_blocks: int | None = None,
+) -> DataFrame:
+    """Each series' level after its last row: ``key, level``.
+
+    The same fold as :func:`smooth_levels`, but blocks report only one row
+    per key run (its length and end level) instead of a level per row, so
+    nothing proportional to the rows is written.  A key's runs (at most one
+    per block it spans) are chained with the block carries and the last one
+    gives the level.
+    """
+    from pyspark.sql.pandas.types import to_arrow_type
+
+    alpha = validate_alpha(alpha)
+    beta = 1.0 - alpha
+    x = F.coalesce((F.col(value) if isinstance(value, str) else value).cast("double"),
+                   F.lit(0.0))
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    order_names = [f"__scan_o{i}" for i in range(len(order_cols))]
+    staged = df.withColumns(
+        {KEY: F.col(key), VALUE: x, **{n: c for n, c in zip(order_names, order_cols)}})
+    sort_cols = [F.col(KEY)] + [F.col(n) for n in order_names] + tie_breakers(df)
+    ranged = range_blocks(staged, sort_cols, num_blocks)
+    key_type = staged.schema[KEY].dataType
+    schema = StructType([
+        StructField(PART, IntegerType()),
+        StructField(SEGMENT, LongType()),
+        StructField(KEY, key_type),
+        StructField(INDEX, LongType()),
+        StructField(SEEDED_END, DoubleType()),
+        StructField(ZERO_END, DoubleType()),
+        StructField(KIND, IntegerType()),
+        StructField(SUMMARY, StringType()),
+    ])
+    key_arrow = to_arrow_type(key_type)
+    folded = store_blocks(
+        ranged.mapInArrow(lambda it: _segment_ends(it, alpha, key_arrow), schema), "level-blocks")
+    carries = (
+        folded.where(F.col(KIND) == 1)
+        .select(F.lit(0).alias("__scan_all"), PART, SUMMARY)
+        .groupBy("__scan_all")
+        .applyInArrow(lambda table: _carry_scan(table, [beta]),
+                      StructType([StructField(PART, IntegerType()),
+                                  StructField("__scan_carry0", DoubleType())]))
+    )
+    # At most one carry per block: the broadcast side is bounded by the
+    # partition count.
+    runs = folded.where(F.col(KIND) == 0).join(F.broadcast(carries), on=PART, how="left")
+    carry = F.col("__scan_carry0")
+    end = F.when((F.col(SEGMENT) == 0) & carry.isNotNull(),
+                 _carried(carry, beta, F.col(INDEX), F.col(ZERO_END))).otherwise(F.col(SEEDED_END))
+    ordered_run = F.struct(F.col(PART), F.col(SEGMENT))
+    return runs.groupBy(F.col(KEY).alias(key)).agg(F.max_by(end, ordered_run).alias("level"))
+
+
 FIT_SSE = "__fit_sse"
 FIT_Q0 = "__fit_q0"
 FIT_Q1 = "__fit_q1"

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from featurecast.operators.scan import (
-    POSITION,
+    final_levels,
     fit_smoothing_factor,
     smooth_levels,
     validate_alpha,
@@ -83,12 +83,14 @@ def monthly_series_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_series_latest_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final level of every series: its flat forecast for the next month."""
-    smoothed = smooth_series(parse_month_lines(month_lines(spark, data_dir)))
-    return smoothed.groupBy("file_name").agg(
+    series = parse_month_lines(month_lines(spark, data_dir))
+    counts = series.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.max("timestamp").alias("last_timestamp"),
-        F.max_by("smoothed_value", POSITION).alias("level"),
     )
+    levels = final_levels(series, value="value", order=series_order(), key="file_name",
+                          alpha=ALPHA)
+    return counts.join(levels, on="file_name", how="inner")
 
 
 # Lines per block of the running maximum in the audit.

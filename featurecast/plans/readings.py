@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from featurecast.operators import DateFeatureExtractor, MeanImputer, StandardScaler
-from featurecast.operators.scan import POSITION, fit_smoothing_factor, smooth_levels
+from featurecast.operators.scan import POSITION, final_levels, fit_smoothing_factor, smooth_levels
 from featurecast.operators.smoothing import window_start
 from featurecast.session import new_work_path
 from featurecast.sources.tables import read_table
@@ -113,13 +113,19 @@ def readings_smooth_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_levels(table: DataFrame) -> DataFrame:
-    """Per meter: row count, newest event time and the final smoothed level."""
-    smoothed = smooth_readings(table, order=event_order())
-    return smoothed.groupBy("meter_id").agg(
+    """Per meter: row count, newest event time and the final smoothed level.
+
+    The level comes from :func:`final_levels`, which folds every block but
+    keeps only one row per meter and block; the counts are a plain partial
+    aggregation.
+    """
+    slim = _slim(table)
+    counts = slim.groupBy("meter_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.max("event_ms").alias("last_event_ms"),
-        F.max_by("smoothed_value", POSITION).alias("level"),
     )
+    levels = final_levels(slim, value="value", order=event_order(), key="meter_id", alpha=ALPHA)
+    return counts.join(levels, on="meter_id", how="inner")
 
 
 def readings_latest_level(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,3 +135,21 @@ def test_alpha_fit_matches_brute_force(spark, blocks):
         else:
             assert abs(got[key][1] - sse) <= 1e-9 * max(1.0, sse), key
     assert got[4] == (0.01, 0.0)
+
+
+@pytest.mark.parametrize("blocks", [1, 4, 11])
+def test_final_levels_match_last_smoothed_row(spark, blocks):
+    from featurecast.operators.scan import final_levels
+
+    rnd = random.Random(blocks)
+    rows = [(rnd.choice([1, 1, 1, 2, 3]), i, rnd.choice([None, math.nan, rnd.uniform(0, 9)])
+             if i % 97 == 0 else rnd.uniform(0, 9)) for i in range(800)]
+    df = spark.createDataFrame(rows, "k long, t long, v double")
+    got = {r["k"]: r["level"] for r in final_levels(df, value="v", order=["t"], key="k",
+                                                      num_blocks=blocks).collect()}
+    expected = sequential(rows, [0.5])
+    last = {}
+    for k, t, _ in sorted(rows, key=lambda r: (r[0], r[1])):
+        last[k] = expected[(k, t)][0][0]
+    assert got.keys() == last.keys()
+    assert all(close(got[k], last[k]) for k in last)
