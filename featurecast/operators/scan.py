@@ -28,6 +28,9 @@ The job runs in three stages:
    a series.  The carries are broadcast to the rows and applied with a JVM
    expression ``beta**i * carry + from_zero``.
 
+:func:`final_levels` and :func:`fit_smoothing_factor` use the same blocks and
+carries but keep one row per key run and block instead of one per row.
+
 Series that fit in one partition - almost all keys - are folded exactly as a
 sequential loop would.  A series split across partitions agrees with the
 sequential fold to rounding error.  NaN and infinities propagate as plain

@@ -125,3 +125,17 @@ def test_monthly_streams_survive_restart(spark, tiny, scratch):
     con = duckdb_over(tiny)
     assert differences(ingested, con, monthly_sql.PARSED_MONTH_LINES)[:2] == (0, 0)
     assert differences(smoothed, con, monthly_sql.STREAM_SMOOTHED_MONTH_LINES)[:2] == (0, 0)
+
+
+def test_latest_table_keeps_last_batch_and_compacts(spark, scratch):
+    from featurecast.streaming.tables import KeyedLatestTable
+
+    table = KeyedLatestTable(f"{scratch}/latest", key="k")
+    table.upsert(spark.createDataFrame([(1, 10.0), (2, 20.0)], "k long, v double"), 0)
+    table.upsert(spark.createDataFrame([(1, 11.0)], "k long, v double"), 1)
+    # A replayed batch overwrites its own partition only.
+    table.upsert(spark.createDataFrame([(1, 12.0)], "k long, v double"), 1)
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == [(1, 12.0), (2, 20.0)]
+    table.compact(spark, f"{scratch}/snapshot")
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/snapshot").collect()) == [
+        (1, 12.0), (2, 20.0)]
