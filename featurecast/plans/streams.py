@@ -128,12 +128,15 @@ def _readings_input(spark: SparkSession, data_dir: str, max_files: int | None =
 
 def run_windowed(spark: SparkSession, source: DataFrame, paths: StreamPaths,
                  alpha: float = ALPHA, window_ms: int = WINDOW_MS,
-                 delay_ms: int = DELAY_MS, close: bool = True) -> None:
+                 delay_ms: int = DELAY_MS, close: bool = True,
+                 rate_limited: bool = False) -> None:
     """Per-key event-time windowed smoothing of a prepared stream.
 
     Writes kept rows with their levels and dropped (late) rows with the
     watermark that rejected them to ``paths.output``.  With ``close`` the
-    input is then closed, so every open window is emitted.
+    input is then closed, so every open window is emitted.  When the source
+    is ``rate_limited`` (``maxFilesPerTrigger``), the marker could overtake
+    data files, so it is added only after a first run has taken all data.
     """
     key_type = source.schema["key"].dataType
     stream = with_end_markers(source, spark, paths.markers).withWatermark(
@@ -144,11 +147,15 @@ def run_windowed(spark: SparkSession, source: DataFrame, paths: StreamPaths,
         GroupStateTimeout.EventTimeTimeout)
 
     partitions = default_state_partitions(spark)
+    if close and not rate_limited:
+        # All data and the marker arrive in one micro-batch; once it has moved
+        # the watermark, the following no-data batch emits every open window.
+        close_input(spark, source.schema, paths.markers)
+        append_to_table(out, paths.output, paths.checkpoint, partitions)
+        return
     append_to_table(out, paths.output, paths.checkpoint, partitions)
     if close:
-        # The marker goes in only after every data file has been processed;
-        # once its micro-batch has moved the watermark, the following batch
-        # times out and emits every open window.
+        # The marker goes in only after every data file has been processed.
         close_input(spark, source.schema, paths.markers)
         append_to_table(out, paths.output, paths.checkpoint, partitions)
 
@@ -163,7 +170,8 @@ def readings_stream_smooth_windowed(spark: SparkSession, data_dir: str, *,
     run again on ``work_path``); the default closes every window at the end.
     """
     paths = StreamPaths(spark, "stream-readings-windowed", work_path)
-    run_windowed(spark, _readings_input(spark, data_dir, max_files), paths, close=close)
+    run_windowed(spark, _readings_input(spark, data_dir, max_files), paths, close=close,
+                 rate_limited=bool(max_files))
     return spark.read.parquet(paths.output).where(~F.col("dropped")).select(
         F.col("row_id").alias("reading_id"), F.col("key").alias("meter_id"),
         F.col("event").alias("event_ms"), restore_nan().alias("smoothed_value"))
@@ -174,7 +182,8 @@ def readings_late_dropped(spark: SparkSession, data_dir: str, *,
                           max_files: int | None = None) -> DataFrame:
     """Readings that windowed streaming smoothing drops, with their watermark."""
     paths = StreamPaths(spark, "stream-readings-late", work_path)
-    run_windowed(spark, _readings_input(spark, data_dir, max_files), paths)
+    run_windowed(spark, _readings_input(spark, data_dir, max_files), paths,
+                 rate_limited=bool(max_files))
     return spark.read.parquet(paths.output).where(F.col("dropped")).select(
         F.col("row_id").alias("reading_id"), F.col("key").alias("meter_id"),
         F.col("event").alias("event_ms"), F.timestamp_micros(F.col("arrival")).alias("recv_ts"),
@@ -191,7 +200,7 @@ def monthly_series_stream_smoothing(spark: SparkSession, data_dir: str, *,
     source = state_input(parsed, key=F.col("file_name"), event=F.col("timestamp"),
                           arrival=F.col("line_no"), tiebreak=F.lit(0),
                           row_id=F.col("line_no"))
-    run_windowed(spark, source, paths, close=close)
+    run_windowed(spark, source, paths, close=close, rate_limited=bool(max_files))
     return spark.read.parquet(paths.output).where(~F.col("dropped")).select(
         F.col("key").alias("file_name"), F.col("row_id").cast("int").alias("line_no"),
         F.col("event").alias("timestamp"), restore_nan().alias("smoothed_value"))
@@ -277,8 +286,8 @@ def readings_stream_smooth_global_watermark(spark: SparkSession, data_dir: str)
         smooth_shared_watermark(ALPHA, WINDOW_MS), windowed_output_schema(source.schema["key"].dataType),
         WINDOWED_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
-    # One key: a single state partition holds the whole series.
-    append_to_table(out, paths.output, paths.checkpoint, 1)
+    # The input is complete: data and the end marker arrive in one
+    # micro-batch.  One key: a single state partition holds the whole series.
     close_input(spark, source.schema, paths.markers)
     append_to_table(out, paths.output, paths.checkpoint, 1)
     return spark.read.parquet(paths.output).select(
