@@ -137,6 +137,8 @@ def run_windowed(spark: SparkSession, source: DataFrame, paths: StreamPaths,
     input is then closed, so every open window is emitted.  When the source
     is ``rate_limited`` (``maxFilesPerTrigger``), the marker could overtake
     data files, so it is added only after a first run has taken all data.
+    Once closed, a stream takes no more data: later rows are behind the
+    watermark.  Run with ``close=False`` while more input may come.
     """
     key_type = source.schema["key"].dataType
     stream = with_end_markers(source, spark, paths.markers).withWatermark(
