@@ -74,3 +74,9 @@ def test_export_files_as_a_stream(spark, export_folder, scratch):
     append_to_table(stream, f"{scratch}/out", f"{scratch}/checkpoint")
     batch = parse_month_lines(read_export_files(spark, f"{export_folder}/*/*.csv"))
     assert sorted(spark.read.parquet(f"{scratch}/out").collect()) == sorted(batch.collect())
+
+
+def test_command_line_runs_a_job(spark, tiny, scratch):
+    main(["job", "profiles.onehot_fit", "--data-dir", tiny, "--output", f"{scratch}/model"])
+    rows = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/model").collect())
+    assert [f0 for f0, _ in rows] == [0, 1]
