@@ -9,11 +9,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from featurecast.llm import decontamination, near_duplicates, pieces, token_files
+from featurecast.llm import decontamination, language, line_quality, near_duplicates, pieces, quality, token_files
 from featurecast.session import new_work_path
 
 END_ID = 2
+#: Least probability of the top grade for a document to be selected.
+LEAST_TOP_PROBABILITY = 0.7
 
 
 def _vocabulary(name: str) -> str:
@@ -49,3 +52,32 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the benchmark items that it holds."""
     return decontamination.contaminated_items(spark, _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of all documents, learned from three quarters of those that name theirs."""
+    documents = _table(spark, data_dir, "documents")
+    held_out = language.held_out(F.col("doc_id"))
+    model = language.fit_language_model(documents.where(F.col("doc_id").isNotNull() & ~held_out))
+    found = language.identify_languages(documents, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.OrdinalModel:
+    """Model of three grades: a good, harmless document has 2; each fault costs one."""
+    labels = _table(spark, data_dir, "labels")
+    ratings = labels.select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
+    return quality.fit_quality_model(_table(spark, data_dir, "documents"), ratings)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected quality grade of all documents, and whether each is selected for training."""
+    rated = quality.rate_quality(_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    return rated.withColumn("selected", F.col("top_probability") >= LEAST_TOP_PROBABILITY)
+
+
+def document_line_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule counts of all documents, and whether their lines are mostly content."""
+    documents = _table(spark, data_dir, "documents")
+    ratings = _table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("good"))
+    return line_quality.apply_quality_rules(documents, line_quality.fit_on_documents(documents, ratings))
