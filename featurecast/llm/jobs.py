@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurecast.llm import decontamination, language, line_quality, near_duplicates, pieces, quality, token_files
+from featurecast.llm import decontamination, language, line_quality, near_duplicates, personal_data, pieces, quality, repeated_passages, token_files
 from featurecast.session import new_work_path
 
 END_ID = 2
@@ -19,7 +19,8 @@ END_ID = 2
 LEAST_TOP_PROBABILITY = 0.7
 
 
-def _vocabulary(name: str) -> str:
+def vocabulary(name: str) -> str:
+    """Path of a vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -30,18 +31,18 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def token_id_files(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Write all documents as checksummed token files and list what they hold."""
     folder = new_work_path(spark, "tokens")
-    token_files.write_token_files(spark, _table(spark, data_dir, "documents"), folder, tokenizer_file or _vocabulary("byte_bpe_50k.json"), END_ID)
+    token_files.write_token_files(spark, _table(spark, data_dir, "documents"), folder, tokenizer_file or vocabulary("byte_bpe_50k.json"), END_ID)
     return token_files.read_token_files(spark, folder)
 
 
 def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """SentencePiece ids of all documents, and whether they decode to the same text."""
-    return pieces.round_trip(_table(spark, data_dir, "documents"), model_file or _vocabulary("piece_bpe_32k.model"))
+    return pieces.round_trip(_table(spark, data_dir, "documents"), model_file or vocabulary("piece_bpe_32k.model"))
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Number of SentencePiece tokens of all documents, for budgeting a training run."""
-    return pieces.count_pieces(_table(spark, data_dir, "documents"), model_file or _vocabulary("piece_bpe_32k.model"))
+    return pieces.count_pieces(_table(spark, data_dir, "documents"), model_file or vocabulary("piece_bpe_32k.model"))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,16 +64,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def quality_model(spark: SparkSession, data_dir: str) -> quality.OrdinalModel:
-    """Model of three grades: a good, harmless document has 2; each fault costs one."""
-    labels = _table(spark, data_dir, "labels")
-    ratings = labels.select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
-    return quality.fit_quality_model(_table(spark, data_dir, "documents"), ratings)
+def quality_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three grades: a good, harmless document has 2, and each fault costs one."""
+    return _table(spark, data_dir, "labels").select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected quality grade of all documents, and whether each is selected for training."""
-    rated = quality.rate_quality(_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    documents = _table(spark, data_dir, "documents")
+    rated = quality.rate_quality(documents, quality.fit_quality_model(documents, quality_ratings(spark, data_dir)))
     return rated.withColumn("selected", F.col("top_probability") >= LEAST_TOP_PROBABILITY)
 
 
@@ -81,3 +81,13 @@ def document_line_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents")
     ratings = _table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("good"))
     return line_quality.apply_quality_rules(documents, line_quality.fit_on_documents(documents, ratings))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of personal data in all documents."""
+    return personal_data.find_personal_data(spark, _table(spark, data_dir, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of all documents once passages that occur earlier are cut."""
+    return repeated_passages.remove_repeated_passages(spark, _table(spark, data_dir, "documents")).drop("kept")

@@ -225,3 +225,13 @@ def near_duplicates(
     return described.select("doc_id", "n_shingles").join(grouped.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")
     )
+
+
+def one_of_each(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that near-duplicate grouping keeps.
+
+    Of rows that share an id one stays; rows without an id all stay.
+    """
+    kept = near_duplicates(spark, documents).where("kept and doc_id is not null").select(F.col("doc_id").alias("kept_id")).distinct()
+    named = documents.join(kept, documents["doc_id"] == kept["kept_id"], "left_semi").dropDuplicates(["doc_id"])
+    return named.unionAll(documents.where(documents["doc_id"].isNull()))
