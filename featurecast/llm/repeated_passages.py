@@ -17,7 +17,9 @@ corpus, so windows are judged in runs, from long runs to single windows:
    single windows.
 
 Each step aggregates hashes, combined within each task before the shuffle, so
-a passage that very many documents share burdens no task.
+a passage that very many documents share burdens no task.  The results return
+to the tasks as filters of fixed size: whatever a filter rules out is settled
+there and then, and an exact join decides the rest.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +40,6 @@ from featurecast.llm.words import mapped, mix
 LENGTH = 100
 CORE = 48
 BLOCK = 8
-#: Bits of the filters that choose what the next step looks at: 8 MB each.
-FILTER_BITS = 1 << 26
 #: Bytes of text that a task hashes at once, beyond the last text of a chunk.
 CHUNK_BYTES = 1 << 21
 _BASE = 0x9E3779B97F4A7C15
@@ -71,11 +72,11 @@ class Chunk:
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], out=self.sums[1:])
         sizes = np.diff(ends, prepend=0)
-        owner = np.repeat(np.arange(len(ends)), np.maximum(sizes - length + 1, 0))
+        self.data, self.begins, self.ends = data, ends - sizes, ends
         counts = np.maximum(sizes - length + 1, 0)
-        self.starts = np.arange(len(owner)) + (ends - sizes - np.cumsum(counts) + counts)[owner]
-        self.owner = owner
-        self.anchors = self._anchors(len(data))[self.starts] if len(owner) else np.empty(0, np.int64)
+        self.owner = np.repeat(np.arange(len(ends)), counts)
+        self.starts = np.arange(counts.sum()) + np.repeat(self.begins - np.cumsum(counts) + counts, counts)
+        self.anchors = self._anchors(len(data))[self.starts] if len(self.owner) else np.empty(0, np.int64)
 
     def hashes(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hash of the bytes from each ``first`` to each ``end``."""
@@ -83,8 +84,11 @@ class Chunk:
 
     def _anchors(self, size: int) -> np.ndarray:
         """For every window, the place of its core of smallest hash, the leftmost of equal ones."""
-        places = np.arange(size - self.core + 1)
-        least = self.hashes(places, places + self.core) & ~_PLACE | places.astype(np.uint64)
+        count = size - self.core + 1
+        least = self.sums[self.core : self.core + count] - self.sums[:count]
+        least *= self.inverse[:count]  # its high bits, which decide, need no mixing
+        least &= ~_PLACE
+        least |= np.arange(count, dtype=np.uint64)
         width, reach = self.length - self.core + 1, 1
         while reach * 2 <= width:
             least = np.minimum(least[:-reach], least[reach:])
@@ -101,10 +105,12 @@ class Chunk:
         all equal windows of unequal groups would share.
         """
         at = np.arange(len(self.starts)) if chosen is None else np.flatnonzero(chosen)
-        start, anchor = self.starts[at], self.anchors[at]
-        block = (start - anchor) // BLOCK if level == BLOCKS else start if level == WINDOWS else np.zeros(len(at), np.int64)
-        new = np.ones(len(at), bool)
-        new[1:] = (np.diff(anchor) != 0) | (np.diff(block) != 0) | (np.diff(self.owner[at]) != 0)
+        start, anchor = (self.starts, self.anchors) if chosen is None else (self.starts[at], self.anchors[at])
+        block = (start - anchor) // BLOCK if level == BLOCKS else start if level == WINDOWS else None
+        new = np.ones(len(at), bool)  # an anchor lies in one text, so texts part groups too
+        new[1:] = anchor[1:] != anchor[:-1]
+        if block is not None:
+            new[1:] |= block[1:] != block[:-1]
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(at))[: len(first)] - 1
         whole = self.hashes(start[first], start[last] + self.length)
@@ -120,28 +126,48 @@ class Chunk:
 
 @dataclass
 class Known:
-    """Filters from the steps so far: anchors seen twice, and for each level repeated and mixed groups."""
+    """Filters from the steps so far.
+
+    ``anchors`` holds those seen twice.  For each level, ``firsts`` holds every
+    group together with its first document, ``repeated`` the groups seen twice,
+    and ``mixed`` the bytes that unequal groups share.
+    """
+
+    anchors: Broadcast | None = None
+    firsts: list[Broadcast] = field(default_factory=list)
+    repeated: list[Broadcast] = field(default_factory=list)
+    mixed: list[Broadcast] = field(default_factory=list)
 
-    anchors: np.ndarray | None = None
-    repeated: list[np.ndarray] = field(default_factory=list)
-    mixed: list[np.ndarray] = field(default_factory=list)
 
+def _levels(chunk: Chunk, known: Known, doc_hashes: np.ndarray, deepest: int):
+    """Groups of each level down to ``deepest`` that no level above has settled.
 
-def _levels(chunk: Chunk, known: Known, deepest: int):
-    """Groups of each level down to ``deepest`` that the filters don't settle."""
+    Yields ``level, first, last, whole, shared, gone``; ``gone`` (None on a
+    level without filters yet) marks groups that certainly occur earlier.
+    """
     chosen = None
     for level in range(deepest + 1):
         first, last, whole, shared = chunk.groups(level, chosen)
-        if level == RUNS and known.anchors is not None:
-            kept = may_hold(known.anchors, shared)
+        if level == RUNS:
+            kept = may_hold(known.anchors.value, shared)
             first, last, whole, shared = first[kept], last[kept], whole[kept], shared[kept]
-        yield level, first, last, whole, shared
+        if level == len(known.firsts):
+            yield level, first, last, whole, shared, None
+            return
+        owner = chunk.owner[first]
+        gone = ~may_hold(known.firsts[level].value, whole ^ doc_hashes[owner])
+        order = np.lexsort((first, whole, owner))  # equal groups of a document, the first one first
+        gone[order[1:]] |= (whole[order[1:]] == whole[order[:-1]]) & (owner[order[1:]] == owner[order[:-1]])
+        yield level, first, last, whole, shared, gone
         if level < deepest:
-            below = may_hold(known.mixed[level], shared)
-            edges = np.zeros(len(chunk.starts) + 1, np.int64)
-            np.add.at(edges, first[below], 1)
-            np.add.at(edges, last[below] + 1, -1)
-            chosen = np.cumsum(edges[:-1]) > 0
+            below = may_hold(known.mixed[level].value, shared) & ~gone
+            chosen = _covered(first[below], last[below] + 1, len(chunk.starts))
+
+
+def _covered(first: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
+    """Which places lie in any of the ranges."""
+    edges = np.bincount(first, minlength=size + 1) - np.bincount(end, minlength=size + 1)
+    return np.cumsum(edges[:size]) > 0
 
 
 def _chunks(batch: pa.RecordBatch, length: int):
@@ -153,8 +179,7 @@ def _chunks(batch: pa.RecordBatch, length: int):
     while row < len(texts):
         stop = max(row + 1, int(np.searchsorted(ends, ends[row] + CHUNK_BYTES)))
         stop = min(stop, len(texts))
-        if ends[stop] - ends[row] >= length:
-            yield row, Chunk(data[ends[row] : ends[stop]], ends[row + 1 : stop + 1] - ends[row], length)
+        yield row, Chunk(data[ends[row] : ends[stop]], ends[row + 1 : stop + 1] - ends[row], length)
         row = stop
 
 
@@ -168,6 +193,8 @@ def _combined(keys: list[np.ndarray], doc_ids: np.ndarray) -> tuple[list[np.ndar
 
 
 def _count_anchors(length: int):
+    """Anchors of each batch with their numbers: (shared, n)."""
+
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [chunk.groups(RUNS, None)[3] for _, chunk in _chunks(batch, length)]
         values, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_counts=True)
@@ -182,7 +209,7 @@ def _describe(length: int, known: Known, wanted: int):
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
         doc_ids, wholes, shareds, owners = batch["doc_id"].to_numpy(), [np.empty(0, np.uint64)], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
         for row, chunk in _chunks(batch, length):
-            for level, first, _, whole, shared in _levels(chunk, known, wanted):
+            for level, first, _, whole, shared, _ in _levels(chunk, known, _hashes(batch, row), wanted):
                 if level == wanted:
                     wholes.append(whole)
                     shareds.append(shared)
@@ -193,49 +220,61 @@ def _describe(length: int, known: Known, wanted: int):
     return mapped(rows)
 
 
-def _repeats(length: int, known: Known):
-    """Groups that occur twice or more: (whole, doc_id, from, to, again) in bytes of the document.
+def _hashes(batch: pa.RecordBatch, row: int) -> np.ndarray:
+    return batch["doc_hash"].to_numpy()[row:].view(np.uint64)
 
-    ``again`` marks those that the same document holds before.
-    """
+
+def _doubtful(length: int, known: Known):
+    """Repeated groups that the filters don't settle: (whole, doc_id, from, to), in bytes of the document."""
 
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
-        doc_ids, columns = batch["doc_id"].to_numpy(), [[np.empty(0, np.int64)] for _ in range(5)]
-        lengths = np.concatenate([[0], np.cumsum([len((t.as_py() or "").encode("utf-8", "surrogatepass")) for t in batch["text"]])])
+        doc_ids, columns = batch["doc_id"].to_numpy(), [[np.empty(0, np.int64)] for _ in range(4)]
         for row, chunk in _chunks(batch, length):
-            for level, first, last, whole, _ in _levels(chunk, known, WINDOWS):
-                kept = may_hold(known.repeated[level], whole)
-                first, last, whole = first[kept], last[kept], whole[kept].view(np.int64)
-                owner = row + chunk.owner[first]
-                begin = chunk.starts[first] - (lengths[owner] - lengths[row])
-                order = np.lexsort((begin, whole, owner))
-                again = np.zeros(len(order), bool)
-                again[order[1:]] = (np.diff(whole[order]) == 0) & (np.diff(owner[order]) == 0)
-                end = begin + chunk.starts[last] - chunk.starts[first] + length
-                for column, values in zip(columns, (whole, doc_ids[owner], begin, end, again.astype(np.int64))):
+            for level, first, last, whole, _, gone in _levels(chunk, known, _hashes(batch, row), WINDOWS):
+                kept = ~gone & may_hold(known.repeated[level].value, whole)
+                first, last, owner = first[kept], last[kept], chunk.owner[first[kept]]
+                begin, end = (chunk.starts[at] - chunk.begins[owner] for at in (first, last))
+                for column, values in zip(columns, (whole[kept].view(np.int64), doc_ids[row + owner], begin, end + length)):
                     column.append(values)
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in columns], names=["whole", "doc_id", "from", "to", "again"])
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in columns], names=["whole", "doc_id", "from", "to"])
+
+    return mapped(rows)
+
+
+def _cut(length: int, known: Known):
+    """Remove what occurs earlier from each text and describe what is left.
+
+    The column ``ranges`` lists what the filters alone would have missed.
+    """
+
+    def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = []
+        more = batch["ranges"].to_pylist()
+        for row, chunk in _chunks(batch, length):
+            firsts, ends = [], []
+            for _, first, last, _, _, gone in _levels(chunk, known, _hashes(batch, row), WINDOWS):
+                firsts.append(chunk.starts[first[gone]])
+                ends.append(chunk.starts[last[gone]] + length)
+            for at, begin in enumerate(chunk.begins.tolist()):
+                for span in more[row + at] or []:
+                    firsts.append(np.array([begin + span["from"]]))
+                    ends.append(np.array([begin + span["to"]]))
+            gone = _covered(np.concatenate(firsts), np.concatenate(ends), len(chunk.data))
+            for begin, end in zip(chunk.begins.tolist(), chunk.ends.tolist()):
+                cut = gone[begin:end]
+                spans = int(cut[:1].sum() + (cut[1:] & ~cut[:-1]).sum())
+                kept = chunk.data[begin:end][~cut].tobytes()
+                found.append((end - begin, int(cut.sum()), spans, sha256(kept).hexdigest(), kept))
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
+        columns = [pa.array(column, kind) for column, kind in zip(zip(*found) if found else [()] * 5, kinds)]
+        return pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     return mapped(rows)
 
 
-def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Remove the byte ranges of each text and describe what is left."""
-    rows = []
-    for text, ranges in zip(batch["text"].to_pylist(), batch["ranges"].to_pylist()):
-        data = text.encode("utf-8", "surrogatepass")
-        left, at, removed, spans = [], 0, 0, 0
-        for span in sorted((span["from"], span["to"]) for span in ranges or []):
-            if span[0] > at or not spans:
-                left.append(data[at : span[0]])
-                at, spans = span[0], spans + 1
-            removed += max(0, span[1] - at)
-            at = max(at, span[1])
-        left.append(data[at:])
-        rows.append((len(data), removed, spans, b"".join(left)))
-    sizes, removed, spans, kept = zip(*rows) if rows else ((), (), (), ())
-    columns = [pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array([sha256(x).hexdigest() for x in kept], pa.string())]
-    return pa.RecordBatch.from_arrays([batch["doc_id"], *columns, pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+def _filter(spark: SparkSession, table: DataFrame, column: str) -> Broadcast:
+    """A filter that is sent to each executor once, for all later steps."""
+    return spark.sparkContext.broadcast(hash_filter(table, column))
 
 
 def remove_repeated_passages(spark: SparkSession, documents: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -248,24 +287,26 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, length:
     share an id stand at the same place: none loses a passage to another.
     """
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
-    texts = documents.select(order.alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    texts = documents.select(
+        order.alias("doc_id"), F.xxhash64(order).alias("doc_hash"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    )
     known = Known()
     anchors = texts.mapInArrow(_count_anchors(length), "shared long, n long").groupBy("shared").agg(F.sum("n").alias("n"))
-    known.anchors = hash_filter(anchors.where("n > 1"), "shared", FILTER_BITS)
-    firsts = []
+    known.anchors = _filter(spark, saved(spark, anchors.where("n > 1").select("shared"), "anchors"), "shared")
+    repeated = []
     for level in (RUNS, BLOCKS, WINDOWS):
         groups = texts.mapInArrow(_describe(length, known, level), "whole long, shared long, doc_id long, n long")
         groups = saved(spark, groups.groupBy("whole", "shared").agg(F.min("doc_id").alias("first"), F.sum("n").alias("n")), "passages")
-        repeated = groups.where("n > 1")
-        known.repeated.append(hash_filter(repeated, "whole", FILTER_BITS))
-        firsts.append(repeated.select("whole", "first").distinct())
+        repeated.append(groups.where("n > 1").select("whole", "first"))
         if level < WINDOWS:
             mixed = groups.groupBy("shared").agg(F.min("whole").alias("low"), F.max("whole").alias("high")).where("low <> high")
-            known.mixed.append(hash_filter(mixed, "shared", FILTER_BITS))
-    first = firsts[0].unionAll(firsts[1]).unionAll(firsts[2]).groupBy("whole").agg(F.min("first").alias("first"))
-    found = texts.mapInArrow(_repeats(length, known), "whole long, doc_id long, `from` long, `to` long, again long")
-    gone = found.join(first, "whole").where("again = 1 or first < doc_id")
-    ranges = saved(spark, gone.groupBy("doc_id").agg(F.collect_set(F.struct("from", "to")).alias("ranges")), "ranges")
-    cut = texts.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges")
+            known.mixed.append(_filter(spark, saved(spark, mixed.select("shared"), "mixed"), "shared"))
+        known.repeated.append(_filter(spark, repeated[-1], "whole"))
+        known.firsts.append(_filter(spark, groups.select(F.col("whole").bitwiseXOR(F.xxhash64("first")).alias("pair")), "pair"))
+    first = repeated[0].unionAll(repeated[1]).unionAll(repeated[2]).groupBy("whole").agg(F.min("first").alias("first"))
+    doubtful = texts.mapInArrow(_doubtful(length, known), "whole long, doc_id long, `from` long, `to` long")
+    missed = doubtful.join(first, "whole").where("first < doc_id")
+    ranges = saved(spark, missed.groupBy("doc_id").agg(F.collect_set(F.struct("from", "to")).alias("ranges")), "ranges")
+    cut = texts.join(ranges, "doc_id", "left").select("doc_id", "doc_hash", "text", "ranges")
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
-    return cut.mapInArrow(mapped(_cut), schema).withColumn("doc_id", F.nullif("doc_id", F.lit((1 << 63) - 1)))
+    return cut.mapInArrow(_cut(length, known), schema).withColumn("doc_id", F.nullif("doc_id", F.lit((1 << 63) - 1)))

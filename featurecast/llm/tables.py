@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from featurecast.session import new_work_path
 
-#: Bits of an id filter: 2 MB, whatever the size of the data.
-FILTER_BITS = 1 << 24
+#: Most bits of a filter, 8 MB, whatever the size of the data; and bits for each row below that.
+MOST_FILTER_BITS = 1 << 26
+BITS_PER_ROW = 16
 
 
 def saved(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
@@ -19,12 +20,13 @@ def saved(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def hash_filter(frame: DataFrame, column: str, bits: int = FILTER_BITS) -> np.ndarray:
-    """A fixed-size bitmap of the 64-bit hashes in ``column``.
+def hash_filter(frame: DataFrame, column: str) -> np.ndarray:
+    """A bitmap of bounded size of the 64-bit hashes in ``column`` of a stored table.
 
     Tasks that hold it skip most rows without a partner before a join.  It may
-    let others pass, so the join still decides.  Its size does not grow.
+    let others pass, so the join still decides.
     """
+    bits = min(MOST_FILTER_BITS, 1 << max(10, (frame.count() * BITS_PER_ROW).bit_length()))
     slot = F.col(column).bitwiseAND(F.lit(bits - 1))
     words = (
         frame.select(F.shiftright(slot, 6).alias("word"), slot.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
