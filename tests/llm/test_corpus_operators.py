@@ -221,7 +221,7 @@ def test_line_rules(spark):
     rated = spark.createDataFrame([(k, "\n".join([(good, bad)[k % 2] + str(k)] * 4), 1 - k % 2) for k in range(60)], "doc_id long, text string, good int")
     model = line_quality.fit_on_documents(rated, rated)
     body = "\n".join(f"This is {k} a plain{k} sentence{k} of content{k} with several{k} words{k} in it{k}." for k in range(5))
-    rows = [(1, body), (2, "\n".join(bad + f" {k} {k + 3} a{k}" for k in range(9))), (3, None), (4, "few words"), (5, "one two three four five six seven eight nine ten\n" * 3)]
+    rows = [(1, body), (2, "\n".join(f"{bad}{k}" for k in range(9))), (3, None), (4, "few words"), (5, "one two three four five six seven eight nine ten\n" * 3)]
     found = {r.doc_id: r for r in line_quality.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
     assert found[1].kept and not found[2].kept and not found[2].base_failed
     assert (found[3].n_words, found[3].base_failed, found[4].base_failed) == (0, True, True)
