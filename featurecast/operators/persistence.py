@@ -40,7 +40,7 @@ class FittedDataReader(MLReader):
         self.cls = cls
 
     def load(self, path: str):
-        instance = DefaultParamsReader(self.cls).load(path)
+        instance = DefaultParamsReader(self.cls).session(self.sparkSession).load(path)
         data = self.sparkSession.read.parquet(f"{path}/data")
         instance.set_fitted_data(data)
         return instance

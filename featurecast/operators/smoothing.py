@@ -31,6 +31,12 @@ def window_start(event_ms: Column | str, window_ms: int = WINDOW_MS) -> Column:
     return t - F.pmod(t, F.lit(window_ms))
 
 
+def event_millis(time: Column, is_timestamp: bool) -> Column:
+    """Event time in epoch ms; a row without one fails the job."""
+    millis = F.unix_millis(time.cast("timestamp")) if is_timestamp else time
+    return F.coalesce(millis, F.raise_error(F.lit("Invalid timestamp field in row")).cast("long"))
+
+
 def series_key(key_cols: Sequence[str]) -> Column | None:
     """One Column identifying a series, or None for a single series."""
     if not key_cols:
@@ -43,7 +49,7 @@ def series_key(key_cols: Sequence[str]) -> Column | None:
 class ExponentialSmoother(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Adds the smoothed level of ``inputCol`` to every row.
 
-    ``timeCol`` (epoch ms), when set, orders rows by one-second windows first;
+    ``timeCol`` (epoch ms or a timestamp), when set, must not be NULL and orders rows by one-second windows first;
     ``orderCols`` then order rows inside a window (arrival order).  Without
     ``timeCol`` the rows are folded in ``orderCols`` order alone.
     """
@@ -78,10 +84,10 @@ class ExponentialSmoother(Transformer, DefaultParamsReadable, DefaultParamsWrita
                   orderCols=None, keyCols=None, windowMs=None, numBlocks=None):
         return self._set(**self._input_kwargs)
 
-    def order(self) -> list[Column]:
+    def order(self, is_timestamp: bool = False) -> list[Column]:
         cols = [F.col(c) for c in self.getOrDefault(self.orderCols)]
         if self.isSet(self.timeCol):
-            cols = [window_start(self.getOrDefault(self.timeCol),
+            cols = [window_start(event_millis(F.col(self.getOrDefault(self.timeCol)), is_timestamp),
                                  self.getOrDefault(self.windowMs))] + cols
         if not cols:
             raise ValueError("set timeCol or orderCols: a series needs an order")
@@ -89,10 +95,12 @@ class ExponentialSmoother(Transformer, DefaultParamsReadable, DefaultParamsWrita
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         alpha = validate_alpha(self.getOrDefault(self.smoothingFactor))
+        is_timestamp = self.isSet(self.timeCol) and dict(dataset.dtypes)[
+            self.getOrDefault(self.timeCol)].startswith("timestamp")
         out = smooth_levels(
             dataset,
             value=self.getOrDefault(self.inputCol),
-            order=self.order(),
+            order=self.order(is_timestamp),
             key=series_key(self.getOrDefault(self.keyCols)),
             alphas=[alpha],
             output_cols=[self.getOrDefault(self.outputCol)],

@@ -33,8 +33,6 @@ CHAIN_COLUMNS = ["profile_id", "load_kw_imputed", "load_kw_scaled", "year", "mon
                  "site_vec", "tariff_vec"]
 
 # Exported model tables are metadata (one row per input column per model).
-# They are collected and broadcast only below this many models.
-MAX_SUPPLIED_MODELS = 10_000
 
 
 def training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +84,7 @@ def imputer_model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_path(spark, "imputer-model")
     load_imputer(spark, data_dir).write().overwrite().save(path)
     other = fresh_session(spark)
-    loaded = MeanImputerModel.load(path)
+    loaded = MeanImputerModel.read().session(other).load(path)
     return loaded.transform(scoring(other, data_dir)).select("profile_id", "imputed_value")
 
 
@@ -127,7 +125,7 @@ def scaler_model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_path(spark, "scaler-model")
     load_scaler(spark, data_dir).write().overwrite().save(path)
     other = fresh_session(spark)
-    loaded = StandardScalerModel.load(path)
+    loaded = StandardScalerModel.read().session(other).load(path)
     return loaded.transform(scoring(other, data_dir)).select("profile_id", "scaled_value")
 
 
@@ -199,7 +197,7 @@ def onehot_model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_path(spark, "onehot-model")
     onehot_encoder().fit(training(spark, data_dir)).write().overwrite().save(path)
     other = fresh_session(spark)
-    loaded = OneHotEncoderModel.load(path)
+    loaded = OneHotEncoderModel.read().session(other).load(path)
     return _encode(loaded, scoring(other, data_dir))
 
 
@@ -238,40 +236,32 @@ def onehot_score_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def onehot_model_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the scoring profiles once per supplied (exported) model table.
 
-    Each model's rows are validated (exactly one row for position 0 and one
-    for position 1) and reduced to one row of sizes.  The model list is
-    metadata, checked to be small, and attached to every scored row as a
-    literal array that is exploded, so the scoring table is never shuffled.
+    Each model needs exactly one row for position 0 and one for position 1;
+    another shape fails the job.  The models are reduced to one row each and
+    paired with every profile.  No side is forced to be broadcast: Spark does
+    so only below its own size limit.
     """
     models = read_table(spark, data_dir, "encoder_models")
     per_model = models.groupBy("model_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("f0") == 0, 1)).alias("n0"),
         F.count(F.when(F.col("f0") == 1, 1)).alias("n1"),
-        F.max(F.when(F.col("f0") == 0, F.col("f1"))).alias("site_size"),
-        F.max(F.when(F.col("f0") == 1, F.col("f1"))).alias("tariff_size"),
+        F.max(F.when(F.col("f0") == 0, F.col("f1"))).cast("int").alias("site_size"),
+        F.max(F.when(F.col("f0") == 1, F.col("f1"))).cast("int").alias("tariff_size"),
     )
-    count = per_model.count()
-    if count > MAX_SUPPLIED_MODELS:
-        raise ValueError(f"{count} supplied models exceed the limit of {MAX_SUPPLIED_MODELS}")
-    supplied = per_model.collect()
-    for m in supplied:
-        if m["n0"] != 1 or m["n1"] != 1 or m["rows"] != 2:
-            raise ValueError(
-                f"model {m['model_name']!r} needs exactly one row for positions 0 and 1")
-    model_array = F.array(*[
-        F.struct(F.lit(m["model_name"]).alias("model_name"),
-                 F.lit(m["site_size"]).cast("int").alias("site_size"),
-                 F.lit(m["tariff_size"]).cast("int").alias("tariff_size"))
-        for m in sorted(supplied, key=lambda r: r["model_name"])
+    complete = (F.col("n0") == 1) & (F.col("n1") == 1) & (F.col("rows") == 2)
+    problem = F.concat(F.lit("model "), F.coalesce("model_name", F.lit("NULL")),
+                       F.lit(" needs exactly one row for positions 0 and 1"))
+    supplied = per_model.select("model_name", *[
+        F.when(complete, F.col(size)).otherwise(F.raise_error(problem).cast("int")).alias(size)
+        for size in ("site_size", "tariff_size")
     ])
     table = scoring(spark, data_dir).select("profile_id", *CATEGORY_COLUMNS)
-    per_row = table.select("profile_id", *CATEGORY_COLUMNS, F.explode(model_array).alias("m"))
-    return per_row.select(
-        F.col("m.model_name").alias("model_name"),
+    return table.crossJoin(supplied).select(
+        "model_name",
         "profile_id",
-        one_hot_vector(F.col("site_idx"), F.col("m.site_size")).alias("site_vec"),
-        one_hot_vector(F.col("tariff_idx"), F.col("m.tariff_size")).alias("tariff_vec"),
+        one_hot_vector(F.col("site_idx"), F.col("site_size")).alias("site_vec"),
+        one_hot_vector(F.col("tariff_idx"), F.col("tariff_size")).alias("tariff_vec"),
     )
 
 
@@ -316,5 +306,6 @@ def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_path(spark, "feature-chain")
     fit_feature_chain(spark, data_dir).write().overwrite().save(path)
     other = fresh_session(spark)
+    other.createDataFrame([(0,)], "n int")  # makes it the active session, which loads the stages
     loaded = PipelineModel.load(path)
     return loaded.transform(scoring(other, data_dir)).select(*CHAIN_COLUMNS)

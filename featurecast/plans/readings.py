@@ -218,7 +218,9 @@ def readings_spike_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     ``readings_smooth_imputed``), each meter is smoothed in event-time order
     with factor 0.5, and every row after a meter's first is forecast by the
     level before it.  A row is flagged when its absolute error exceeds
-    ``SPIKE_RMSE_FACTOR`` times the meter's root mean squared error.  The
+    ``SPIKE_RMSE_FACTOR`` times the meter's root mean squared error.  Errors
+    that are not finite are never flagged and don't count in the mean, so a NaN
+    or infinite reading hides no spike before it.  The
     per-meter error is a partial aggregate joined back on ``meter_id``;
     adaptive execution splits a hot meter's side of that join.
     """
@@ -230,6 +232,7 @@ def readings_spike_flags(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("previous_level").alias("forecast"),
         (F.col("value") - F.col("previous_level")).alias("error"),
     )
+    errors = errors.where(F.abs(F.col("error")) < float("inf"))
     per_meter = errors.groupBy("meter_id").agg(F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"))
     flagged = errors.join(per_meter, on="meter_id", how="inner")
     return flagged.where(F.abs(F.col("error")) > F.lit(SPIKE_RMSE_FACTOR) * F.col("rmse")).select(
