@@ -337,7 +337,7 @@ def store_blocks(folded: DataFrame, name: str) -> DataFrame:
     spark = folded.sparkSession
     path = new_work_path(spark, name)
     folded.write.partitionBy(KIND).parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(folded.schema).parquet(path)
 
 
 def _carried(carry: Column, beta: float, steps: Column, from_zero: Column) -> Column:

@@ -5,63 +5,64 @@ Each job reads its source folder as a stream, writes to a Parquet sink with a
 checkpoint under the shared folder, runs until the available input is
 processed, and returns the sink as a batch DataFrame.  Running a job again on
 the same checkpoint continues where it stopped, without losing or repeating
-rows.  Models are fitted once, in batch, on the training table.
+rows.  Models are fitted once, when a job first runs on its work path, and
+loaded from there afterwards.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from featurecast.operators.smoothing import WINDOW_MS
+from featurecast.operators.imputer import MeanImputerModel
+from featurecast.operators.onehot import OneHotEncoderModel
 from featurecast.plans import profiles
-from featurecast.session import new_work_path
+from featurecast.session import make_dirs, new_work_path, path_exists, rename_path
 from featurecast.sources.exports import parse_month_lines
 from featurecast.sources.tables import stream_table
-from featurecast.streaming.runner import (
-    WATERMARK_DELAY,
-    append_to_table,
-    close_input,
-    data_event_time,
-    default_state_partitions,
-    run_available_now,
-    with_end_markers,
-)
-from featurecast.streaming.state import (
-    ARRIVAL_STATE,
-    LATEST_STATE,
-    WINDOWED_STATE,
-    arrival_output_schema,
-    latest_level,
-    latest_output_schema,
-    restore_nan,
-    smooth_arrival,
-    smooth_shared_watermark,
-    smooth_windowed,
-    windowed_output_schema,
+from featurecast.streaming.runner import append_to_table, run_available_now
+from featurecast.streaming.smoothing import (
+    DROPPED,
+    SMOOTHED,
+    TIME,
+    WATERMARK,
+    SmoothedStream,
+    series_rows,
 )
-from featurecast.streaming.tables import KeyedLatestTable, insert_absent
-
-ALPHA = 0.5
-DELAY_MS = 1000
+from featurecast.streaming.tables import insert_absent
 
 
 class StreamPaths:
-    """Output, checkpoint and end-marker folders of one streaming job."""
+    """Output, checkpoint and model folders of one streaming job."""
 
     def __init__(self, spark: SparkSession, name: str, base: str | None = None):
         base = base or new_work_path(spark, name)
+        self.base = base
         self.output = f"{base}/output"
         self.checkpoint = f"{base}/checkpoint"
-        self.markers = f"{base}/end-markers"
+        self.model = f"{base}/model"
 
 
 # --- stateless scoring streams ------------------------------------------------
 
-def _score_stream(spark: SparkSession, data_dir: str, name: str, transform, columns,
-                  work_path: str | None, max_files: int | None) -> DataFrame:
+def fitted_once(spark: SparkSession, path: str, kind: type[Model], fit: Callable[[], Model]) -> Model:
+    """The model saved at ``path``; fitted and saved there if there is none yet."""
+    if not path_exists(spark, path):
+        unfinished = new_work_path(spark, "stream-model")
+        fit().write().save(unfinished)
+        rename_path(spark, unfinished, path)
+    return kind.load(path)
+
+
+def _score_stream(spark: SparkSession, data_dir: str, name: str, kind: type[Model],
+                  fit: Callable[[], Model], columns: list[str], work_path: str | None,
+                  max_files: int | None) -> DataFrame:
     paths = StreamPaths(spark, name, work_path)
-    scored = transform(stream_table(spark, data_dir, "new_profiles", max_files)).select(*columns)
+    make_dirs(spark, paths.base)
+    model = fitted_once(spark, paths.model, kind, fit)
+    scored = model.transform(stream_table(spark, data_dir, "new_profiles", max_files)).select(*columns)
     append_to_table(scored, paths.output, paths.checkpoint)
     return spark.read.parquet(paths.output)
 
@@ -69,16 +70,16 @@ def _score_stream(spark: SparkSession, data_dir: str, name: str, transform, colu
 def profile_stream_impute(spark: SparkSession, data_dir: str, *, work_path: str | None = None,
                           max_files: int | None = None) -> DataFrame:
     """Impute streamed scoring profiles with the mean fitted once in batch."""
-    model = profiles.load_imputer(spark, data_dir)
-    return _score_stream(spark, data_dir, "stream-impute", model.transform,
+    return _score_stream(spark, data_dir, "stream-impute", MeanImputerModel,
+                         lambda: profiles.load_imputer(spark, data_dir),
                          ["profile_id", "imputed_value"], work_path, max_files)
 
 
 def profile_stream_onehot(spark: SparkSession, data_dir: str, *, work_path: str | None = None,
                           max_files: int | None = None) -> DataFrame:
     """One-hot encode streamed scoring profiles with a model fitted once."""
-    model = profiles.onehot_encoder().fit(profiles.training(spark, data_dir))
-    return _score_stream(spark, data_dir, "stream-onehot", model.transform,
+    return _score_stream(spark, data_dir, "stream-onehot", OneHotEncoderModel,
+                         lambda: profiles.onehot_encoder().fit(profiles.training(spark, data_dir)),
                          ["profile_id", *profiles.CATEGORY_COLUMNS, *profiles.VECTOR_COLUMNS],
                          work_path, max_files)
 
@@ -86,8 +87,8 @@ def profile_stream_onehot(spark: SparkSession, data_dir: str, *, work_path: str
 def profile_stream_score(spark: SparkSession, data_dir: str, *, work_path: str | None = None,
                          max_files: int | None = None) -> DataFrame:
     """Score streamed profiles with the whole feature chain fitted once."""
-    model = profiles.fit_feature_chain(spark, data_dir)
-    return _score_stream(spark, data_dir, "stream-score", model.transform,
+    return _score_stream(spark, data_dir, "stream-score", PipelineModel,
+                         lambda: profiles.fit_feature_chain(spark, data_dir),
                          profiles.CHAIN_COLUMNS, work_path, max_files)
 
 
@@ -101,150 +102,86 @@ def monthly_series_stream_ingest(spark: SparkSession, data_dir: str, *,
     return spark.read.parquet(paths.output)
 
 
-# --- stateful smoothing streams ----------------------------------------------
-
-def state_input(stream: DataFrame, *, key, event, arrival, tiebreak, row_id) -> DataFrame:
-    """Project a stream onto the columns the state functions expect."""
-    return stream.select(
-        key.alias("key"),
-        event.cast("long").alias("event"),
-        arrival.cast("long").alias("arrival"),
-        tiebreak.cast("long").alias("tiebreak"),
-        F.coalesce(F.col("value").cast("double"), F.lit(0.0)).alias("value"),
-        row_id.cast("long").alias("row_id"),
-        F.lit(False).alias("end_marker"),
-        data_event_time().alias("watermark_time"),
-    )
-
-
-def _readings_input(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    return state_input(
-        stream_table(spark, data_dir, "readings", max_files),
-        key=F.col("meter_id"), event=F.col("event_ms"),
-        arrival=F.unix_micros(F.col("recv_ts")), tiebreak=F.col("reading_id"),
-        row_id=F.col("reading_id"),
-    )
-
-
-def run_windowed(spark: SparkSession, source: DataFrame, paths: StreamPaths,
-                 alpha: float = ALPHA, window_ms: int = WINDOW_MS,
-                 delay_ms: int = DELAY_MS, close: bool = True,
-                 rate_limited: bool = False) -> None:
-    """Per-key event-time windowed smoothing of a prepared stream.
-
-    Writes kept rows with their levels and dropped (late) rows with the
-    watermark that rejected them to ``paths.output``.  With ``close`` the
-    input is then closed, so every open window is emitted.  When the source
-    is ``rate_limited`` (``maxFilesPerTrigger``), the marker could overtake
-    data files, so it is added only after a first run has taken all data.
-    Once closed, a stream takes no more data: later rows are behind the
-    watermark.  Run with ``close=False`` while more input may come.
-    """
-    key_type = source.schema["key"].dataType
-    stream = with_end_markers(source, spark, paths.markers).withWatermark(
-        "watermark_time", WATERMARK_DELAY)
-    out = stream.groupBy("key").applyInPandasWithState(
-        smooth_windowed(alpha, window_ms, delay_ms),
-        windowed_output_schema(key_type), WINDOWED_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-
-    partitions = default_state_partitions(spark)
-    if close and not rate_limited:
-        # All data and the marker arrive in one micro-batch; once it has moved
-        # the watermark, the following no-data batch emits every open window.
-        close_input(spark, source.schema, paths.markers)
-        append_to_table(out, paths.output, paths.checkpoint, partitions)
-        return
-    append_to_table(out, paths.output, paths.checkpoint, partitions)
-    if close:
-        # The marker goes in only after every data file has been processed.
-        close_input(spark, source.schema, paths.markers)
-        append_to_table(out, paths.output, paths.checkpoint, partitions)
+# --- smoothing streams ---------------------------------------------------------
+
+def _smoothed_readings(spark: SparkSession, data_dir: str, name: str, work_path: str | None,
+                       max_files: int | None, key: str | None = "meter_id",
+                       **options) -> SmoothedStream:
+    """Smooth the readings that have landed, in arrival order ``recv_ts, reading_id``."""
+    readings = stream_table(spark, data_dir, "readings", max_files).select(
+        "reading_id", "meter_id", "event_ms", "recv_ts", "value")
+    rows = series_rows(readings, value="value", time="event_ms",
+                       order=["recv_ts", "reading_id"], key=key)
+    return SmoothedStream(spark, work_path or new_work_path(spark, name), **options).run(rows)
 
 
 def readings_stream_smooth_windowed(spark: SparkSession, data_dir: str, *,
                                     work_path: str | None = None,
-                                    max_files: int | None = None,
-                                    close: bool = True) -> DataFrame:
-    """Streamed per-meter event-time smoothing in 1 s windows, late rows dropped.
-
-    ``close=False`` leaves the input open (more files may land and the job be
-    run again on ``work_path``); the default closes every window at the end.
-    """
-    paths = StreamPaths(spark, "stream-readings-windowed", work_path)
-    run_windowed(spark, _readings_input(spark, data_dir, max_files), paths, close=close,
-                 rate_limited=bool(max_files))
-    return spark.read.parquet(paths.output).where(~F.col("dropped")).select(
-        F.col("row_id").alias("reading_id"), F.col("key").alias("meter_id"),
-        F.col("event").alias("event_ms"), restore_nan().alias("smoothed_value"))
+                                    max_files: int | None = None) -> DataFrame:
+    """Streamed per-meter event-time smoothing in 1 s windows, late rows dropped."""
+    smoothed = _smoothed_readings(spark, data_dir, "stream-readings-windowed", work_path, max_files)
+    return smoothed.rows().where(~F.col(DROPPED)).select("reading_id", "meter_id", "event_ms", SMOOTHED)
 
 
 def readings_late_dropped(spark: SparkSession, data_dir: str, *,
                           work_path: str | None = None,
                           max_files: int | None = None) -> DataFrame:
     """Readings that windowed streaming smoothing drops, with their watermark."""
-    paths = StreamPaths(spark, "stream-readings-late", work_path)
-    run_windowed(spark, _readings_input(spark, data_dir, max_files), paths,
-                 rate_limited=bool(max_files))
-    return spark.read.parquet(paths.output).where(F.col("dropped")).select(
-        F.col("row_id").alias("reading_id"), F.col("key").alias("meter_id"),
-        F.col("event").alias("event_ms"), F.timestamp_micros(F.col("arrival")).alias("recv_ts"),
-        F.col("watermark").alias("watermark_ms"))
+    smoothed = _smoothed_readings(spark, data_dir, "stream-readings-late", work_path, max_files)
+    return smoothed.output.read_all().where(DROPPED).select(
+        "reading_id", "meter_id", "event_ms", "recv_ts", WATERMARK)
+
+
+def readings_stream_smooth_global_watermark(spark: SparkSession, data_dir: str, *,
+                                            work_path: str | None = None,
+                                            max_files: int | None = None) -> DataFrame:
+    """All readings as one series under a watermark that advances between micro-batches."""
+    smoothed = _smoothed_readings(spark, data_dir, "stream-readings-global", work_path, max_files,
+                                  key=None, shared_watermark=True)
+    return smoothed.rows().where(~F.col(DROPPED)).select("reading_id", "event_ms", SMOOTHED)
 
 
 def monthly_series_stream_smoothing(spark: SparkSession, data_dir: str, *,
                                     work_path: str | None = None,
-                                    max_files: int | None = None,
-                                    close: bool = True) -> DataFrame:
+                                    max_files: int | None = None) -> DataFrame:
     """Streamed event-time smoothing per export file; closed-window lines dropped."""
-    paths = StreamPaths(spark, "stream-monthly-windowed", work_path)
     parsed = parse_month_lines(stream_table(spark, data_dir, "month_lines", max_files))
-    source = state_input(parsed, key=F.col("file_name"), event=F.col("timestamp"),
-                          arrival=F.col("line_no"), tiebreak=F.lit(0),
-                          row_id=F.col("line_no"))
-    run_windowed(spark, source, paths, close=close, rate_limited=bool(max_files))
-    return spark.read.parquet(paths.output).where(~F.col("dropped")).select(
-        F.col("key").alias("file_name"), F.col("row_id").cast("int").alias("line_no"),
-        F.col("event").alias("timestamp"), restore_nan().alias("smoothed_value"))
+    rows = series_rows(parsed, value="value", time="timestamp", order=["line_no"], key="file_name")
+    path = work_path or new_work_path(spark, "stream-monthly-windowed")
+    return SmoothedStream(spark, path).run(rows).rows().where(~F.col(DROPPED)).select(
+        "file_name", "line_no", "timestamp", SMOOTHED)
+
+
+def events_stream_smoothing(spark: SparkSession, data_dir: str, *, work_path: str | None = None,
+                            max_files: int | None = None) -> DataFrame:
+    """Streamed event-time smoothing of each user's event values."""
+    events = stream_table(spark, data_dir, "events", max_files).select(
+        "event_id", "user_id", "ts", "value")
+    rows = series_rows(events, value="value", time="ts", key="user_id",
+                       order=["event_id", "ts", F.coalesce("value", F.lit(0.0))])
+    path = work_path or new_work_path(spark, "stream-events-windowed")
+    return SmoothedStream(spark, path).run(rows).rows().where(~F.col(DROPPED)).select(
+        "event_id", "user_id", F.col(TIME).alias("timestamp"), SMOOTHED)
 
 
 def readings_stream_smooth_stateful(spark: SparkSession, data_dir: str, *,
                                     work_path: str | None = None,
                                     max_files: int | None = None) -> DataFrame:
     """Streamed per-meter smoothing in arrival order, keyed level in state."""
-    paths = StreamPaths(spark, "stream-readings-stateful", work_path)
-    source = _readings_input(spark, data_dir, max_files)
-    out = source.groupBy("key").applyInPandasWithState(
-        smooth_arrival(ALPHA), arrival_output_schema(source.schema["key"].dataType),
-        ARRIVAL_STATE, "append", GroupStateTimeout.NoTimeout)
-    append_to_table(out, paths.output, paths.checkpoint, default_state_partitions(spark))
-    return spark.read.parquet(paths.output).select(
-        F.col("row_id").alias("reading_id"), F.col("key").alias("meter_id"),
-        F.col("event").alias("event_ms"), restore_nan().alias("smoothed_value"))
+    smoothed = _smoothed_readings(spark, data_dir, "stream-readings-stateful", work_path, max_files,
+                                  window_ms=None)
+    return smoothed.rows().select("reading_id", "meter_id", "event_ms", SMOOTHED)
 
 
 def readings_stream_latest_level(spark: SparkSession, data_dir: str, *,
                                  work_path: str | None = None,
                                  max_files: int | None = None) -> DataFrame:
-    """Keep a per-meter table of the current arrival-order level, upserted per batch."""
-    paths = StreamPaths(spark, "stream-readings-latest", work_path)
-    source = _readings_input(spark, data_dir, max_files)
-    updates = source.groupBy("key").applyInPandasWithState(
-        latest_level(ALPHA), latest_output_schema(source.schema["key"].dataType),
-        LATEST_STATE, "update", GroupStateTimeout.NoTimeout)
-    table = KeyedLatestTable(paths.output, key="meter_id")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.select(
-            F.col("key").alias("meter_id"), "rows",
-            F.col("last_row_id").alias("last_reading_id"),
-            "level", "level_is_nan"), batch_id)
-
-    run_available_now(updates.writeStream.outputMode("update").foreachBatch(upsert)
-                      .option("checkpointLocation", paths.checkpoint),
-                      default_state_partitions(spark))
-    return table.read(spark).select(
-        "meter_id", "rows", "last_reading_id", restore_nan().alias("level"))
+    """Keep a per-meter table of the current arrival-order level, renewed by each batch."""
+    smoothed = _smoothed_readings(spark, data_dir, "stream-readings-latest", work_path, max_files,
+                                  window_ms=None, levels_only=True)
+    return smoothed.levels().select(
+        F.col("series_key").alias("meter_id"), "rows",
+        F.col("last.order_1").alias("last_reading_id"), "level")
 
 
 def readings_stream_upsert(spark: SparkSession, data_dir: str, *,
@@ -260,38 +197,3 @@ def readings_stream_upsert(spark: SparkSession, data_dir: str, *,
     run_available_now(stream.writeStream.foreachBatch(merge)
                       .option("checkpointLocation", paths.checkpoint))
     return spark.read.parquet(paths.output)
-
-
-def readings_stream_smooth_global_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All readings as one keyless series under Spark's shared watermark.
-
-    This is the single-task form: one key, 1 s windows on event time, a 1 s
-    watermark delay; rows behind the watermark are dropped by Spark and the
-    window's rows fold when the watermark passes it.
-    """
-    paths = StreamPaths(spark, "stream-readings-global")
-    raw = stream_table(spark, data_dir, "readings")
-    source = raw.select(
-        # One series; the key is nullable to match the end-marker rows.
-        F.when(F.col("event_ms").isNotNull(), F.lit(0)).alias("key"),
-        F.col("event_ms").alias("event"),
-        F.unix_micros(F.col("recv_ts")).alias("arrival"),
-        F.col("reading_id").alias("tiebreak"),
-        F.coalesce(F.col("value"), F.lit(0.0)).alias("value"),
-        F.col("reading_id").alias("row_id"),
-        F.lit(False).alias("end_marker"),
-        F.timestamp_millis(F.col("event_ms")).alias("watermark_time"),
-    )
-    stream = with_end_markers(source, spark, paths.markers).withWatermark(
-        "watermark_time", f"{DELAY_MS} milliseconds")
-    out = stream.groupBy("key").applyInPandasWithState(
-        smooth_shared_watermark(ALPHA, WINDOW_MS), windowed_output_schema(source.schema["key"].dataType),
-        WINDOWED_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-
-    # The input is complete: data and the end marker arrive in one
-    # micro-batch.  One key: a single state partition holds the whole series.
-    close_input(spark, source.schema, paths.markers)
-    append_to_table(out, paths.output, paths.checkpoint, 1)
-    return spark.read.parquet(paths.output).select(
-        F.col("row_id").alias("reading_id"), F.col("event").alias("event_ms"),
-        restore_nan().alias("smoothed_value"), F.col("watermark").alias("watermark_ms"))

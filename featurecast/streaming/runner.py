@@ -4,86 +4,23 @@ Jobs here run with the ``availableNow`` trigger: they process everything that
 has landed in the source, commit, and stop; run again later (or run with a
 processing-time trigger) to continue from the checkpoint.  The Parquet file
 sink and the checkpoint together make a restart neither lose nor repeat rows.
-
-**End of input.**  Event-time windows close when the watermark passes them.
-A bounded input ends without moving the watermark, so the last windows would
-stay open.  :func:`close_input` drops an end-of-input marker row into the
-job's marker folder; its far-future event time moves the watermark past every
-pending timeout, and the no-data micro-batch that Spark runs after a
-watermark change closes the remaining windows.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructField, StructType
-
-from featurecast.session import make_dirs
-
-# Event time used by the watermark for data rows and for end markers.
-DATA_EVENT_TIME = dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)
-END_EVENT_TIME = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
-WATERMARK_DELAY = "1 day"
 
 
-def run_available_now(writer: DataStreamWriter, state_partitions: int | None = None) -> None:
-    """Start a streaming write, process all available input, and wait.
+def run_available_now(writer: DataStreamWriter) -> None:
+    """Start a streaming write, process all available input, and wait."""
+    writer.trigger(availableNow=True).start().awaitTermination()
 
-    ``state_partitions`` sets how many partitions a stateful query keeps its
-    state in when it first starts (later restarts keep the checkpointed
-    count); by default the session's shuffle partition count applies.
-    """
-    spark = SparkSession.active()
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    if state_partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        query = writer.trigger(availableNow=True).start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
-    query.awaitTermination()
 
-
-def append_to_table(stream: DataFrame, output_path: str, checkpoint_path: str,
-                    state_partitions: int | None = None) -> None:
+def append_to_table(stream: DataFrame, output_path: str, checkpoint_path: str) -> None:
     """Append a stream to a Parquet table, exactly once, until input runs dry."""
     run_available_now(
         stream.writeStream.format("parquet")
         .option("path", output_path)
         .option("checkpointLocation", checkpoint_path)
-        .outputMode("append"),
-        state_partitions,
-    )
-
-
-def default_state_partitions(spark: SparkSession) -> int:
-    """One state partition per core available to the application."""
-    return max(1, spark.sparkContext.defaultParallelism)
-
-
-def with_end_markers(stream: DataFrame, spark: SparkSession, marker_path: str) -> DataFrame:
-    """Union a stream with the end-marker stream under ``marker_path``.
-
-    The data stream must carry ``end_marker`` (false) and ``watermark_time``;
-    the marker stream has the same schema.
-    """
-    make_dirs(spark, marker_path)
-    markers = spark.readStream.schema(stream.schema).parquet(marker_path)
-    return stream.unionByName(markers)
-
-
-def close_input(spark: SparkSession, schema, marker_path: str) -> None:
-    """Write one end-of-input marker row (all data columns NULL)."""
-    schema = StructType([StructField(f.name, f.dataType, True) for f in schema.fields])
-    row = {f.name: None for f in schema.fields}
-    row["end_marker"] = True
-    row["watermark_time"] = END_EVENT_TIME
-    marker = spark.createDataFrame([tuple(row[f.name] for f in schema.fields)], schema)
-    marker.coalesce(1).write.mode("append").parquet(marker_path)
-
-
-def data_event_time() -> F.Column:
-    return F.lit(DATA_EVENT_TIME).cast("timestamp")
+        .outputMode("append"))

@@ -3,11 +3,6 @@
 * :func:`insert_absent` merges rows into a table keyed by one column,
   inserting only keys that are not there yet.  Re-running a merge (a replayed
   micro-batch after a restart) adds nothing, so the table holds each key once.
-* :class:`KeyedLatestTable` keeps the current row per key.  Each micro-batch
-  writes its updated rows to its own ``batch_id`` partition (overwritten if
-  the batch is replayed), and readers take the row of the latest batch per
-  key.  Writes touch only the changed keys; :meth:`KeyedLatestTable.compact`
-  folds the history into one snapshot when it grows.
 """
 
 from __future__ import annotations
@@ -28,35 +23,7 @@ def insert_absent(spark: SparkSession, rows: DataFrame, table_path: str, key: st
     if path_exists(spark, table_path):
         bounds = fresh.agg(F.min(key).alias("low"), F.max(key).alias("high")).first()
         if bounds["low"] is not None:
-            existing = (spark.read.parquet(table_path).select(key)
+            existing = (spark.read.schema(rows.schema).parquet(table_path).select(key)
                         .where(F.col(key).between(bounds["low"], bounds["high"])))
             fresh = fresh.join(existing, on=key, how="left_anti")
     fresh.write.mode("append").parquet(table_path)
-
-
-class KeyedLatestTable:
-    """Latest row per key, stored as per-batch update partitions."""
-
-    BATCH = "batch_id"
-
-    def __init__(self, path: str, key: str):
-        self.path = path.rstrip("/")
-        self.key = key
-
-    def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        (updates.withColumn(self.BATCH, F.lit(int(batch_id)).cast("long"))
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.BATCH)
-         .parquet(f"{self.path}/updates"))
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        history = spark.read.parquet(f"{self.path}/updates")
-        columns = [c for c in history.columns if c not in (self.key, self.BATCH)]
-        latest = history.groupBy(self.key).agg(
-            F.max_by(F.struct(*columns), F.col(self.BATCH)).alias("row"))
-        return latest.select(self.key, *[F.col(f"row.{c}").alias(c) for c in columns])
-
-    def compact(self, spark: SparkSession, snapshot_path: str) -> None:
-        """Write the current rows as one snapshot table at ``snapshot_path``."""
-        self.read(spark).write.mode("overwrite").parquet(snapshot_path)

@@ -1,5 +1,8 @@
 """Streaming jobs: restarts, micro-batch boundaries and replays."""
 
+import os
+import random
+
 import pytest
 from pyspark.sql import Window, functions as F
 
@@ -37,16 +40,12 @@ def test_stateful_smoothing_survives_restart(spark, tiny, arrival_chunks, scratc
 def test_windowed_smoothing_over_batches_and_restart(spark, tiny, arrival_chunks, scratch):
     source, work = f"{scratch}/source", f"{scratch}/work"
     land(arrival_chunks[:2], source)
-    streams.readings_stream_smooth_windowed(spark, source, work_path=work, max_files=1,
-                                            close=False)
+    streams.readings_stream_smooth_windowed(spark, source, work_path=work, max_files=1)
     land(arrival_chunks[2:], source)
     kept = streams.readings_stream_smooth_windowed(spark, source, work_path=work, max_files=1)
     con = duckdb_over(tiny)
     assert differences(kept, con, readings_sql.WINDOWED_KEPT_LEVELS)[:2] == (0, 0)
-    late = spark.read.parquet(f"{work}/output").where(F.col("dropped")).select(
-        F.col("row_id").alias("reading_id"), F.col("key").alias("meter_id"),
-        F.col("event").alias("event_ms"), F.timestamp_micros("arrival").alias("recv_ts"),
-        F.col("watermark").alias("watermark_ms"))
+    late = streams.readings_late_dropped(spark, source, work_path=work, max_files=1)
     assert differences(late, con, readings_sql.LATE_READINGS)[:2] == (0, 0)
 
 
@@ -87,8 +86,8 @@ def test_windows_close_in_start_then_arrival_order(spark, scratch):
                                                   work_path=f"{scratch}/work", max_files=1)
     got = sorted((r["reading_id"], r["smoothed_value"]) for r in out.collect())
     assert got == [(1, 1.0), (2, 3.1875), (4, 3.5), (5, 3.75), (6, 4.375)]
-    late = spark.read.parquet(f"{scratch}/work/output").where(F.col("dropped")).collect()
-    assert [(r["row_id"], r["watermark"]) for r in late] == [(3, 10500)]
+    late = streams.readings_late_dropped(spark, f"{scratch}/source", work_path=f"{scratch}/work").collect()
+    assert [(r["reading_id"], r["watermark_ms"]) for r in late] == [(3, 10500)]
 
 
 def test_profile_scoring_stream_survives_restart(spark, tiny, scratch):
@@ -117,8 +116,7 @@ def test_monthly_streams_survive_restart(spark, tiny, scratch):
     rest = ranked.where(F.col("__piece") > 1).drop("__piece")
     first.coalesce(1).write.parquet(f"{source}/month_lines.parquet")
     streams.monthly_series_stream_ingest(spark, source, work_path=f"{scratch}/ingest")
-    streams.monthly_series_stream_smoothing(spark, source, work_path=f"{scratch}/smooth",
-                                            close=False)
+    streams.monthly_series_stream_smoothing(spark, source, work_path=f"{scratch}/smooth")
     rest.coalesce(1).write.mode("append").parquet(f"{source}/month_lines.parquet")
     ingested = streams.monthly_series_stream_ingest(spark, source, work_path=f"{scratch}/ingest")
     smoothed = streams.monthly_series_stream_smoothing(spark, source, work_path=f"{scratch}/smooth")
@@ -127,15 +125,66 @@ def test_monthly_streams_survive_restart(spark, tiny, scratch):
     assert differences(smoothed, con, monthly_sql.STREAM_SMOOTHED_MONTH_LINES)[:2] == (0, 0)
 
 
-def test_latest_table_keeps_last_batch_and_compacts(spark, scratch):
-    from featurecast.streaming.tables import KeyedLatestTable
-
-    table = KeyedLatestTable(f"{scratch}/latest", key="k")
-    table.upsert(spark.createDataFrame([(1, 10.0), (2, 20.0)], "k long, v double"), 0)
-    table.upsert(spark.createDataFrame([(1, 11.0)], "k long, v double"), 1)
-    # A replayed batch overwrites its own partition only.
-    table.upsert(spark.createDataFrame([(1, 12.0)], "k long, v double"), 1)
-    assert sorted(tuple(r) for r in table.read(spark).collect()) == [(1, 12.0), (2, 20.0)]
-    table.compact(spark, f"{scratch}/snapshot")
-    assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/snapshot").collect()) == [
-        (1, 12.0), (2, 20.0)]
+def test_shared_watermark_advances_between_batches(spark, scratch):
+    # Made-up rows: (arrival, event ms, value), in three micro-batches.
+    batches = [[(1, 10_000, 1.0), (2, 15_000, 2.0), (3, 11_000, 3.0)],
+               [(4, 12_000, 9.0), (5, 15_500, 4.0)],
+               [(6, 20_000, 8.0), (7, 13_999, 9.0)]]
+    for rows in batches:
+        table = spark.createDataFrame([(r, r % 2, ms, v) for r, ms, v in rows],
+                                      "reading_id long, meter_id long, event_ms long, value double")
+        land([table.withColumn("recv_ts", F.timestamp_micros("reading_id"))], f"{scratch}/source")
+    out = streams.readings_stream_smooth_global_watermark(
+        spark, f"{scratch}/source", work_path=f"{scratch}/work", max_files=1)
+    # Folded by window: rows 1, 3, 2, 5, 6; rows 4 and 7 come behind the watermark.
+    assert sorted((r["reading_id"], r["smoothed_value"]) for r in out.collect()) == [
+        (1, 1.0), (2, 2.0), (3, 2.0), (5, 3.0), (6, 5.5)]
+
+
+@pytest.mark.parametrize("cuts", [(5,), (1, 2, 17), (10, 20, 30)])
+def test_event_streams_match_a_row_by_row_model(spark, scratch, cuts):
+    # Made-up events of three users, one of them NULL, some late or repeated.
+    draw = random.Random(sum(cuts))
+    events = [(i, draw.choice([None, 1, 2]), 1_000_000 + 300 * i - draw.choice([0, 0, 500, 4000]),
+               draw.choice([None, 1.0, 2.5, -3.0])) for i in range(40)]
+    events.append(events[-1])
+    bounds = [0, *cuts, len(events)]
+    for low, high in zip(bounds, bounds[1:]):
+        piece = spark.createDataFrame(events[low:high], "event_id long, user_id long, ms long, value double")
+        (piece.select("event_id", "user_id", F.timestamp_millis("ms").alias("ts"), "value").coalesce(1)
+         .write.mode("append").parquet(f"{scratch}/source/events.parquet"))
+        got = streams.events_stream_smoothing(spark, f"{scratch}/source", work_path=f"{scratch}/work")
+    expected = []
+    for user in (None, 1, 2):
+        kept, newest = [], None
+        for event in (e for e in events if e[1] == user):
+            end = event[2] // 1000 * 1000 + 999
+            if newest is None or end > newest - 1000:
+                kept.append(event)
+            newest = max(event[2], newest or 0)
+        level = None
+        for event_id, _, ms, value in sorted(kept, key=lambda e: (e[2] // 1000, e[0])):
+            value = value or 0.0
+            level = value if level is None else 0.5 * value + 0.5 * level
+            expected.append((event_id, user or 0, ms, round(level, 9)))
+    assert sorted((r[0], r[1] or 0, r[2], round(r[3], 9)) for r in got.collect()) == sorted(expected)
+
+
+def test_profile_stream_keeps_its_first_model(spark, tiny, scratch):
+    source, work = f"{scratch}/source", f"{scratch}/work"
+    training = spark.read.parquet(f"{tiny}/meter_profiles.parquet")
+    scoring = spark.read.parquet(f"{tiny}/new_profiles.parquet").where("load_kw IS NULL").limit(2)
+    training.write.parquet(f"{source}/meter_profiles.parquet")
+    scoring.coalesce(1).write.parquet(f"{source}/new_profiles.parquet")
+    streams.profile_stream_impute(spark, source, work_path=work)
+    training.withColumn("load_kw", F.lit(1e6)).write.mode("append").parquet(f"{source}/meter_profiles.parquet")
+    scoring.coalesce(1).write.mode("append").parquet(f"{source}/new_profiles.parquet")
+    scored = streams.profile_stream_impute(spark, source, work_path=work).collect()
+    assert len(scored) == 4 and len({r["imputed_value"] for r in scored}) == 1
+
+
+def test_upsert_after_a_crash_before_the_first_commit(spark, scratch):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "id long, name string")
+    os.makedirs(f"{scratch}/table/_temporary/0")
+    insert_absent(spark, rows, f"{scratch}/table", "id")
+    assert spark.read.parquet(f"{scratch}/table").count() == 2
