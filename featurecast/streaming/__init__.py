@@ -1,2 +1,2 @@
-"""Structured Streaming support: state functions for smoothing, runners with
-exactly-once Parquet sinks and end-of-input handling, and keyed tables."""
+"""Structured Streaming support: smoothing of streams, runners with
+exactly-once Parquet sinks, per-batch tables and keyed tables."""
