@@ -36,9 +36,9 @@ PLACEHOLDER_SCORE = -1e8
 ALPHABET = 255
 #: Words that advance together, and words whose solution a task keeps.
 TOGETHER = 1 << 14
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 400_000
 #: Texts whose words are looked up together.
-TEXTS = 4096
+TEXTS = 512
 
 
 class TabulatedAutomaton:

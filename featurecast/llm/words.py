@@ -15,6 +15,20 @@ TABLE_WORDS = 400_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+_filled: list[WordTable | SolvedWords] = []
+
+
+def _fill_only(table: WordTable | SolvedWords) -> None:
+    """Empty the table that this process filled before, if it is another one.
+
+    Python workers live on from job to job, so tables of earlier jobs would add up.
+    """
+    if not _filled or _filled[0] is not table:
+        for other in _filled:
+            other.clear()
+        _filled[:] = [table]
+
+
 class WordTable(dict):
     """Values of words, computed on first use and forgotten when the table is full.
 
@@ -27,6 +41,7 @@ class WordTable(dict):
         self.limit = limit
 
     def __missing__(self, word):
+        _fill_only(self)
         if len(self) >= self.limit:
             self.clear()
         value = self[word] = self.compute(word)
@@ -109,9 +124,9 @@ class SolvedWords:
     def __init__(self, solve: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int):
         self.solve = solve
         self.limit = limit
-        self._empty()
+        self.clear()
 
-    def _empty(self) -> None:
+    def clear(self) -> None:
         self.slots: dict[str, int] = {}
         self.flat, self.lengths = np.empty(0, np.int32), np.empty(0, np.int64)
 
@@ -120,8 +135,9 @@ class SolvedWords:
         slots = np.fromiter((get(word, -1) for word in words), np.int64, len(words))
         new = words[slots < 0]
         if len(new):
+            _fill_only(self)
             if len(self.slots) + len(new) > self.limit and self.slots:
-                self._empty()
+                self.clear()
                 return self._slots(words)
             flat, lengths = self.solve(new.tolist())
             first = len(self.slots)
