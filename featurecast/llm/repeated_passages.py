@@ -41,7 +41,7 @@ LENGTH = 100
 CORE = 48
 BLOCK = 8
 #: Bytes of text that a task hashes at once, beyond the last text of a chunk.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _PLACE_BITS = 28
 _PLACE = np.uint64((1 << _PLACE_BITS) - 1)
