@@ -5,6 +5,10 @@ whose names or figures were exchanged has the template of the original one.
 Windows of template words are hash-joined with those of the benchmark.  Windows
 that line up in one place of a document count together, and their placeholders
 must agree: one value of the item stands for one value in the document.
+
+Windows of mostly placeholders fit too many texts.  Every text is therefore also
+compared word for word, in lower case, which finds copies of items that are rich
+in names or numbers and items quoted in capitals.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ WIDTH = 5
 PERCENT = 75
 #: So many windows in a row tell a leaked passage of a long item (20 words).
 LONG_RUN = 16
-#: Words of a window that must not be placeholders.
+#: Words of a template window that must not be placeholders.
 LEAST_LITERALS = 3
 UNITS = frozenset(
     "km m cm mm mile miles foot feet inch inches yard yards kg g mg lb lbs pound pounds ounce ounces ton tons "
@@ -34,62 +38,76 @@ UNITS = frozenset(
 _NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*%?")
 _EDGE = " \t\r\n.,;:!?\"'()[]{}<>|*#&%$`~_-–—…«»“”‘’"
 NUMBER, UNIT, NAME = 1, 2, 3
+#: Readings of a text: with placeholders, and word for word.
+TEMPLATE, EXACT = 0, 1
 
 
-def template_code(word: str) -> int:
-    """Hash of a template word: 0 for no word, 1 to 3 for a number, unit or name."""
+def word_code(word: str) -> int:
+    """Hash of the lower-cased word, with its kind in the lowest two bits; 0 for no word."""
     bare = word.strip(_EDGE)
     if not bare:
         return 0
+    kind = 0
     if bare[0].isdigit() and _NUMBER.fullmatch(bare):
-        return NUMBER
-    if bare in UNITS:
-        return UNIT
-    if bare[0].isupper():
-        return NAME
-    return max(4, xxhash.xxh3_64_intdigest(bare.lower()))
+        kind = NUMBER
+    elif bare in UNITS:
+        kind = UNIT
+    elif bare[0].isupper():
+        kind = NAME
+    return max(4, xxhash.xxh3_64_intdigest(bare.lower()) & ~3) | kind
+
 
+_codes = WordTable(word_code)
 
-_codes = WordTable(template_code)
 
+def text_windows(text: str | None, width: int) -> tuple[list[str], bytes, list[tuple[np.ndarray, np.ndarray]]]:
+    """Words of a text, their kinds, and for each reading the hash and usability of its windows.
 
-def template_windows(text: str | None, width: int) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
-    """Words of the template, their codes, and hash and usability of each window."""
+    The first reading has placeholders, the second the words themselves in lower case.
+    """
     words = text.split() if text else []
     codes = np.fromiter(map(_codes.__getitem__, words), np.uint64, len(words))
     kept = codes > 0
     if not kept.all():
         words = [word for word, keep in zip(words, kept.tolist()) if keep]
         codes = codes[kept]
-    hashes = window_hashes(codes, width)
-    literal = np.concatenate([[0], np.cumsum(codes > NAME)])
-    usable = literal[width:] - literal[: len(hashes)] >= LEAST_LITERALS if len(hashes) else np.empty(0, bool)
-    return words, codes, hashes, usable
+    kinds = codes & np.uint64(3)
+    template = window_hashes(np.where(kinds > 0, kinds, codes), width)
+    literals = np.concatenate([[0], np.cumsum(kinds == 0)])
+    usable = literals[width:] - literals[: len(template)] >= LEAST_LITERALS if len(template) else np.empty(0, bool)
+    # The lowest bit keeps the readings apart.
+    exact = window_hashes(codes >> np.uint64(2), width) | np.uint64(1)
+    return words, kinds.astype(np.uint8).tobytes(), [(template & ~np.uint64(1), usable), (exact, np.ones(len(exact), bool))]
 
 
 def _windows(width: int, wanted: np.ndarray | None):
-    """Batches of (id, text) to windows (id, place, hash, slots), those in the bitmap ``wanted`` only."""
+    """Batches of (id, text) to windows (id, reading, place, hash, slots), those in the bitmap ``wanted`` only."""
 
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, places, found, slots, totals = [], [], [], [], []
+        ids, readings, places, found, slots, totals = [], [], [], [], [], []
         for row_id, text in zip(batch["id"].to_pylist(), batch["text"]):
-            words, codes, hashes, usable = template_windows(text.as_py(), width)
-            if wanted is not None:
-                usable = usable & may_hold(wanted, hashes)
-            at = np.flatnonzero(usable)
-            ids += [row_id] * len(at)
-            places += at.tolist()
-            found += hashes[at].view(np.int64).tolist()
-            totals += [len(at)] * len(at)
-            for place in at.tolist():
-                slots.append([words[k].strip(_EDGE) for k in range(place, place + width) if codes[k] <= NAME])
-        columns = [pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(found, pa.int64()), pa.array(slots, pa.list_(pa.string())), pa.array(totals, pa.int32())]
-        return pa.RecordBatch.from_arrays(columns, names=["id", "place", "hash", "slots", "total"])
+            words, kinds, windows = text_windows(text.as_py(), width)
+            for reading, (hashes, usable) in enumerate(windows):
+                if wanted is not None:
+                    usable = usable & may_hold(wanted, hashes)
+                at = np.flatnonzero(usable)
+                ids += [row_id] * len(at)
+                readings += [reading] * len(at)
+                places += at.tolist()
+                found += hashes[at].view(np.int64).tolist()
+                totals += [len(at)] * len(at)
+                if reading == EXACT:
+                    slots += [[]] * len(at)
+                    continue
+                for place in at.tolist():
+                    slots.append([words[k].strip(_EDGE) for k in range(place, place + width) if kinds[k]])
+        columns = [pa.array(ids, pa.int64()), pa.array(readings, pa.int32()), pa.array(places, pa.int32()), pa.array(found, pa.int64()), pa.array(slots, pa.list_(pa.string())), pa.array(totals, pa.int32())]
+        return pa.RecordBatch.from_arrays(columns, names=["id", "reading", "place", "hash", "slots", "total"])
 
     return mapped(rows)
 
 
-_SCHEMA = "id long, place int, hash long, slots array<string>, total int"
+_SCHEMA = "id long, reading int, place int, hash long, slots array<string>, total int"
 
 
 def find_leaks(
@@ -99,9 +117,9 @@ def find_leaks(
 
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``; other columns are ignored.  An item leaks into a document if, in
-    one place of it, at least ``percent`` / 100 of the item's template windows
-    of ``width`` words (or ``long_run`` of them) occur with consistent
-    placeholders; ``share`` is the largest share found.  Items too short for a
+    one place of it, at least ``percent`` / 100 of the item's windows of
+    ``width`` words (or ``long_run`` of them) occur, either word for word or as
+    templates with consistent placeholders; ``share`` is the largest share found.  Items too short for a
     window, with NULL text or without an id cannot be found.  Rows that share
     an id count as one document; a document without an id goes by a hash of its
     text.
@@ -112,11 +130,11 @@ def find_leaks(
     known = saved(spark, items.select("id", "text").mapInArrow(_windows(width, None), _SCHEMA).join(items.select("id", "item_id"), "id"), "items")
     rows = documents.select(document_key(documents).alias("id"), F.col("text").cast("string").alias("text"))
     seen = rows.mapInArrow(_windows(width, hash_filter(known, "hash")), _SCHEMA)
-    known = known.select("hash", "item_id", F.col("id").alias("item"), F.col("place").alias("item_place"), F.col("slots").alias("item_slots"), F.col("total").alias("windows"))
+    known = known.select("hash", "reading", "item_id", F.col("id").alias("item"), F.col("place").alias("item_place"), F.col("slots").alias("item_slots"), F.col("total").alias("windows"))
     pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
     places = (
-        seen.drop("total").join(known, "hash")
-        .groupBy("id", "item", "item_id", "windows", (F.col("place") - F.col("item_place")).alias("shift"))
+        seen.drop("total", "reading").join(known, "hash")
+        .groupBy("id", "item", "item_id", "reading", "windows", (F.col("place") - F.col("item_place")).alias("shift"))
         .agg(F.count_distinct("item_place").alias("found"), pairs.alias("pairs"))
     )
     consistent = F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item_slots")))

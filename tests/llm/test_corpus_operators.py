@@ -167,6 +167,15 @@ def test_leaks_with_other_names_and_numbers(spark):
     assert decontamination.without_leaks(spark, docs, items.limit(0)).count() == len(rows)
 
 
+def test_verbatim_leaks_of_items_full_of_names_or_in_capitals(spark):
+    films, plain = "Who directed Pulp Fiction and Kill Bill?", "what is the usual colour of a ripe banana"
+    rows = [(1, f"we asked: {films} and more"), (2, films.upper()), (3, f"so {plain.title()} then"), (4, plain.upper()), (5, "Who directed Jackie Brown and Death Proof?")]
+    docs = spark.createDataFrame([(k, t, None, None) for k, t in rows], SCHEMA)
+    items = spark.createDataFrame([(10, films), (11, plain)], "item_id long, text string")
+    found = {r.doc_id: r.item_ids for r in decontamination.contaminated_items(spark, docs, items).collect()}
+    assert found == {1: [10], 2: [10], 3: [11], 4: [11], 5: []}
+
+
 def test_personal_data_places_and_masks(spark):
     text = "é mail a.b@c.example.org, ip 10.0.0.255 not 10.0.0.256, card 4111 1111 1111 1111, call +1 (212) 555-0100."
     docs = spark.createDataFrame([(1, text, None, None), (2, None, None, None), (3, "", None, None), (4, "9" * 5000 + " " + "a." * 5000, None, None)], SCHEMA)
