@@ -6,6 +6,12 @@ Windows of template words are hash-joined with those of the benchmark.  Windows
 that line up in one place of a document count together, and their placeholders
 must agree: one value of the item stands for one value in the document.
 
+A name or number of several words is compared both word by word and as one
+placeholder, so that it can stand for a shorter or longer one.  Where a copy has
+a word more or less than the item, the windows after it lie at a neighbouring
+offset.  Those of neighbouring offsets count together, with the windows that the
+change itself broke.
+
 Windows of mostly placeholders fit too many texts.  Every text is therefore also
 compared word for word, in lower case, which finds copies of items that are rich
 in names or numbers and items quoted in capitals.
@@ -18,7 +24,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurecast.llm.tables import hash_filter, may_hold, saved
@@ -36,14 +42,22 @@ UNITS = frozenset(
     "month months year years dollar dollars cent cents euro euros usd eur percent degrees mph kmh watt watts".split()
 )
 _NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*%?")
+#: Words that a name goes on after, although they end in a full stop.
+_ABBREVIATED = re.compile(r"(?:\w|Mrs?|Ms|Dr|Prof|St|Jr|Sr)\.")
 _EDGE = " \t\r\n.,;:!?\"'()[]{}<>|*#&%$`~_-–—…«»“”‘’"
 NUMBER, UNIT, NAME = 1, 2, 3
-#: Readings of a text: with placeholders, and word for word.
-TEMPLATE, EXACT = 0, 1
+GOES_ON = 4
+#: Readings of a text: with a placeholder for each word, with one for a whole name or number, and word for word.
+TEMPLATE, MERGED, EXACT = 0, 1, 2
+#: Offsets that count together: up to so many words were added or left out.
+REACH = 2
 
 
 def word_code(word: str) -> int:
-    """Hash of the lower-cased word, with its kind in the lowest two bits; 0 for no word."""
+    """Hash of the lower-cased word, 0 for no word.
+
+    The lowest two bits hold its kind, the third whether a name or number may go on after it.
+    """
     bare = word.strip(_EDGE)
     if not bare:
         return 0
@@ -54,17 +68,29 @@ def word_code(word: str) -> int:
         kind = UNIT
     elif bare[0].isupper():
         kind = NAME
-    return max(4, xxhash.xxh3_64_intdigest(bare.lower()) & ~3) | kind
+    if kind and (word.endswith(bare) or _ABBREVIATED.fullmatch(word)):
+        kind |= GOES_ON
+    return max(8, xxhash.xxh3_64_intdigest(bare.lower()) & ~7) | kind
 
 
 _codes = WordTable(word_code)
 
 
-def text_windows(text: str | None, width: int) -> tuple[list[str], bytes, list[tuple[np.ndarray, np.ndarray]]]:
-    """Words of a text, their kinds, and for each reading the hash and usability of its windows.
+def _template_windows(codes: np.ndarray, width: int, reading: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and usability of each window of template codes."""
+    hashes = window_hashes(codes, width)
+    literals = np.concatenate([[0], np.cumsum(codes > NAME)])
+    usable = literals[width:] - literals[: len(hashes)] >= LEAST_LITERALS if len(hashes) else np.empty(0, bool)
+    return _marked(hashes, reading), usable
 
-    The first reading has placeholders, the second the words themselves in lower case.
-    """
+
+def _marked(hashes: np.ndarray, reading: int) -> np.ndarray:
+    """The hashes with the reading in their lowest two bits, so that only windows of one reading meet."""
+    return hashes & ~np.uint64(3) | np.uint64(reading)
+
+
+def text_windows(text: str | None, width: int) -> tuple[list[str], bytes, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Words of a text, their kinds, where merged words start, and each reading's windows (hash, usability)."""
     words = text.split() if text else []
     codes = np.fromiter(map(_codes.__getitem__, words), np.uint64, len(words))
     kept = codes > 0
@@ -72,42 +98,52 @@ def text_windows(text: str | None, width: int) -> tuple[list[str], bytes, list[t
         words = [word for word, keep in zip(words, kept.tolist()) if keep]
         codes = codes[kept]
     kinds = codes & np.uint64(3)
-    template = window_hashes(np.where(kinds > 0, kinds, codes), width)
-    literals = np.concatenate([[0], np.cumsum(kinds == 0)])
-    usable = literals[width:] - literals[: len(template)] >= LEAST_LITERALS if len(template) else np.empty(0, bool)
-    # The lowest bit keeps the readings apart.
-    exact = window_hashes(codes >> np.uint64(2), width) | np.uint64(1)
-    return words, kinds.astype(np.uint8).tobytes(), [(template & ~np.uint64(1), usable), (exact, np.ones(len(exact), bool))]
+    bare = codes & ~np.uint64(7)
+    template = np.where(kinds > 0, kinds, bare)
+    follows = (template[1:] == template[:-1]) & (codes[:-1] & np.uint64(GOES_ON) > 0) & (kinds[1:] != UNIT)
+    starts = np.flatnonzero(np.concatenate([np.ones(min(1, len(codes)), bool), ~follows]))
+    exact = _marked(window_hashes(bare, width), EXACT)
+    windows = [_template_windows(template, width, TEMPLATE), _template_windows(template[starts], width, MERGED), (exact, np.ones(len(exact), bool))]
+    return words, kinds.astype(np.uint8).tobytes(), np.append(starts, len(words)), windows
+
 
+def _windows(width: int, wanted: tuple[np.ndarray, np.ndarray] | None):
+    """Batches of (id, text) to windows (id, reading, place, rank, hash, slots), those in both bitmaps ``wanted`` only.
 
-def _windows(width: int, wanted: np.ndarray | None):
-    """Batches of (id, text) to windows (id, reading, place, hash, slots), those in the bitmap ``wanted`` only."""
+    The bitmaps hold the lower and the upper half of the wanted hashes.
+    """
 
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, readings, places, found, slots, totals = [], [], [], [], [], []
+        ids, readings, places, ranks, found, slots, totals = [], [], [], [], [], [], []
         for row_id, text in zip(batch["id"].to_pylist(), batch["text"]):
-            words, kinds, windows = text_windows(text.as_py(), width)
+            words, kinds, starts, windows = text_windows(text.as_py(), width)
             for reading, (hashes, usable) in enumerate(windows):
-                if wanted is not None:
-                    usable = usable & may_hold(wanted, hashes)
-                at = np.flatnonzero(usable)
+                if wanted is None:
+                    at = np.flatnonzero(usable)
+                else:
+                    at = np.flatnonzero(usable & may_hold(wanted[0], hashes))
+                    at = at[may_hold(wanted[1], hashes[at] >> np.uint64(32))]
                 ids += [row_id] * len(at)
                 readings += [reading] * len(at)
                 places += at.tolist()
+                ranks += range(len(at))
                 found += hashes[at].view(np.int64).tolist()
                 totals += [len(at)] * len(at)
                 if reading == EXACT:
                     slots += [[]] * len(at)
-                    continue
-                for place in at.tolist():
-                    slots.append([words[k].strip(_EDGE) for k in range(place, place + width) if kinds[k]])
-        columns = [pa.array(ids, pa.int64()), pa.array(readings, pa.int32()), pa.array(places, pa.int32()), pa.array(found, pa.int64()), pa.array(slots, pa.list_(pa.string())), pa.array(totals, pa.int32())]
-        return pa.RecordBatch.from_arrays(columns, names=["id", "reading", "place", "hash", "slots", "total"])
+                elif reading == TEMPLATE:
+                    slots += [[words[k].strip(_EDGE) for k in range(place, place + width) if kinds[k]] for place in at.tolist()]
+                else:
+                    for place in at.tolist():
+                        ends = starts[place : place + width + 1].tolist()
+                        slots.append([" ".join(word.strip(_EDGE) for word in words[k:end]) for k, end in zip(ends, ends[1:]) if kinds[k]])
+        columns = [pa.array(ids, pa.int64()), pa.array(readings, pa.int32()), pa.array(places, pa.int32()), pa.array(ranks, pa.int32()), pa.array(found, pa.int64()), pa.array(slots, pa.list_(pa.string())), pa.array(totals, pa.int32())]
+        return pa.RecordBatch.from_arrays(columns, names=["id", "reading", "place", "rank", "hash", "slots", "total"])
 
     return mapped(rows)
 
 
-_SCHEMA = "id long, reading int, place int, hash long, slots array<string>, total int"
+_SCHEMA = "id long, reading int, place int, rank int, hash long, slots array<string>, total int"
 
 
 def find_leaks(
@@ -117,7 +153,7 @@ def find_leaks(
 
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``; other columns are ignored.  An item leaks into a document if, in
-    one place of it, at least ``percent`` / 100 of the item's windows of
+    one place of it (give or take ``REACH`` words), at least ``percent`` / 100 of the item's windows of
     ``width`` words (or ``long_run`` of them) occur, either word for word or as
     templates with consistent placeholders; ``share`` is the largest share found.  Items too short for a
     window, with NULL text or without an id cannot be found.  Rows that share
@@ -129,17 +165,57 @@ def find_leaks(
     items = items.withColumn("id", F.xxhash64("item_id", "text"))
     known = saved(spark, items.select("id", "text").mapInArrow(_windows(width, None), _SCHEMA).join(items.select("id", "item_id"), "id"), "items")
     rows = documents.select(document_key(documents).alias("id"), F.col("text").cast("string").alias("text"))
-    seen = rows.mapInArrow(_windows(width, hash_filter(known, "hash")), _SCHEMA)
-    known = known.select("hash", "reading", "item_id", F.col("id").alias("item"), F.col("place").alias("item_place"), F.col("slots").alias("item_slots"), F.col("total").alias("windows"))
+    wanted = hash_filter(known, "hash"), hash_filter(known.select(F.shiftrightunsigned("hash", 32).alias("hash")), "hash")
+    seen = rows.mapInArrow(_windows(width, wanted), _SCHEMA)
+    known = known.select("hash", "reading", "item_id", F.col("id").alias("item"), F.col("place").alias("item_place"), "rank", F.col("slots").alias("item_slots"), F.col("total").alias("windows"))
     pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
+    key = ["id", "item", "item_id", "reading", "windows"]
+    places = (
+        seen.drop("total", "reading", "rank").join(known, "hash")
+        .groupBy(*key, (F.col("place") - F.col("item_place")).alias("shift"))
+        .agg(F.collect_set("rank").alias("ranks"), pairs.alias("pairs"))
+    )
+    # Every range of up to REACH + 1 neighbouring offsets is judged, also each offset alone.
+    ranges = [F.struct((F.col("shift") - back).alias("first"), F.lit(reach).alias("reach")) for reach in range(REACH + 1) for back in range(reach + 1)]
+    hits = F.transform("ranks", lambda rank: F.struct(rank.alias("rank"), F.col("shift").alias("shift")))
     places = (
-        seen.drop("total", "reading").join(known, "hash")
-        .groupBy("id", "item", "item_id", "reading", "windows", (F.col("place") - F.col("item_place")).alias("shift"))
-        .agg(F.count_distinct("item_place").alias("found"), pairs.alias("pairs"))
+        places.withColumn("hits", hits).withColumn("range", F.explode(F.array(*ranges)))
+        .groupBy(*key, "range")
+        .agg(F.array_sort(F.flatten(F.collect_list("hits"))).alias("hits"), F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("pairs"))
     )
-    consistent = F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item_slots")))
-    leaked = places.where(consistent & ((F.col("found") * 100 >= F.col("windows") * percent) | (F.col("found") >= long_run)))
-    return leaked.groupBy(F.col("id").alias("doc_id"), "item_id").agg(F.max(F.col("found") / F.col("windows")).alias("share"))
+    places = places.withColumn("found", F.size(F.array_distinct("hits.rank"))).withColumn("covered", F.col("found") + _bridged(F.col("hits"), width))
+    # A capitalised word before a name may have joined it, so the last words may agree instead.
+    last = F.array_distinct(F.transform("pairs", lambda pair: F.struct(_last_word(pair["item_slots"]).alias("item_slots"), _last_word(pair["slots"]).alias("slots"))))
+    consistent = _one_value_each(F.col("pairs")) | _one_value_each(last)
+    leaked = places.where(consistent & ((F.col("covered") * 100 >= F.col("windows") * percent) | (F.col("found") >= long_run)))
+    return leaked.groupBy(F.col("id").alias("doc_id"), "item_id").agg(F.max(F.col("covered") / F.col("windows")).alias("share"))
+
+
+def _last_word(slot: Column) -> Column:
+    return F.substring_index(slot, " ", -1)
+
+
+def _bridged(hits: Column, width: int) -> Column:
+    """Windows of the item that no copy with words added or left out between its matches can hold.
+
+    ``hits`` are the matched windows (rank, shift) in order.  Where the offset
+    changes, the windows across the change are broken, though their words are there.
+    """
+
+    def add(state: Column, hit: Column) -> Column:
+        broken = width - 1 + F.greatest(state["shift"] - hit["shift"], F.lit(0))
+        between = F.when(hit["shift"] != state["shift"], F.least(hit["rank"] - state["rank"] - 1, broken)).otherwise(0)
+        again = hit["rank"] == state["rank"]
+        shift = F.when(again, state["shift"]).otherwise(hit["shift"])
+        return F.struct(hit["rank"].alias("rank"), shift.alias("shift"), (state["count"] + F.when(again, 0).otherwise(between)).alias("count"))
+
+    start = F.struct(hits[0]["rank"].alias("rank"), hits[0]["shift"].alias("shift"), F.lit(0).alias("count"))
+    return F.aggregate(hits, start, add, lambda state: state["count"])
+
+
+def _one_value_each(pairs: Column) -> Column:
+    """Whether each value of the item stands for one value in the document."""
+    return F.size(pairs) == F.size(F.array_distinct(pairs["item_slots"]))
 
 
 def document_key(documents: DataFrame):

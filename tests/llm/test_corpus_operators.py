@@ -176,6 +176,18 @@ def test_verbatim_leaks_of_items_full_of_names_or_in_capitals(spark):
     assert found == {1: [10], 2: [10], 3: [11], 4: [11], 5: []}
 
 
+def test_leaks_with_longer_names_split_numbers_and_added_words(spark):
+    text = "yesterday morning Alice carried 12000 small stones over the bridge while Alice was singing an old song about rain"
+    longer = text.replace("Alice", "Mary Ann").replace("12000", "15 000")
+    more = text.replace("over the bridge", "over the narrow bridge")
+    mixed = longer.replace("Mary Ann", "Robert", 1)  # one name stands for two
+    rows = [(1, f"Suppose that {longer} again"), (2, more), (3, mixed), (4, text.replace("over the bridge", "over bridge"))]
+    docs = spark.createDataFrame([(k, t, None, None) for k, t in rows], SCHEMA)
+    items = spark.createDataFrame([(10, text)], "item_id long, text string")
+    found = {r.doc_id: r.item_ids for r in decontamination.contaminated_items(spark, docs, items).collect()}
+    assert found == {1: [10], 2: [10], 3: [], 4: [10]}
+
+
 def test_personal_data_places_and_masks(spark):
     text = "é mail a.b@c.example.org, ip 10.0.0.255 not 10.0.0.256, card 4111 1111 1111 1111, call +1 (212) 555-0100."
     docs = spark.createDataFrame([(1, text, None, None), (2, None, None, None), (3, "", None, None), (4, "9" * 5000 + " " + "a." * 5000, None, None)], SCHEMA)
