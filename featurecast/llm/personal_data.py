@@ -1,7 +1,7 @@
 """Personal data in texts: fixed patterns, and identifiers that their contexts give away.
 
 Four kinds have a fixed form: e-mail addresses, IP addresses, card numbers and
-phone numbers.  They seed a bootstrap for identifiers of unknown form.  The
+phone numbers.  All of them seed a bootstrap for identifiers of unknown form.  The
 words before a value are its pattern; patterns and values form a graph.  In
 each pass a pattern is worth the mean score of its values, and a value the
 score of its best pattern, with the seeds held at 1.  Values of unknown form
@@ -37,7 +37,7 @@ LEAST_DIGITS = 5
 #: What a pattern needs: so many different seeds, and so high a mean score.
 LEAST_SEEDS = 5
 LEAST_SCORE = 0.8
-SPAN = "array<struct<start:int,rank:int,kind:string,end:int>>"
+SPAN = "array<struct<start:int,rank:int,kind:string,end:int,value:long>>"
 
 
 def _digits(value: Column) -> Column:
@@ -89,7 +89,7 @@ def _spans_of(rank: int, kind: str) -> Column:
     """Valid spans of one kind, from its matches in the column ``<kind>_values``."""
     found = F.filter(_located(F.col("text"), PATTERNS[kind], F.col(f"{kind}_values")), lambda span: _valid(kind, span["value"]))
     return F.transform(
-        found, lambda span: F.struct(span["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), span["end"].alias("end"))
+        found, lambda span: F.struct(span["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), span["end"].alias("end"), F.xxhash64(span["value"]).alias("value"))
     )
 
 
@@ -111,11 +111,17 @@ def _discovered(spark: SparkSession, found: DataFrame) -> DataFrame:
     pattern = F.lower(F.regexp_replace(F.regexp_replace("value", r"\S+$", ""), r"[\s\p{Punct}]+", " "))
     each = found.select("key", "base", F.explode("values").alias("span")).select("key", "base", "span.end", "span.value")
     each = each.select("key", "base", "end", value.alias("value"), F.trim(pattern).alias("pattern"))
-    core = F.regexp_extract("value", r"^[^\p{L}\d]*(.*?)[^\p{L}\d]*$", 1)
-    begin = F.col("end") - F.length("value") + F.instr("value", F.col("core")) - 1
-    each = each.withColumn("core", core).withColumns({"start": begin.cast("int"), "end": (begin + F.length("core")).cast("int")})
-    seeded = F.exists("base", lambda span: (span["start"] < F.col("end")) & (span["end"] > F.col("start")))
-    each = each.where((F.length(_digits(F.col("core"))) >= LEAST_DIGITS) & (F.col("pattern") != "")).select("key", "start", "end", "pattern", F.xxhash64("core").alias("value"), seeded.alias("seed"))
+    # Strip what is neither letter nor digit from both ends.
+    left = F.regexp_replace("value", r"^[^\p{L}\d]++", "")
+    core = F.regexp_replace(left, r"(?<![^\p{L}\d])[^\p{L}\d]++$", "")
+    first = F.col("end") - F.length("value")
+    begin = F.col("end") - F.length(left)
+    # A covered span holds no white space, so it lies inside one value.
+    spans = F.filter("base", lambda span: (span["start"] >= first) & (span["start"] < F.col("end")))
+    seeds = F.transform(spans, lambda span: F.struct(span["start"].alias("start"), span["end"].alias("end"), span["value"].alias("value"), F.lit(True).alias("seed")))
+    other = F.struct(begin.cast("int").alias("start"), (begin + F.length(core)).cast("int").alias("end"), F.xxhash64(core).alias("value"), F.lit(False).alias("seed"))
+    unknown = F.when(F.length(_digits(core)) >= LEAST_DIGITS, F.array(other)).otherwise(F.array())
+    each = each.where(F.col("pattern") != "").select("key", "pattern", F.explode(F.when(F.size(seeds) > 0, seeds).otherwise(unknown)).alias("found")).select("key", "pattern", "found.*")
     each = saved(spark, each, "identifiers")
     # The graph has one edge for each pattern and value, however often they meet.
     edges = saved(spark, each.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "patterns")
@@ -127,14 +133,28 @@ def _discovered(spark: SparkSession, found: DataFrame) -> DataFrame:
             F.when(F.max("seed"), 1.0).otherwise(F.coalesce(F.max("worth"), F.lit(0.0))).alias("score")
         )
     trusted = patterns.where((F.col("seeds") >= LEAST_SEEDS) & (F.col("worth") >= LEAST_SCORE)).select("pattern")
-    span = F.struct("start", F.lit(len(KINDS)).alias("rank"), F.lit(OTHER).alias("kind"), "end")
+    span = F.struct("start", F.lit(len(KINDS)).alias("rank"), F.lit(OTHER).alias("kind"), "end", "value")
     return each.where("not seed").join(trusted, "pattern").groupBy("key").agg(F.collect_set(span).cast(SPAN).alias("more"))
 
 
+def _covered() -> Column:
+    """The text with zeros in place of its base spans, which makes each span one word of the same length."""
+
+    def cover(state: Column, span: Column) -> Column:
+        begin = F.greatest(state["at"], span["start"])
+        before = F.substring(F.col("text"), state["at"] + 1, begin - state["at"])
+        longer = F.concat(state["out"], before, F.repeat(F.lit("0"), span["end"] - begin))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(span["end"] > state["at"], longer).otherwise(state["out"]).alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    covered = F.aggregate("base", start, cover, lambda state: F.concat(state["out"], F.substring(F.col("text"), state["at"] + 1, F.length("text"))))
+    return F.when(F.size("base") > 0, covered).otherwise(F.col("text"))
+
+
 def _scanned(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """Base spans and identifier-like values of every text, without the text."""
-    rows = _with_spans(_texts(documents)).withColumn("matches", F.regexp_extract_all("text", F.lit(_VALUE), F.lit(0)))
-    values = _located(F.col("text"), _VALUE, F.col("matches"))
+    rows = _with_spans(_texts(documents)).withColumn("covered", _covered()).withColumn("matches", F.regexp_extract_all("covered", F.lit(_VALUE), F.lit(0)))
+    values = _located(F.col("covered"), _VALUE, F.col("matches"))
     return saved(spark, rows.select("doc_id", "key", "base", values.alias("values")), "personal")
 
 

@@ -208,6 +208,23 @@ def test_contexts_reveal_identifiers_of_unknown_form(spark):
     assert found[99] == "id:27:39" and all("id:" not in found[k] for k in range(40))
 
 
+@pytest.mark.parametrize("seed", ["+1 (743) 555-38{:02}", "who{}@mail.example.org", "4111 1111 1111 1111"])
+def test_every_fixed_kind_seeds_contexts(spark, seed):
+    if seed.startswith("4"):
+        luhn = [f"4111 1111 {k:04} {j:04}" for k in range(20) for j in range(10) if passes_luhn(f"41111111{k:04}{j:04}")]
+        values = luhn[:20]
+    else:
+        values = [seed.format(k) for k in range(10, 30)]
+    rows = [(k, f"you can reach me at {value} today", None, None) for k, value in enumerate(values)]
+    rows.append((99, "you can reach me at 743-555-3824 today", None, None))
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(spark, spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found[99] == "id:20:32" and all(found[k] and "id:" not in found[k] for k in range(20))
+
+
+def passes_luhn(digits):
+    return sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10 == 0
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(5)
     common = {"aa": ["sun", "moon", "water", "stone"], "bb": ["zonne", "maan", "wasser", "stein"]}
