@@ -29,11 +29,13 @@ PATTERNS = {
 }
 KINDS = list(PATTERNS)
 OTHER = "id"
-#: Identifier-like values: words that hold digits, with up to two words before them.
-_VALUE = r"(?<!\S)(?:\S{1,40}\s){0,2}(?=\D{0,40}\d)[^\s\d]{0,40}\d\S{0,200}"
+LEAST_DIGITS = 5
+#: Identifier-like values: whole words with so many digits.
+_VALUE = rf"(?<!\S)(?:[^\s\d]*+\d){{{LEAST_DIGITS}}}\S*+"
+#: The last two words of a text, or its only one.
+_LAST_WORDS = r"(?<!\S)(?:\S++\s++)?\S++\s*+$"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 PASSES = 3
-LEAST_DIGITS = 5
 #: What a pattern needs: so many different seeds, and so high a mean score.
 LEAST_SEEDS = 5
 LEAST_SCORE = 0.8
@@ -107,10 +109,9 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 def _discovered(spark: SparkSession, found: DataFrame) -> DataFrame:
     """Spans of identifiers that reliable patterns give away: rows ``(key, more)``."""
-    value = F.regexp_extract("value", r"(\S+)$", 1)
-    pattern = F.lower(F.regexp_replace(F.regexp_replace("value", r"\S+$", ""), r"[\s\p{Punct}]+", " "))
-    each = found.select("key", "base", F.explode("values").alias("span")).select("key", "base", "span.end", "span.value")
-    each = each.select("key", "base", "end", value.alias("value"), F.trim(pattern).alias("pattern"))
+    pattern = F.trim(F.lower(F.regexp_replace("context", r"[\s\p{Punct}]+", " ")))
+    each = found.select("key", "base", F.explode("values").alias("found")).select("key", "base", "found.span.end", "found.span.value", "found.context")
+    each = each.withColumn("pattern", pattern)
     # Strip what is neither letter nor digit from both ends.
     left = F.regexp_replace("value", r"^[^\p{L}\d]++", "")
     core = F.regexp_replace(left, r"(?<![^\p{L}\d])[^\p{L}\d]++$", "")
@@ -120,8 +121,7 @@ def _discovered(spark: SparkSession, found: DataFrame) -> DataFrame:
     spans = F.filter("base", lambda span: (span["start"] >= first) & (span["start"] < F.col("end")))
     seeds = F.transform(spans, lambda span: F.struct(span["start"].alias("start"), span["end"].alias("end"), span["value"].alias("value"), F.lit(True).alias("seed")))
     other = F.struct(begin.cast("int").alias("start"), (begin + F.length(core)).cast("int").alias("end"), F.xxhash64(core).alias("value"), F.lit(False).alias("seed"))
-    unknown = F.when(F.length(_digits(core)) >= LEAST_DIGITS, F.array(other)).otherwise(F.array())
-    each = each.where(F.col("pattern") != "").select("key", "pattern", F.explode(F.when(F.size(seeds) > 0, seeds).otherwise(unknown)).alias("found")).select("key", "pattern", "found.*")
+    each = each.where(F.col("pattern") != "").select("key", "pattern", F.explode(F.when(F.size(seeds) > 0, seeds).otherwise(F.array(other))).alias("found")).select("key", "pattern", "found.*")
     each = saved(spark, each, "identifiers")
     # The graph has one edge for each pattern and value, however often they meet.
     edges = saved(spark, each.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "patterns")
@@ -151,11 +151,25 @@ def _covered() -> Column:
     return F.when(F.size("base") > 0, covered).otherwise(F.col("text"))
 
 
+def _contexts(text: Column, matches: Column) -> Column:
+    """For each identifier-like value, the nearest two words before it that are none themselves."""
+
+    def add(state: Column, gap: Column) -> Column:
+        words = F.concat_ws(" ", state["words"], F.regexp_extract(gap, _LAST_WORDS, 0))
+        words = F.regexp_extract(words, _LAST_WORDS, 0)
+        return F.struct(words.alias("words"), F.concat(state["found"], F.array(words)).alias("found"))
+
+    none = F.array().cast("array<string>")
+    gaps = F.slice(F.split(text, _VALUE, -1), 1, F.size(matches))
+    return F.when(F.size(matches) > 0, F.aggregate(gaps, F.struct(F.lit("").alias("words"), none.alias("found")), add, lambda state: state["found"])).otherwise(none)
+
+
 def _scanned(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """Base spans and identifier-like values of every text, without the text."""
     rows = _with_spans(_texts(documents)).withColumn("covered", _covered()).withColumn("matches", F.regexp_extract_all("covered", F.lit(_VALUE), F.lit(0)))
     values = _located(F.col("covered"), _VALUE, F.col("matches"))
-    return saved(spark, rows.select("doc_id", "key", "base", values.alias("values")), "personal")
+    rows = rows.select("doc_id", "key", "base", values.alias("span"), _contexts(F.col("covered"), F.col("matches")).alias("context"))
+    return saved(spark, rows.select("doc_id", "key", "base", F.arrays_zip("span", "context").alias("values")), "personal")
 
 
 def _joined(spans: Column) -> Column:

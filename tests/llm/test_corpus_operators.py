@@ -221,6 +221,14 @@ def test_every_fixed_kind_seeds_contexts(spark, seed):
     assert found[99] == "id:20:32" and all(found[k] and "id:" not in found[k] for k in range(20))
 
 
+def test_identifiers_in_lists_and_long_ones_are_found_whole(spark):
+    long = "7" * 300 + "x" * 300
+    rows = [(k, f"please open server address 10.20.30.{k} today", None, None) for k in range(40)]
+    rows.append((99, f"the server address 5551234 9876543, {long} due", None, None))
+    found = {r.doc_id: r.text for r in personal_data.mask_personal_data(spark, spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found[99] == "the server address <ID> <ID>, <ID> due"
+
+
 def passes_luhn(digits):
     return sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10 == 0
 
