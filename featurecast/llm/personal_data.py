@@ -5,7 +5,8 @@ phone numbers.  All of them seed a bootstrap for identifiers of unknown form.  T
 words before a value are its pattern; patterns and values form a graph.  In
 each pass a pattern is worth the mean score of its values, and a value the
 score of its best pattern, with the seeds held at 1.  Values of unknown form
-behind patterns that stay close to 1 are reported as ``id``.
+behind patterns that stay close to 1 are reported as ``id``.  They in turn vouch
+for further patterns, as long as the mean score of those is high enough.
 
 Everything runs in DataFrame functions.  Positions are code points, with the
 end exclusive.
@@ -36,7 +37,7 @@ _VALUE = rf"(?<!\S)(?:[^\s\d]*+\d){{{LEAST_DIGITS}}}\S*+"
 _LAST_WORDS = r"(?<!\S)(?:\S++\s++)?\S++\s*+$"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 PASSES = 3
-#: What a pattern needs: so many different seeds, and so high a mean score.
+#: What a pattern needs: so many different seeds or values discovered before, and so high a mean score.
 LEAST_SEEDS = 5
 LEAST_SCORE = 0.8
 SPAN = "array<struct<start:int,rank:int,kind:string,end:int,value:long>>"
@@ -132,7 +133,17 @@ def _discovered(spark: SparkSession, found: DataFrame) -> DataFrame:
         scores = edges.join(patterns.where(F.col("seeds") >= LEAST_SEEDS), "pattern", "left").groupBy("value").agg(
             F.when(F.max("seed"), 1.0).otherwise(F.coalesce(F.max("worth"), F.lit(0.0))).alias("score")
         )
-    trusted = patterns.where((F.col("seeds") >= LEAST_SEEDS) & (F.col("worth") >= LEAST_SCORE)).select("pattern")
+    trusted = patterns.where((F.col("seeds") >= LEAST_SEEDS) & (F.col("worth") >= LEAST_SCORE)).select("pattern", "worth")
+    # Discovered values vouch for further patterns with their score, until no pattern is added.
+    while True:
+        scores = edges.join(trusted, "pattern", "left").groupBy("value").agg(F.when(F.max("seed"), 1.0).otherwise(F.coalesce(F.max("worth"), F.lit(0.0))).alias("score"))
+        patterns = edges.join(scores, "value").groupBy("pattern").agg(F.avg("score").alias("worth"), F.count_if(F.col("score") > 0).alias("known"))
+        further = patterns.where((F.col("known") >= LEAST_SEEDS) & (F.col("worth") >= LEAST_SCORE)).select("pattern", "worth")
+        further = saved(spark, further.join(trusted, "pattern", "left_anti"), "patterns")
+        if further.isEmpty():
+            break
+        trusted = trusted.unionAll(further)
+    trusted = trusted.select("pattern")
     span = F.struct("start", F.lit(len(KINDS)).alias("rank"), F.lit(OTHER).alias("kind"), "end", "value")
     return each.where("not seed").join(trusted, "pattern").groupBy("key").agg(F.collect_set(span).cast(SPAN).alias("more"))
 

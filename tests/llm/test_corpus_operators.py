@@ -229,6 +229,15 @@ def test_identifiers_in_lists_and_long_ones_are_found_whole(spark):
     assert found[99] == "the server address <ID> <ID>, <ID> due"
 
 
+def test_discovered_identifiers_vouch_for_further_contexts(spark):
+    rows = [(k, f"please open server address 10.20.30.{k} today", None, None) for k in range(60)]
+    rows += [(100 + k, f"the server address 55512{k:02} and the spare machine 55512{k:02} too", None, None) for k in range(12)]
+    rows.append((200, "a spare machine 6661200 or old device 6661200 too", None, None))
+    rows.append((300, "for room number 7771234 only", None, None))
+    found = {r.doc_id: r.text for r in personal_data.mask_personal_data(spark, spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found[200] == "a spare machine <ID> or old device 6661200 too" and found[300] == rows[-1][1]
+
+
 def passes_luhn(digits):
     return sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10 == 0
 
