@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurecast.llm.samples import bounded_sample
-from featurecast.llm.words import WordTable, mapped, sums
+from featurecast.llm.words import WordTable, mapped_slices, sums
 
 SAMPLE_ROWS = 20_000
 LONGEST_GRAM = 4
@@ -100,7 +100,7 @@ def fit_language_model(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     """
     rows = documents.where("text is not null and lang is not null")
     rows = bounded_sample(rows, "doc_id", sample_rows).select(F.col("lang").cast("string").alias("lang"), "text")
-    counted = rows.mapInArrow(mapped(_count), "lang string, size int, gram string, count long")
+    counted = rows.mapInArrow(mapped_slices(_count), "lang string, size int, gram string, count long")
     table = counted.groupBy("lang", "size", "gram").agg(F.sum("count").alias("count")).where(F.col("count") >= LEAST_COUNT).toArrow()
     langs = sorted(set(table["lang"].to_pylist()))
     place = {lang: k for k, lang in enumerate(langs)}
@@ -127,7 +127,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.string()), pa.array(scores)], names=["doc_id", "lang_pred", "score"])
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(mapped(rows), "doc_id long, lang_pred string, score double")
+    return texts.mapInArrow(mapped_slices(rows), "doc_id long, lang_pred string, score double")
 
 
 def held_out(doc_id: Column) -> Column:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 #: Words a task keeps at once in a ``WordTable``; about 100 MB of Python objects.
@@ -107,6 +108,31 @@ def mapped(rows: Callable[[pa.RecordBatch], pa.RecordBatch | None]) -> Callable:
     return run
 
 
+def slices(batch: pa.RecordBatch, column: str = "text", rows: int = 512, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of at most ``rows`` rows and about ``size`` bytes of ``column``.
+
+    What a task keeps for the texts it works on is then bounded, however many
+    rows a batch has; a single text beyond ``size`` is a run of its own.
+    """
+    lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    ends, first = np.cumsum(lengths), 0
+    while first < len(batch):
+        before = ends[first - 1] if first else 0
+        end = max(first + 1, min(first + rows, int(np.searchsorted(ends, before + size, side="right"))))
+        yield batch.slice(first, end - first)
+        first = end
+
+
+def mapped_slices(rows: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable:
+    """Like ``mapped``, but ``rows`` gets the batches' :func:`slices` by text."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(rows, slices(batch))
+
+    return run
+
+
 def lists(values: np.ndarray, lengths: np.ndarray, kind: pa.DataType) -> pa.Array:
     """An Arrow list column from flat values and the length of each row's list."""
     offsets = np.zeros(len(lengths) + 1, np.int32)
