@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurecast.llm import decontamination, language, line_quality, near_duplicates, personal_data, pieces, quality, repeated_passages, token_files
+from featurecast.llm import alignment, decontamination, language, line_quality, near_duplicates, personal_data, pieces, quality, repeated_passages, token_files, whitening
 from featurecast.session import new_work_path
 
 END_ID = 2
@@ -91,3 +91,17 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of all documents once passages that occur earlier are cut."""
     return repeated_passages.remove_repeated_passages(spark, _table(spark, data_dir, "documents")).drop("kept")
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, model_file: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in all documents, with a digest of the groups."""
+    files = tokenizer_file or vocabulary("byte_bpe_50k.json"), model_file or vocabulary("piece_bpe_32k.model")
+    aligned = alignment.align_tokens(_table(spark, data_dir, "documents"), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    supported = alignment.with_link_support(spark, aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return supported.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened principal coordinates of all embeddings."""
+    return whitening.whiten(spark, _table(spark, data_dir, "embeddings"))
