@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurecast.llm import alignment, decontamination, language, line_quality, near_duplicates, personal_data, pieces, quality, repeated_passages, token_files, whitening
+from featurecast.llm import alignment, decontamination, language, line_quality, near_duplicates, page_text, personal_data, pieces, quality, repeated_passages, token_files, whitening
 from featurecast.session import new_work_path
 
 END_ID = 2
@@ -105,3 +105,8 @@ def token_alignments(spark: SparkSession, data_dir: str, tokenizer_file: str | N
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first four whitened principal coordinates of all embeddings."""
     return whitening.whiten(spark, _table(spark, data_dir, "embeddings"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without the page around it."""
+    return page_text.extract_main_text(_table(spark, data_dir, "pages"), page_text.fit_content_model())
