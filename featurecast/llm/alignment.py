@@ -5,8 +5,9 @@ leads from each byte offset where a token ends to the token's index.  The offset
 in both dictionaries cut the two lists into groups that cover the same bytes, and
 inside a group every pair of tokens that overlap is a link.
 
-No token of either vocabulary crosses the space between two words, so texts are
-aligned word by word, and each distinct word of a task only once.
+No token of either vocabulary crosses the space between two words, so each
+distinct word of a task is aligned only once, many of them together, and the
+alignment of a text is put together from those of its words.
 """
 
 from __future__ import annotations
@@ -14,8 +15,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-from itertools import accumulate
-from typing import NamedTuple
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,27 +23,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurecast.llm.tables import saved
-from featurecast.llm.words import lists, mapped_slices
+from featurecast.llm.words import SolvedWords, lists, mapped_slices, sums
 
 PIECE_SPACE = "▁"
-#: Words whose alignment a task keeps, and the longest word that it keeps.
-KNOWN_WORDS = 150_000
-KNOWN_LENGTH = 64
+#: Words whose links a task keeps, and words that are aligned together.
+KNOWN_WORDS = 500_000
+TOGETHER = 1000
+#: Marks a link's id as the last link of its token.
+LAST = 1 << 30
 #: A single space between two words.
 _BETWEEN_WORDS = re.compile(r"(?<=[^ ]) (?=\S)")
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<int>"
 
 
-class Alignment(NamedTuple):
-    n_a: int
-    n_b: int
-    n_groups: int
-    #: ``a1,a2|b1;a3|b2,b3``: ids of both tokenizers by group.
-    groups: str
-    #: The first id times 2**32 plus the second, for each link.
-    links: np.ndarray
-
-
 def byte_symbols() -> dict[str, int]:
     """The character that a byte-level vocabulary writes for each byte.
 
@@ -55,22 +47,6 @@ def byte_symbols() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | {chr(256 + k): byte for k, byte in enumerate(others)}
 
 
-def align(a_ids: list[int], a_sizes: list[int], b_ids: list[int], b_sizes: list[int]) -> Alignment:
-    """Align two lists of tokens, given the bytes that each token covers."""
-    a_ends, b_ends = list(accumulate(a_sizes)), list(accumulate(b_sizes))
-    a_index = {end: index for index, end in enumerate(a_ends, 1)}
-    b_index = {end: index for index, end in enumerate(b_ends, 1)}
-    groups, links, a, b = [], [], 0, 0
-    for end in sorted(a_index.keys() & b_index.keys()):
-        a_next, b_next = a_index[end], b_index[end]
-        groups.append(",".join(map(str, a_ids[a:a_next])) + "|" + ",".join(map(str, b_ids[b:b_next])))
-        while a < a_next:
-            links.append((a_ids[a] << 32) + b_ids[b])
-            a_done, b_done = a_ends[a] <= b_ends[b], b_ends[b] <= a_ends[a]
-            a, b = a + a_done, b + b_done
-    return Alignment(len(a_ids), len(b_ids), len(groups), ";".join(groups), np.array(links, np.int64))
-
-
 def words_of(text: str) -> list[str]:
     """Cut a text at each single space that has a word on either side."""
     if text.isprintable() and "  " not in f" {text} ":
@@ -78,6 +54,26 @@ def words_of(text: str) -> list[str]:
     return _BETWEEN_WORDS.split(text)
 
 
+def overlaps(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Links of two token lists over the same bytes: token of A, token of B, byte where the overlap ends.
+
+    The offsets where tokens of both end cut the lists into groups.  A group of one
+    token each is one link; in others, each end of either token ends a link.
+    """
+    a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
+    a_index = dict(zip(a_ends.tolist(), range(len(a_ends))))
+    b_index = dict(zip(b_ends.tolist(), range(len(b_ends))))
+    common = sorted(a_index.keys() & b_index.keys())
+    a_last, b_last = np.array([a_index[end] for end in common]), np.array([b_index[end] for end in common])
+    single = (np.diff(a_last, prepend=-1) == 1) & (np.diff(b_last, prepend=-1) == 1)
+    inside = np.array(sorted((a_index.keys() ^ b_index.keys()) | {end for end, alone in zip(common, single.tolist()) if not alone}), np.int64)
+    a = np.concatenate([a_last[single], np.searchsorted(a_ends, inside)])
+    b = np.concatenate([b_last[single], np.searchsorted(b_ends, inside)])
+    ends = np.concatenate([a_ends[a_last[single]], inside])
+    order = np.argsort(ends)
+    return a[order], b[order], ends[order]
+
+
 class Aligner:
     """Aligns a byte-level BPE tokenizer (A) with a SentencePiece model (B)."""
 
@@ -96,28 +92,64 @@ class Aligner:
             bytes([int(pieces.id_to_piece(i)[3:5], 16)]) if pieces.is_byte(i) else pieces.id_to_piece(i).replace(PIECE_SPACE, " ").encode()
             for i in range(pieces.vocab_size())
         ]
-        self.known: dict[str, Alignment | None] = {}
-
-    def _solve(self, words: list[str]) -> dict[str, Alignment | None]:
-        """Alignments of words with a space before each; None where tokens don't spell the word."""
-        found: dict[str, Alignment | None] = {}
-        spaced = [" " + word for word in words]
-        for word, text, a, b in zip(words, spaced, self.tokenizer.encode_batch_fast(spaced, add_special_tokens=False), self.pieces.encode(words, num_threads=1)):
-            a_parts, b_parts = [self.a_bytes[i] for i in a.ids], [self.b_bytes[i] for i in b]
-            spelled = b"".join(a_parts) == b"".join(b_parts) == text.encode("utf-8", "surrogatepass")
-            found[word] = align(a.ids, list(map(len, a_parts)), b, list(map(len, b_parts))) if spelled else None
-        return found
-
-    def words(self, texts: list[str | None]) -> tuple[list[list[str]], dict[str, Alignment | None]]:
-        """The words of each text, and the alignment of every one of them."""
+        self.a_sizes, self.b_sizes = (np.array([len(part) for part in parts]) for parts in (self.a_bytes, self.b_bytes))
+        self.links = SolvedWords(self._solve, KNOWN_WORDS)
+        self.a_texts, self.b_texts = (np.array([str(i) for i in range(len(parts))], object) for parts in (self.a_bytes, self.b_bytes))
+
+    def _solve(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Links of words with a space before each: all in a row, and the length of each word's list.
+
+        A link takes two numbers, its ids of A and B, each marked with ``LAST`` if
+        the token ends with it.  A word that the tokens don't spell out has none.
+        """
+        plain = [bool(word) and not word[0].isspace() and not word[-1].isspace() for word in words]
+        found: list = [None] * len(words)
+        for keep, together in ((True, TOGETHER), (False, 1)):
+            places = [place for place, is_plain in enumerate(plain) if is_plain == keep]
+            for first in range(0, len(places), together):
+                some = places[first : first + together]
+                for place, links in zip(some, self._align([words[place] for place in some])):
+                    found[place] = links
+        return np.concatenate(found), np.fromiter(map(len, found), np.int64, len(found))
+
+    def _align(self, words: list[str]) -> list[np.ndarray]:
+        text = " ".join(words)
+        a = self.tokenizer.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids
+        b = self.pieces.encode(text, num_threads=1)
+        spelled = (" " + text).encode("utf-8", "surrogatepass")
+        if not (b"".join(map(self.a_bytes.__getitem__, a)) == spelled == b"".join(map(self.b_bytes.__getitem__, b))):
+            return [np.empty(0, np.int64)] if len(words) == 1 else [self._align([word])[0] for word in words]
+        a, b = np.array(a), np.array(b)
+        at_a, at_b, ends = overlaps(self.a_sizes[a], self.b_sizes[b])
+        links = np.stack([a[at_a] + LAST * (np.diff(at_a, append=-1) != 0), b[at_b] + LAST * (np.diff(at_b, append=-1) != 0)], axis=1)
+        word_ends = np.cumsum([1 + len(word.encode("utf-8", "surrogatepass")) for word in words])
+        return [part.ravel() for part in np.split(links, np.searchsorted(ends, word_ends, side="right")[:-1])]
+
+    def align(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Links of all texts in a row, as two marked ids each, and how many each text has."""
         parts = [words_of(text) if text else [] for text in texts]
-        distinct = set().union(*parts)
-        found = {word: self.known[word] for word in distinct if word in self.known}
-        new = self._solve([word for word in distinct if word not in found])
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known.clear()
-        self.known.update((word, solved) for word, solved in new.items() if len(word) <= KNOWN_LENGTH)
-        return parts, found | new
+        flat, sizes = self.links.lists_of(pa.array(chain.from_iterable(parts), pa.string()))
+        counts = np.fromiter(map(len, parts), np.int64, len(parts))
+        spelled = sums(sizes == 0, counts) == 0
+        lengths = sums(sizes, counts)
+        links = flat.reshape(-1, 2)[np.repeat(spelled, lengths // 2)]
+        return links, np.where(spelled, lengths // 2, 0)
+
+    def groups(self, links: np.ndarray) -> str:
+        """``a1,a2|b1;a3|b2,b3``: ids of both tokenizers by group, of one text's links."""
+        a_ends, b_ends = links[:, 0] >= LAST, links[:, 1] >= LAST
+        group_ends = a_ends & b_ends
+        a_before, b_before = np.cumsum(a_ends), np.cumsum(b_ends)
+        group = np.cumsum(group_ends) - group_ends
+        a_until, b_until = a_before[group_ends], np.concatenate([[0], b_before[group_ends]])
+        written = np.empty(2 * (a_ends.sum() + b_ends.sum()), object)  # every id is followed by a mark
+        a_places = 2 * (a_before[a_ends] - 1 + b_until[group[a_ends]])
+        b_places = 2 * (b_before[b_ends] - 1 + a_until[group[b_ends]])
+        written[a_places] = self.a_texts[links[a_ends, 0] - LAST]
+        written[a_places + 1] = np.where(group_ends[a_ends], "|", ",")
+        written[b_places] = self.b_texts[links[b_ends, 1] - LAST]
+        written[b_places + 1] = np.where(group_ends[b_ends], ";", ",")
+        return "".join(written[:-1].tolist())
 
 
 @lru_cache(maxsize=1)
@@ -136,21 +168,21 @@ def align_tokens(documents: DataFrame, tokenizer_file: str, model_file: str) ->
     """
 
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
-        parts, found = aligner(tokenizer_file, model_file).words(batch["text"].to_pylist())
-        counts, groups, pairs, times = [], [], [], []
-        for words in parts:
-            aligned = [found[word] for word in words]
-            if not aligned or None in aligned:
-                aligned = []
-            links = np.concatenate([word.links for word in aligned] or [np.empty(0, np.int64)])
-            distinct, often = np.unique(links, return_counts=True)
-            counts.append((sum(w.n_a for w in aligned), sum(w.n_b for w in aligned), sum(w.n_groups for w in aligned), len(links)))
-            groups.append(";".join([word.groups for word in aligned]))
+        model = aligner(tokenizer_file, model_file)
+        links, counts = model.align(batch["text"].to_pylist())
+        ends = np.cumsum(counts)
+        a_ends, b_ends = links[:, 0] >= LAST, links[:, 1] >= LAST
+        codes = ((links[:, 0].astype(np.int64) & (LAST - 1)) << 32) + (links[:, 1] & (LAST - 1))
+        groups, pairs, times = [], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for first, end in zip((ends - counts).tolist(), ends.tolist()):
+            groups.append(model.groups(links[first:end]))
+            distinct, often = np.unique(codes[first:end], return_counts=True)
             pairs.append(distinct)
             times.append(often)
-        sizes = np.fromiter(map(len, pairs), np.int64, len(pairs))
-        columns = [pa.array(column, pa.int64()) for column in zip(*counts)]
-        columns += [pa.array(groups, pa.string()), lists(np.concatenate(pairs), sizes, pa.int64()), lists(np.concatenate(times).astype(np.int32), sizes, pa.int32())]
+        sizes = np.fromiter(map(len, pairs[1:]), np.int64, len(counts))
+        columns = [pa.array(sums(marks, counts), pa.int64()) for marks in (a_ends, b_ends, a_ends & b_ends)]
+        columns += [pa.array(counts, pa.int64()), pa.array(groups, pa.string())]
+        columns += [lists(np.concatenate(pairs), sizes, pa.int64()), lists(np.concatenate(times).astype(np.int32), sizes, pa.int32())]
         return pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=[part.split()[0] for part in ALIGNED.split(", ")])
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -170,7 +202,6 @@ def with_link_support(spark: SparkSession, aligned: DataFrame) -> DataFrame:
     counts = saved(spark, counts, "pair-counts")
     first_id = F.shiftright("pair", 32)
     highest = counts.groupBy(first_id.alias("first")).agg(F.max("count").alias("highest"))
-    # Stored, so that Spark knows its size and broadcasts it only while it is small.
     marked = counts.join(highest, first_id == F.col("first")).select("pair", "count", (F.col("count") == F.col("highest")).alias("best"))
     marked = saved(spark, marked, "pair-support")
     links = rows.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("row", "link.pairs", "link.times")
