@@ -31,6 +31,8 @@ KNOWN_WORDS = 500_000
 TOGETHER = 1000
 #: Marks a link's id as the last link of its token.
 LAST = 1 << 30
+#: Most rows of a table that is sent to every task: 24 MB of ids and counts.
+MOST_SHARED_PAIRS = 1_000_000
 #: A single space between two words.
 _BETWEEN_WORDS = re.compile(r"(?<=[^ ]) (?=\S)")
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<int>"
@@ -204,6 +206,8 @@ def with_link_support(spark: SparkSession, aligned: DataFrame) -> DataFrame:
     highest = counts.groupBy(first_id.alias("first")).agg(F.max("count").alias("highest"))
     marked = counts.join(highest, first_id == F.col("first")).select("pair", "count", (F.col("count") == F.col("highest")).alias("best"))
     marked = saved(spark, marked, "pair-support")
+    if marked.count() <= MOST_SHARED_PAIRS:  # else Spark shuffles links and pairs to join them
+        marked = F.broadcast(marked)
     links = rows.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("row", "link.pairs", "link.times")
     support = links.join(marked, F.col("pairs") == F.col("pair")).groupBy("row").agg(
         F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.col("count") * F.col("times")).alias("count_sum")
