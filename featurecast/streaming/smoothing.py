@@ -1,19 +1,22 @@
 """Exponential smoothing of streams, micro-batch by micro-batch.
 
 A stream's rows are smoothed with the same blocked scan as a table's, so a
-series that holds a large share of a micro-batch spans many tasks.  Between
-batches three tables beside the checkpoint carry what the next batch needs:
+series that holds a large share of a micro-batch spans many tasks.  Tables beside
+the checkpoint carry what later batches need:
 
-* ``state`` - per series its level, newest event time, row count and last row,
-* ``waiting`` - rows whose event-time window is still open,
+* ``series/state`` - per series its level, newest event time, row count and last row,
+* ``series/waiting`` - rows whose event-time window is still open,
 * ``output`` - finished rows: smoothed ones, and late ones with the watermark
   that rejected them.
 
+The first two are kept in buckets of series, and a batch reads and rewrites only
+those of its own series, so its cost does not grow with all series ever seen.
+
 The stored level enters the next fold as an extra first row of its series, which
 continues the recurrence exactly.  The stream is never closed: readers fold the
 rows still waiting on top of the stored levels, and rows that land later simply
-continue from the state.  ``state``, ``waiting`` and ``arrivals`` folders older
-than the last two batches are not read again and may be expired.
+continue from the state.  ``arrivals`` folders older than the last two batches are
+not read again and may be expired.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from featurecast.operators.scan import POSITION, final_levels, smooth_levels, validate_alpha
 from featurecast.operators.smoothing import WINDOW_MS, event_millis, window_start
-from featurecast.streaming.batches import BatchTable
+from featurecast.streaming.batches import BatchTable, BucketedTables
 from featurecast.streaming.runner import run_available_now
 
 KEY = "series_key"
@@ -39,6 +42,7 @@ WATERMARK = "watermark_ms"
 EARLIER_BATCHES = -1
 
 DELAY_MS = 1000
+BUCKETS = 64
 
 
 def series_rows(rows: DataFrame, *, value: str, time: str, order: Sequence[Column | str],
@@ -67,11 +71,14 @@ class SmoothedStream:
     arrivals minus ``delay_ms``, and a row whose window it has passed is dropped
     as late.  With ``shared_watermark`` it only advances between micro-batches.
     Without ``window_ms`` rows fold in arrival order and none is dropped.
+    ``buckets`` divides the stored series and can't change between runs; take more
+    for many millions of series of which each batch holds few.
     """
 
     def __init__(self, spark: SparkSession, path: str, *, alpha: float = 0.5,
                  window_ms: int | None = WINDOW_MS, delay_ms: int = DELAY_MS,
-                 shared_watermark: bool = False, levels_only: bool = False):
+                 shared_watermark: bool = False, levels_only: bool = False,
+                 buckets: int = BUCKETS):
         if levels_only and window_ms is not None:
             raise ValueError("levels_only needs arrival order: pass window_ms=None")
         self.spark = spark
@@ -82,9 +89,8 @@ class SmoothedStream:
         self.shared_watermark = shared_watermark
         self.levels_only = levels_only
         self.arrivals = BatchTable(spark, f"{path}/arrivals")
-        self.waiting = BatchTable(spark, f"{path}/waiting")
         self.output = BatchTable(spark, f"{path}/output")
-        self.state = BatchTable(spark, f"{path}/state")
+        self.series = BucketedTables(spark, f"{path}/series", KEY, buckets)
 
     def run(self, stream: DataFrame) -> SmoothedStream:
         """Process everything that has landed in ``stream`` (see :func:`series_rows`)."""
@@ -98,13 +104,12 @@ class SmoothedStream:
         done = self.output.read_all()
         if self.window_ms is None:
             return done
-        last = self.state.last_batch()
-        return done.unionByName(self._fold(self.waiting.read(last), self.state.read(last)),
-                                allowMissingColumns=True)
+        waiting, state = self.series.read(self.series.last_batch(), ["waiting", "state"])
+        return done.unionByName(self._fold(waiting, state), allowMissingColumns=True)
 
     def levels(self) -> DataFrame:
         """Per series: level after its last folded row, row count and last row's order."""
-        return self.state.read(self.state.last_batch())
+        return self.series.read(self.series.last_batch(), ["state"])[0]
 
     def _window_end(self) -> Column:
         return window_start(TIME, self.window_ms) + self.window_ms - 1
@@ -128,25 +133,28 @@ class SmoothedStream:
         return smoothed.where(~F.col(CONTINUES)).drop(CONTINUES).withColumn(DROPPED, F.lit(False))
 
     def _advance_arrivals(self, batch: DataFrame, batch_id: int) -> None:
-        before = self.state.read(batch_id - 1) if batch_id else None
         if self.levels_only:
             batch = self.arrivals.write(batch.select(KEY, TIME, VALUE, ORDER), batch_id)
+        touched = self.series.touched_by(batch)
+        before = self.series.read(batch_id - 1, ["state"], touched)[0] if batch_id else None
+        if self.levels_only:
             levels = final_levels(self._continued(batch, before), value=VALUE, order=self._order(),
                                   key=KEY, alpha=self.alpha).withColumn("rank", F.lit(0))
         else:
             batch = self.output.write(self._fold(batch, before), batch_id)
             levels = batch.select(KEY, F.col(SMOOTHED).alias("level"), F.col(POSITION).alias("rank"))
-        self._store_state(before, batch, levels, batch_id)
+        self.series.write(batch_id, touched, {"state": self._state(before, batch, levels)})
 
     def _advance_windows(self, batch: DataFrame, batch_id: int) -> None:
         # Blocks of the arrival order are stored, as range boundaries are sampled anew by each plan.
         arrivals = self.arrivals.write(
             batch.repartitionByRange(KEY, ORDER).withColumn(BLOCK, F.spark_partition_id()), batch_id)
-        before = self.state.read(batch_id - 1) if batch_id else None
-        rows = arrivals
+        touched = self.series.touched_by(arrivals)
+        before, rows = None, arrivals
         newest = arrivals.groupBy(KEY, BLOCK).agg(F.max(TIME).alias("newest"))
-        if before is not None:
-            rows = rows.unionByName(self.waiting.read(batch_id - 1))
+        if batch_id:
+            before, earlier = self.series.read(batch_id - 1, ["state", "waiting"], touched)
+            rows = rows.unionByName(earlier)
             newest = newest.unionByName(
                 before.select(KEY, F.lit(EARLIER_BATCHES).alias(BLOCK), "newest"))
         marked = self._with_watermarks(rows, newest)
@@ -157,13 +165,13 @@ class SmoothedStream:
 
         waiting = marked.where(~late & ~closed).select(
             *columns, F.lit(EARLIER_BATCHES).alias(BLOCK))
-        self.waiting.write(waiting, batch_id)
         dropped = marked.where(late).select(*columns, WATERMARK, F.lit(True).alias(DROPPED))
         folded = self._fold(marked.where(~late & closed).select(*columns), before)
         output = self.output.write(folded.unionByName(dropped, allowMissingColumns=True), batch_id)
         levels = output.where(~F.col(DROPPED)).select(
             KEY, F.col(SMOOTHED).alias("level"), F.col(POSITION).alias("rank"))
-        self._store_state(before, arrivals, levels, batch_id)
+        self.series.write(batch_id, touched, {
+            "waiting": waiting, "state": self._state(before, arrivals, levels)})
 
     def _with_watermarks(self, rows: DataFrame, newest: DataFrame) -> DataFrame:
         """Add the watermark at each row's arrival and the series' newest event time.
@@ -189,15 +197,14 @@ class SmoothedStream:
             seen = F.greatest(seen, inside)
         return joined.withColumn(WATERMARK, seen - self.delay_ms)
 
-    def _store_state(self, before: DataFrame | None, batch: DataFrame, levels: DataFrame,
-                     batch_id: int) -> None:
-        """Merge the stored state with the batch's rows and the levels that it reached."""
+    def _state(self, before: DataFrame | None, batch: DataFrame, levels: DataFrame) -> DataFrame:
+        """The stored state with the batch's rows and the levels that it reached."""
         parts = batch.groupBy(KEY).agg(
             F.max(TIME).alias("newest"), F.count("*").alias("rows"), F.max(ORDER).alias("last"))
         parts = parts.unionByName(levels, allowMissingColumns=True)
         if before is not None:
             parts = parts.unionByName(before.withColumn(
                 "rank", F.when(F.col("level").isNotNull(), F.lit(-1))))
-        self.state.write(parts.groupBy(KEY).agg(
+        return parts.groupBy(KEY).agg(
             F.max("newest").alias("newest"), F.sum("rows").alias("rows"), F.max("last").alias("last"),
-            F.max_by("level", "rank").alias("level")), batch_id)
+            F.max_by("level", "rank").alias("level"))

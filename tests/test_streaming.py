@@ -1,5 +1,6 @@
 """Streaming jobs: restarts, micro-batch boundaries and replays."""
 
+import glob
 import os
 import random
 
@@ -8,6 +9,7 @@ from pyspark.sql import Window, functions as F
 
 from compare import differences, duckdb_over
 from featurecast.plans import readings_sql, streams
+from featurecast.streaming.smoothing import SMOOTHED, SmoothedStream, series_rows
 from featurecast.streaming.tables import insert_absent
 
 CHUNKS = 4
@@ -170,6 +172,36 @@ def test_event_streams_match_a_row_by_row_model(spark, scratch, cuts):
     assert sorted((r[0], r[1] or 0, r[2], round(r[3], 9)) for r in got.collect()) == sorted(expected)
 
 
+@pytest.mark.parametrize("window_ms", [1000, None])
+def test_a_batch_reads_and_rewrites_only_the_buckets_of_its_series(spark, scratch, window_ms):
+    # Made-up readings: 40 series in the first batch, one of them in the second.
+    def smoothed():
+        rows = streams.stream_table(spark, f"{scratch}/source", "readings")
+        rows = series_rows(rows, value="value", time="ms", order=["id"], key="meter")
+        return SmoothedStream(spark, f"{scratch}/work", window_ms=window_ms, buckets=8).run(rows)
+
+    def folders(batch):
+        return glob.glob(f"{scratch}/work/series/*/batch-{batch}/*/series_bucket=*")
+
+    schema = "id long, meter long, ms long, value double"
+    land([spark.createDataFrame([(k, k % 40, 1000 * k, 4.0) for k in range(80)], schema)], f"{scratch}/source")
+    smoothed()
+    meter_7 = spark.range(7, 8).select(F.pmod(F.hash("id"), F.lit(8))).first()[0]
+    others = [path for path in folders(0) if not path.endswith(f"={meter_7}")]
+    assert len(others) >= 7
+    for path in others:  # out of reach of the second batch
+        os.rename(path, path.replace("series_bucket", "_away"))
+    land([spark.createDataFrame([(100, 7, 100_000, 8.0)], schema)], f"{scratch}/source")
+    stream = smoothed()
+    assert folders(1) and all(path.endswith(f"={meter_7}") for path in folders(1))
+    for path in others:
+        os.rename(path.replace("series_bucket", "_away"), path)
+    assert {r["id"]: r[SMOOTHED] for r in stream.rows().collect()} == dict.fromkeys(range(80), 4.0) | {100: 6.0}
+    assert stream.levels().count() == 40
+    with pytest.raises(ValueError, match="not 9"):
+        SmoothedStream(spark, f"{scratch}/work", window_ms=window_ms, buckets=9).levels()
+
+
 def test_profile_stream_keeps_its_first_model(spark, tiny, scratch):
     source, work = f"{scratch}/source", f"{scratch}/work"
     training = spark.read.parquet(f"{tiny}/meter_profiles.parquet")
