@@ -590,134 +590,182 @@ def final_levels(
     return runs.groupBy(F.col(KEY).alias(key)).agg(F.max_by(end, ordered_run).alias("level"))
 
 
-FIT_SSE = "__fit_sse"
-FIT_Q0 = "__fit_q0"
-FIT_Q1 = "__fit_q1"
-FIT_Q2 = "__fit_q2"
-FIT_BAD = "__fit_nonfinite"
-FIT_SEGMENT = "__fit_segment"
+FIT_ROWS = "__fit_rows"
+FIT_FIRST = "__fit_first"
+FIT_NANS = "__fit_nans"
+FIT_INFINITIES = "__fit_infinities"
+FIT_SIGNS = "__fit_signs"
+FIT_LAST = "__fit_last"
+FIT_ARRAYS = ("__fit_sse", "__fit_cross", "__fit_end")
+FIT_BEST = ("__fit_alpha", "__fit_best", "__fit_level")
+# Rows that are folded in one matrix product.
+FIT_STEPS = 16
+
+
+class _ErrorSums:
+    """Squared one-step-ahead errors of series for many factors at once.
+
+    A run of a series is folded around its first value, which stands in for the
+    level before the run.  The values of a constant series are then all 0, so its
+    errors are too, whatever the factor.  If the run continues a series at level
+    ``c``, every error shrinks by ``beta**(i-1) * (c - first)``.  The squared
+    errors for any ``c`` follow from ``sse`` (sum of squares), ``cross`` (errors
+    times those powers) and the number of rows.
+    """
+
+    def __init__(self, alphas: Sequence[float]):
+        import numpy as np
+
+        self.alphas = np.asarray(alphas, dtype=np.float64)
+        self.betas = 1.0 - self.alphas
+        steps = np.arange(FIT_STEPS)
+        self.powers = self.betas[:, None] ** steps
+        back = steps[:, None] - 1 - steps
+        weights = np.where(back >= 0, self.betas[:, None, None] ** np.maximum(back, 0), 0.0)
+        self.errors_of = np.eye(FIT_STEPS) - self.alphas[:, None, None] * weights
+
+    def start(self, first: float) -> dict:
+        import numpy as np
+
+        zeros = np.zeros((4, len(self.alphas)))
+        return {"first": first, "rows": 0, "sse": zeros[0], "cross": zeros[1], "level": zeros[2],
+                "power": zeros[3] + 1.0, "nans": 0, "infinities": 0, "signs": 0, "last": first}
+
+    def add(self, run: dict, values) -> None:
+        """Fold further values of a run."""
+        import numpy as np
+
+        count = len(values)
+        infinite = np.isinf(values)
+        run["rows"] += count
+        run["nans"] += int(np.isnan(values).sum())
+        run["infinities"] += int(infinite.sum())
+        run["signs"] += int(np.sign(values[infinite]).sum())
+        run["last"] = float(values[-1])
+        if run["nans"] or run["infinities"]:
+            return
+        steps = np.zeros(-(-count // FIT_STEPS) * FIT_STEPS)
+        steps[:count] = values - run["first"]
+        steps = steps.reshape(-1, FIT_STEPS)
+        errors = self.errors_of @ steps.T  # factor, row, block of rows; each block from level 0
+        ends = steps[:, -1] - self.betas[:, None] * errors[:, -1]
+        whole = self.betas**FIT_STEPS
+        before = np.empty_like(ends)
+        level = run["level"]
+        for block in range(len(steps)):
+            before[:, block] = level
+            level = whole * level + ends[:, block]
+        errors -= self.powers[:, :, None] * before[:, None, :]
+        errors = errors.transpose(0, 2, 1).reshape(len(self.alphas), -1)[:, :count]
+        run["level"] = (values[-1] - run["first"]) - self.betas * errors[:, -1]
+        run["sse"] = run["sse"] + np.einsum("ij,ij->i", errors, errors)
+        by_row = self.betas[:, None] ** np.arange(count)
+        run["cross"] = run["cross"] + run["power"] * np.einsum("ij,ij->i", errors, by_row)
+        run["power"] = run["power"] * self.betas**count
+
+    def join(self, before: dict, run: dict) -> dict:
+        """The series ``before`` and the run that continues it, as one run."""
+        import numpy as np
+
+        shift = before["first"] + before["level"] - run["first"]
+        squares = np.where(self.betas == 1.0, float(run["rows"]), (1.0 - run["power"]**2) / np.where(
+            self.betas == 1.0, 1.0, 1.0 - self.betas**2))
+        sse = run["sse"] - 2.0 * shift * run["cross"] + shift**2 * squares
+        level = run["first"] - before["first"] + run["level"] + run["power"] * shift
+        joined = {name: before[name] + run[name] for name in ("rows", "nans", "infinities", "signs")}
+        return joined | {"first": before["first"], "last": run["last"], "level": level,
+                         "sse": before["sse"] + np.maximum(sse, 0.0)}
+
+    def best(self, run: dict) -> tuple[float, float, float]:
+        """Factor with the smallest sum (the smaller of equal ones), that sum, and the last level.
+
+        Infinite values count as plain arithmetic has it: an error beside a single
+        one is infinite, and two of them leave no number unless opposite ones end
+        the series.
+        """
+        if not run["nans"] and not run["infinities"]:
+            at = int(run["sse"].argmin())
+            return float(self.alphas[at]), float(run["sse"][at]), float(run["first"] + run["level"][at])
+        opposite_end = run["infinities"] == 2 and run["signs"] == 0 and math.isinf(run["last"])
+        sse = math.nan
+        if not run["nans"] and (run["infinities"] == 1 or opposite_end):
+            sse = math.inf if run["rows"] > 1 else 0.0
+        return float(self.alphas[0]), sse, math.nan
 
 
 def _fit_partition(batches: Iterator, alphas: Sequence[float], key_type) -> Iterator:
-    """Per key segment of a sorted partition: one-step-ahead SSE per alpha.
-
-    A segment that starts its series gets its exact SSE (seeded fold).  The
-    partition's first segment may continue a series, so it also records the
-    pieces of its SSE as a function of the unknown carry ``c``:
-    ``sse(c) = q0 - 2 c q1 + c^2 q2`` with ``d_i = x_i - L_(i-1)`` folded
-    from zero, ``q0 = sum d_i^2``, ``q1 = sum d_i beta^(i-1)`` and
-    ``q2 = sum beta^(2(i-1))``.
+    """Best factor of every series of a sorted block.
+
+    The block's first and last run may go on in its neighbours, so they are
+    reported with their sums for all factors (``KIND`` 1).
     """
-    import numpy as np
     import pyarrow as pa
     from pyspark import TaskContext
 
     part = TaskContext.get().partitionId()
-    a = np.asarray(alphas, dtype=np.float64)
-    b = 1.0 - a
-    n_alpha = len(alphas)
-
-    started = False
-    in_first = True
-    first_key = cur_key = None
-    index = 0
-    lv = np.zeros(n_alpha)
-    sse = np.zeros(n_alpha)
-    lz = np.zeros(n_alpha)
-    q0 = np.zeros(n_alpha)
-    q1 = np.zeros(n_alpha)
-    q2 = np.zeros(n_alpha)
-    bpow = np.ones(n_alpha)
-    bad = False
-    segments: list[tuple] = []
-    first_count = 0
-    first_seeded_end = first_zero_end = None
-    segment_no = 0
-
-    def close_segment():
-        segments.append((segment_no, cur_key, index, bad, sse.tolist(),
-                         q0.tolist() if in_first else None,
-                         q1.tolist() if in_first else None,
-                         q2.tolist() if in_first else None))
+    sums = _ErrorSums(alphas)
+    key, run, place = None, None, 0
+
+    def reported(kind: int, runs: list[tuple]) -> pa.RecordBatch:
+        """Rows of finished runs, given as (place in the block, key, run)."""
+        best = [sums.best(found) if kind == 0 else (None,) * 3 for _, _, found in runs]
+        arrays = {PART: pa.array([part] * len(runs), pa.int32()),
+                  SEGMENT: pa.array([at for at, _, _ in runs], pa.int64()),
+                  KEY: pa.array([name for _, name, _ in runs], key_type)}
+        for column, name in ((FIT_ROWS, "rows"), (FIT_NANS, "nans"), (FIT_INFINITIES, "infinities"), (FIT_SIGNS, "signs")):
+            arrays[column] = pa.array([found[name] for *_, found in runs], pa.int64())
+        for column, name in ((FIT_FIRST, "first"), (FIT_LAST, "last")):
+            arrays[column] = pa.array([found[name] for *_, found in runs], pa.float64())
+        for column, name in zip(FIT_ARRAYS, ("sse", "cross", "level")):
+            arrays[column] = pa.array([found[name] if kind else None for *_, found in runs], pa.list_(pa.float64()))
+        for column, values in zip(FIT_BEST, zip(*best)):
+            arrays[column] = pa.array(values, pa.float64())
+        arrays[KIND] = pa.array([kind] * len(runs), pa.int32())
+        return pa.RecordBatch.from_pydict(arrays)
 
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        names = batch.schema.names
-        key_array = batch.column(names.index(KEY))
+        key_array = batch.column(batch.schema.names.index(KEY))
         keys = (key_array.to_pylist() if key_array.null_count
                 else key_array.to_numpy(zero_copy_only=False).tolist())
-        xs = batch.column(names.index(VALUE)).to_numpy(zero_copy_only=False).tolist()
-        for k, x in zip(keys, xs):
-            if not started or k != cur_key:
-                if started:
-                    close_segment()
-                    segment_no += 1
-                    if in_first:
-                        in_first = False
-                        first_count = index
-                        first_seeded_end = lv.tolist()
-                        first_zero_end = lz.tolist()
-                else:
-                    started = True
-                    first_key = k
-                cur_key = k
-                index = 1
-                bad = not math.isfinite(x)
-                lv = np.full(n_alpha, x)
-                sse = np.zeros(n_alpha)
-                if in_first:
-                    d = x
-                    q0 = np.full(n_alpha, d * d)
-                    q1 = np.full(n_alpha, d)
-                    q2 = np.ones(n_alpha)
-                    lz = a * x
-                    bpow = b.copy()
-                continue
-            index += 1
-            if not math.isfinite(x):
-                bad = True
-            e = x - lv
-            sse += e * e
-            lv = a * x + b * lv
-            if in_first:
-                d = x - lz
-                q0 += d * d
-                q1 += d * bpow
-                q2 += bpow * bpow
-                lz = a * x + b * lz
-                bpow = bpow * b
+        values = batch.column(batch.schema.names.index(VALUE)).to_numpy(zero_copy_only=False)
+        inner = []
+        for start, end, continues in _segment_bounds(keys, key, run is not None):
+            if not continues:
+                if run is not None:
+                    if place:
+                        inner.append((place, key, run))
+                    else:
+                        yield reported(1, [(place, key, run)])
+                    place += 1
+                key, run = keys[start], sums.start(float(values[start]))
+            sums.add(run, values[start:end])
+        if inner:
+            yield reported(0, inner)
+    if run is not None:
+        yield reported(1, [(place, key, run)])
+
+
+def _fit_edges(table, alphas: Sequence[float]):
+    """Best factor of the series at block edges, joined run by run."""
+    import numpy as np
+    import pyarrow as pa
 
-    if not started:
-        return
-    close_segment()
-    single = in_first
-    if in_first:
-        first_count = index
-        first_seeded_end = lv.tolist()
-        first_zero_end = lz.tolist()
-    summary = {
-        "part": part, "first_key": first_key, "last_key": cur_key, "single": single,
-        "first_count": first_count, "first_seeded_end": first_seeded_end,
-        "first_zero_end": first_zero_end, "last_seeded_end": lv.tolist(),
-        "segments": len(segments),
-    }
-    list_type = pa.list_(pa.float64())
-    n = len(segments)
-    arrays = {
-        PART: pa.array([part] * (n + 1), pa.int32()),
-        FIT_SEGMENT: pa.array([s[0] for s in segments] + [None], pa.int64()),
-        KEY: pa.array([s[1] for s in segments] + [None], key_type),
-        INDEX: pa.array([s[2] for s in segments] + [None], pa.int64()),
-        FIT_BAD: pa.array([s[3] for s in segments] + [None], pa.bool_()),
-        FIT_SSE: pa.array([s[4] for s in segments] + [None], list_type),
-        FIT_Q0: pa.array([s[5] for s in segments] + [None], list_type),
-        FIT_Q1: pa.array([s[6] for s in segments] + [None], list_type),
-        FIT_Q2: pa.array([s[7] for s in segments] + [None], list_type),
-        KIND: pa.array([0] * n + [1], pa.int32()),
-        SUMMARY: pa.array([None] * n + [json.dumps(summary, default=str)], pa.string()),
-    }
-    yield pa.RecordBatch.from_pydict(arrays)
+    sums = _ErrorSums(alphas)
+    found = []
+    for row in sorted(table.to_pylist(), key=lambda row: (row[PART], row[SEGMENT])):
+        run = {"rows": row[FIT_ROWS], "nans": row[FIT_NANS], "infinities": row[FIT_INFINITIES], "signs": row[FIT_SIGNS],
+               "first": row[FIT_FIRST], "last": row[FIT_LAST], "power": sums.betas ** row[FIT_ROWS]}
+        run |= {name: np.array(row[column]) for column, name in zip(FIT_ARRAYS, ("sse", "cross", "level"))}
+        if found and found[-1][0] == row[KEY]:
+            found[-1] = (row[KEY], sums.join(found[-1][1], run))
+        else:
+            found.append((row[KEY], run))
+    best = [sums.best(run) for _, run in found]
+    columns = [pa.array([key for key, _ in found], table.schema.field(KEY).type)]
+    columns += [pa.array(values, pa.float64()) for values in zip(*best)]
+    return pa.table(columns, names=[KEY, *FIT_BEST])
 
 
 def fit_smoothing_factor(
@@ -728,21 +776,22 @@ def fit_smoothing_factor(
     key: str,
     alphas: Sequence[float],
     num_blocks: int | None = None,
+    with_level: bool = False,
 ) -> DataFrame:
     """Pick, per series, the alpha with the smallest one-step-ahead SSE.
 
     Each row after a series' first is forecast by the level before it; the
-    squared errors are summed per series and alpha.  Returns
-    ``key, alpha, sse``; ties go to the smaller alpha.  A series holding a
-    non-finite value gets ``sse`` NaN and the smallest alpha.  NULL values
-    count as 0.0.
+    squared errors are summed per series and alpha.  Returns ``key, alpha, sse``
+    and, with ``with_level``, the ``level`` after the last row under that alpha.
+    Ties go to the smaller alpha.  A series holding NaN gets ``sse`` NaN and the
+    smallest alpha; infinite values propagate.  NULL values count as 0.0.
+
+    Series inside a block are settled there.  Only the two runs at the edges of
+    each block, so a number set by the block count, are joined in one small task.
     """
-    import pyarrow as pa
     from pyspark.sql.pandas.types import to_arrow_type
 
-    spark = df.sparkSession
     alphas = sorted(validate_alpha(a) for a in alphas)
-    betas = [1.0 - a for a in alphas]
     x = F.coalesce((F.col(value) if isinstance(value, str) else value).cast("double"), F.lit(0.0))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     order_names = [f"__scan_o{i}" for i in range(len(order_cols))]
@@ -750,60 +799,24 @@ def fit_smoothing_factor(
                        *[c.alias(n) for c, n in zip(order_cols, order_names)])
     sort_cols = [F.col(KEY)] + [F.col(n) for n in order_names] + tie_breakers(staged)
     ranged = range_blocks(staged, sort_cols, num_blocks)
-    key_field = staged.schema[KEY]
-    key_arrow = to_arrow_type(key_field.dataType)
-    list_type = ArrayType(DoubleType())
-    fit_schema = StructType([
-        StructField(PART, IntegerType(), True),
-        StructField(FIT_SEGMENT, LongType(), True),
-        StructField(KEY, key_field.dataType, True),
-        StructField(INDEX, LongType(), True),
-        StructField(FIT_BAD, BooleanType(), True),
-    ])
-    for name in (FIT_SSE, FIT_Q0, FIT_Q1, FIT_Q2):
-        fit_schema.add(name, list_type, True)
-    fit_schema.add(KIND, IntegerType(), True).add(SUMMARY, StringType(), True)
-
-    def fit(batches):
-        return _fit_partition(batches, alphas, key_arrow)
-
-    folded = store_blocks(ranged.mapInArrow(fit, fit_schema), "fit-blocks")
-    n_alpha = len(alphas)
-    carry_schema = StructType(
-        [StructField(PART, IntegerType(), True)]
-        + [StructField(f"__scan_carry{j}", DoubleType(), True) for j in range(n_alpha)]
-    )
-    carries = (
-        folded.where(F.col(KIND) == 1)
-        .select(F.lit(0).alias("__scan_all"), PART, SUMMARY)
-        .groupBy("__scan_all")
-        .applyInArrow(lambda table: _carry_scan(table, betas), carry_schema)
-        .select(PART, F.array(*[F.col(f"__scan_carry{j}") for j in range(n_alpha)]).alias("__c"))
-    )
-    segments = folded.where(F.col(KIND) == 0).join(F.broadcast(carries), on=PART, how="left")
-    continued = (F.col(FIT_SEGMENT) == 0) & F.col("__c").isNotNull()
-    quad = F.zip_with(
-        F.arrays_zip(F.col(FIT_Q0).alias("q0"), F.col(FIT_Q1).alias("q1"),
-                     F.col(FIT_Q2).alias("q2")),
-        F.col("__c"),
-        lambda q, c: q["q0"] - F.lit(2.0) * c * q["q1"] + c * c * q["q2"],
-    )
-    per_segment = segments.select(
-        F.col(KEY), F.col(FIT_BAD),
-        F.when(continued, quad).otherwise(F.col(FIT_SSE)).alias("__sse"))
-    alpha_array = F.array(*[F.lit(a) for a in alphas])
-    per_alpha = (
-        per_segment.select(KEY, FIT_BAD, F.posexplode("__sse").alias("__j", "__s"))
-        .groupBy(KEY, "__j")
-        .agg(F.sum("__s").alias("sse"), F.max(F.col(FIT_BAD).cast("int")).alias("bad"))
-    )
-    best = per_alpha.groupBy(KEY).agg(
-        F.min(F.struct(F.col("sse"), F.col("__j"))).alias("best"),
-        F.max("bad").alias("bad"),
-    )
-    return best.select(
-        F.col(KEY).alias(key),
-        F.when(F.col("bad") == 1, F.lit(alphas[0]))
-        .otherwise(F.element_at(alpha_array, F.col("best.__j") + 1)).alias("alpha"),
-        F.when(F.col("bad") == 1, F.lit(math.nan)).otherwise(F.col("best.sse")).alias("sse"),
-    )
+    key_type = staged.schema[KEY].dataType
+    key_arrow = to_arrow_type(key_type)
+    schema = StructType([StructField(PART, IntegerType()), StructField(SEGMENT, LongType()), StructField(KEY, key_type)])
+    for name in (FIT_ROWS, FIT_NANS, FIT_INFINITIES, FIT_SIGNS):
+        schema.add(name, LongType())
+    for name in (FIT_FIRST, FIT_LAST):
+        schema.add(name, DoubleType())
+    for name in FIT_ARRAYS:
+        schema.add(name, ArrayType(DoubleType()))
+    for name in FIT_BEST:
+        schema.add(name, DoubleType())
+    schema.add(KIND, IntegerType())
+
+    blocks = store_blocks(ranged.select(KEY, VALUE).mapInArrow(
+        lambda batches: _fit_partition(batches, alphas, key_arrow), schema), "fit-blocks")
+    settled = StructType([StructField(KEY, key_type)] + [StructField(name, DoubleType()) for name in FIT_BEST])
+    edges = (blocks.where(F.col(KIND) == 1).withColumn("__scan_all", F.lit(0)).groupBy("__scan_all")
+             .applyInArrow(lambda table: _fit_edges(table, alphas), settled))
+    found = blocks.where(F.col(KIND) == 0).select(KEY, *FIT_BEST).unionByName(edges)
+    names = ["alpha", "sse"] + ["level"] * with_level
+    return found.select(F.col(KEY).alias(key), *[F.col(c).alias(n) for c, n in zip(FIT_BEST, names)])

@@ -8,7 +8,7 @@ month folds after the earlier line of the same month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from featurecast.operators.scan import (
     final_levels,
@@ -18,11 +18,18 @@ from featurecast.operators.scan import (
 )
 from featurecast.operators.smoothing import window_start
 from featurecast.session import new_work_path
-from featurecast.sources.exports import parse_month_lines, read_export_files
+from featurecast.sources.exports import (
+    clean_series,
+    parse_month_lines,
+    read_export_files,
+    read_written_exports,
+    write_export_files,
+)
 from featurecast.sources.tables import read_table
 
 ALPHA = 0.5
 FIT_GRID = [round(0.01 * i, 2) for i in range(1, 100)]
+BACKTEST_LINES = 12
 
 
 def month_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,8 +171,63 @@ def monthly_series_forecast_error(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def finite_or_nan(value: str) -> Column:
+    """Infinite values as NaN, for jobs that call both unusable."""
+    return F.when(F.abs(value) == float("inf"), F.lit(float("nan"))).otherwise(F.col(value))
+
+
 def monthly_series_alpha_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per series, the factor (0.01 to 0.99) with the smallest one-step SSE."""
+    """Per series, the factor (0.01 to 0.99) with the smallest one-step SSE.
+
+    A series that holds NaN or infinity gets ``sse`` NaN and factor 0.01.
+    """
     series = parse_month_lines(month_lines(spark, data_dir))
-    return fit_smoothing_factor(series, value="value", order=series_order(),
+    return fit_smoothing_factor(series, value=finite_or_nan("value"), order=series_order(),
                                 key="file_name", alphas=FIT_GRID)
+
+
+def monthly_series_clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite all exports as clean text, each month once, and read the text back."""
+    path = new_work_path(spark, "clean-exports")
+    write_export_files(clean_series(parse_month_lines(month_lines(spark, data_dir))), path)
+    return parse_month_lines(read_written_exports(spark, path))
+
+
+def squared_error(alpha: Column, level: Column, values: Column) -> Column:
+    """Mean squared error of forecasting each value by the level before it."""
+    start = F.struct(level.alias("level"), F.lit(0.0).alias("sum"))
+    return F.aggregate(values, start, lambda at, x: F.struct(
+        (alpha * x + (1 - alpha) * at["level"]).alias("level"),
+        (at["sum"] + (x - at["level"]) * (x - at["level"])).alias("sum")), lambda at: at["sum"] / F.size(values))
+
+
+def backtest(series: DataFrame, test_lines: int = BACKTEST_LINES) -> DataFrame:
+    """Forecast each series' last lines with a factor fitted on the earlier ones.
+
+    Returns ``file_name, alpha, mse, mse_default`` (at factor 0.5).  Series without
+    earlier lines get NULLs; those that hold NaN or infinity the smallest factor and NaN.
+    """
+    order = Window.partitionBy("file_name").orderBy(F.desc("timestamp"), F.desc("line_no"))
+    line = F.struct("timestamp", "line_no", finite_or_nan("value").alias("value"))
+    # Spark keeps only the last lines of each task before it shuffles them.
+    last = (series.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= test_lines)
+            .groupBy("file_name").agg(F.sort_array(F.collect_list(line)).alias("test")))
+    start = F.struct(F.col("test")[0]["timestamp"], F.col("test")[0]["line_no"])
+    training = series.join(last.select("file_name", start.alias("start")), "file_name").where(
+        F.struct("timestamp", "line_no") < F.col("start")).drop("start")
+    options = {"value": finite_or_nan("value"), "order": series_order(), "key": "file_name"}
+    fitted = fit_smoothing_factor(training, alphas=FIT_GRID, with_level=True, **options)
+    default = final_levels(training, alpha=ALPHA, **options).withColumnRenamed("level", "default_level")
+    values = F.transform("test", lambda row: row["value"])
+    unusable = F.col("alpha").isNotNull() & (F.isnan("sse") | F.exists(values, F.isnan))
+    found = last.join(fitted, "file_name", "left").join(default, "file_name", "left")
+    return found.select(
+        "file_name",
+        F.when(unusable, F.lit(FIT_GRID[0])).otherwise(F.col("alpha")).alias("alpha"),
+        squared_error(F.col("alpha"), F.col("level"), values).alias("mse"),
+        squared_error(F.lit(ALPHA), F.col("default_level"), values).alias("mse_default"))
+
+
+def monthly_series_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a factor fitted per series forecasts its last twelve lines better than 0.5."""
+    return backtest(parse_month_lines(month_lines(spark, data_dir)))

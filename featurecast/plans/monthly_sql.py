@@ -116,3 +116,10 @@ SELECT file_name, count(previous_level) AS forecasts,
        avg(abs(value - previous_level)) AS mae
 FROM levels GROUP BY file_name
 """
+
+CLEANED_MONTH_LINES = f"""
+WITH {PARSED_LINES_CTE}
+SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY timestamp) AS INTEGER) AS line_no,
+       timestamp, value
+FROM (SELECT file_name, timestamp, arg_max(value, line_no) AS value FROM parsed GROUP BY file_name, timestamp)
+"""

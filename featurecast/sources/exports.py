@@ -9,9 +9,10 @@ diagnostics used by audits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from featurecast.functions.series import (
+    MS_PER_DAY,
     REGULAR_MONTH_PATTERN,
     TRAILING_BLANKS_PATTERN,
     month_start_ms,
@@ -23,7 +24,38 @@ from featurecast.functions.series import (
 LINE_SCHEMA = "file_name string, line_no int, line string"
 
 
-def _lines_of_files(files: DataFrame) -> DataFrame:
+def numbered_lines(text: DataFrame) -> DataFrame:
+    """Add ``file_name`` and ``line_no`` (from 1) to lines read with ``spark.read.text``.
+
+    Spark may cut a large file into several splits, each read in order by one task.
+    Lines are counted per split, the counts are added up along each file, and a
+    line's number is its place in its split plus the lines before the split.
+    """
+    placed = text.withColumns({
+        "file_name": F.col("_metadata.file_path"),
+        "__split": F.col("_metadata.file_block_start"),
+        "__place": F.monotonically_increasing_id(),
+    })
+    splits = placed.groupBy("file_name", "__split").agg(
+        F.count("*").alias("__lines"), F.min("__place").alias("__first"))
+    before = Window.partitionBy("file_name").orderBy("__split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("file_name", "__split", (F.coalesce(F.sum("__lines").over(before), F.lit(0))
+                                                    - F.col("__first") + 1).alias("__shift"))
+    return placed.join(splits, ["file_name", "__split"]).withColumn(
+        "line_no", (F.col("__place") + F.col("__shift")).cast("int")).drop("__split", "__place", "__shift")
+
+
+def read_export_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Read export files under ``path`` as ``(file_name, line_no, line)``.
+
+    Files are read line by line, so they may have any size.  Only a stream, which
+    can't count lines across splits, reads each new file whole.  Lines keep a
+    trailing carriage return.
+    """
+    if not streaming:
+        lines = numbered_lines(spark.read.option("lineSep", "\n").text(path))
+        return lines.select("file_name", "line_no", F.col("value").alias("line"))
+    files = spark.readStream.format("text").option("wholetext", True).load(path)
     # A file ends with '\n' after its last line, which leaves one empty piece.
     pieces = F.split(F.col("value"), "\n", -1)
     trimmed = F.when(F.element_at(pieces, -1) == F.lit(""),
@@ -34,19 +66,6 @@ def _lines_of_files(files: DataFrame) -> DataFrame:
     ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
-def read_export_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """Read export files under ``path`` as ``(file_name, line_no, line)``.
-
-    Every file is read whole (an export holds one line per month, so files are
-    small) to number its lines.  Lines keep a trailing carriage return.
-    """
-    if streaming:
-        files = spark.readStream.format("text").option("wholetext", True).load(path)
-    else:
-        files = spark.read.text(path, wholetext=True)
-    return _lines_of_files(files)
-
-
 def parse_month_lines(lines: DataFrame, diagnostics: bool = False) -> DataFrame:
     """Type a line table into ``file_name, line_no, timestamp, value``.
 
@@ -77,3 +96,32 @@ def parse_month_lines(lines: DataFrame, diagnostics: bool = False) -> DataFrame:
         v = F.col("value")
         out = out.withColumn("non_finite", F.isnan(v) | (F.abs(v) == F.lit(float("inf"))))
     return out
+
+
+def clean_series(series: DataFrame) -> DataFrame:
+    """One line per series and month, in month order: the last line of a month corrects the others."""
+    latest = series.groupBy("file_name", "timestamp").agg(F.max_by("value", "line_no").alias("value"))
+    # A series has at most 12 months in each of 10,000 years, so the window stays small.
+    order = Window.partitionBy("file_name").orderBy("timestamp")
+    return latest.select("file_name", F.row_number().over(order).alias("line_no"), "timestamp", "value")
+
+
+def write_export_files(series: DataFrame, path: str) -> None:
+    """Write a typed series table as headerless ``yyyy-MM,value`` text.
+
+    Each series gets a folder ``file_name=<name>`` with one file, its lines in
+    ``line_no`` order.  A value is written with the digits that read back as the
+    same double.
+    """
+    day = F.date_from_unix_date((F.col("timestamp") / MS_PER_DAY).cast("int"))
+    month = F.format_string("%04d-%02d", F.year(day), F.month(day))
+    lines = series.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    lines.select("file_name", F.concat(month, F.lit(","), F.col("value").cast("string")).alias("value")) \
+        .write.partitionBy("file_name").text(path)
+
+
+def read_written_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Read what :func:`write_export_files` wrote as ``(file_name, line_no, line)``, with the names given there."""
+    text = spark.read.schema("value string, file_name string").option("lineSep", "\n").text(path)
+    return numbered_lines(text.withColumnRenamed("file_name", "series")).select(
+        F.col("series").alias("file_name"), "line_no", F.col("value").alias("line"))

@@ -1,11 +1,13 @@
 """Raw export files: reading text files and the main job end to end."""
 
 import os
+import struct
 
 import pytest
 from pyspark.sql import functions as F
 
 from featurecast.__main__ import main
+from featurecast.sources import exports
 from featurecast.plans.monthly import run_monthly_smoothing
 from featurecast.sources.exports import read_export_files
 
@@ -80,3 +82,42 @@ def test_command_line_runs_a_job(spark, tiny, scratch):
     main(["job", "profiles.onehot_fit", "--data-dir", tiny, "--output", f"{scratch}/model"])
     rows = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/model").collect())
     assert [f0 for f0, _ in rows] == [0, 1]
+
+
+@pytest.mark.parametrize("split_bytes", [64, 1000, 1 << 27])
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, scratch, split_bytes):
+    folder = f"{scratch}/exports"
+    os.makedirs(folder)
+    lines = {"a.csv": [f"1950-01,{k}" + "x" * (k % 37) for k in range(700)], "b.csv": ["1950-01,1"], "c.csv": []}
+    for name, rows in lines.items():
+        with open(f"{folder}/{name}", "w") as f:
+            f.write("".join(f"{row}\n" for row in rows))
+    before = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for name in before:
+            spark.conf.set(name, split_bytes)
+        read = read_export_files(spark, folder)
+        assert (read.rdd.getNumPartitions() > 100) == (split_bytes == 64)
+        found = sorted((os.path.basename(r["file_name"]), r["line_no"], r["line"]) for r in read.collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert found == [(name, k, row) for name, rows in lines.items() for k, row in enumerate(rows, 1)]
+
+
+def test_cleaned_exports_read_back_bit_for_bit(spark, scratch):
+    values = [2e23, -0.0, float("nan"), float("-inf"), 5e-324, 0.1, 1e7, 123456789.125]
+    names = ["/data/a b=c%/x.csv", "y.csv"]
+    series = spark.createDataFrame(
+        [(name, 20 - k, 86_400_000 * 31 * k, v) for name in names for k, v in enumerate(values)],
+        "file_name string, line_no int, day long, value double")
+    month = F.unix_date(F.trunc(F.date_from_unix_date((F.col("day") / 86_400_000).cast("int")), "MM"))
+    series = series.withColumn("timestamp", month.cast("long") * 86_400_000).drop("day")
+    cleaned = exports.clean_series(series)
+    exports.write_export_files(cleaned, f"{scratch}/clean")
+    back = exports.parse_month_lines(exports.read_written_exports(spark, f"{scratch}/clean"))
+
+    def rows(table):
+        return sorted((r["file_name"], r["line_no"], r["timestamp"], struct.pack("d", r["value"])) for r in table.collect())
+
+    assert rows(back) == rows(cleaned) == rows(exports.clean_series(back)) and back.count() == 16

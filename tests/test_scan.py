@@ -153,3 +153,47 @@ def test_final_levels_match_last_smoothed_row(spark, blocks):
         last[k] = expected[(k, t)][0][0]
     assert got.keys() == last.keys()
     assert all(close(got[k], last[k]) for k in last)
+
+
+@pytest.mark.parametrize("blocks", [1, 4])
+def test_alpha_fit_of_constant_and_non_finite_series(spark, blocks):
+    inf, nan = math.inf, math.nan
+    series = {1: [7.3] * 400, 2: [1.0, inf, 2.0], 3: [inf], 4: [1.0, inf, inf], 5: [1.0, inf, -inf], 6: [inf, -inf, 1.0],
+              7: [1.0, nan, inf], 8: [1e6 + 0.1] * 300 + [5.0]}
+    rows = [(key, t, value) for key, values in series.items() for t, value in enumerate(values)]
+    found = {r["k"]: r for r in fit_smoothing_factor(
+        spark.createDataFrame(rows, "k long, t long, v double"), value="v", order=["t"], key="k",
+        alphas=[0.01, 0.5, 0.99], num_blocks=blocks, with_level=True).collect()}
+    assert found[1][1:] == (0.01, 0.0, 7.3)
+    assert [(found[k]["alpha"], repr(found[k]["sse"])) for k in range(2, 8)] == [
+        (0.01, sse) for sse in ("inf", "0.0", "nan", "inf", "nan", "nan")]
+    assert found[8]["alpha"] == 0.01 and found[8]["sse"] == pytest.approx((1e6 - 4.9) ** 2, rel=1e-12)
+
+
+@pytest.mark.parametrize("blocks", [1, 3])
+def test_backtest_matches_a_line_by_line_model(spark, blocks):
+    from featurecast.plans import monthly
+
+    rnd = random.Random(blocks)
+    lengths = {"a": 12, "b": 13, "c": 200, "d": 40, "e": 40, "f": 5}
+    series = {name: [rnd.gauss(50, 9) + (k % 12) for k in range(size)] for name, size in lengths.items()}
+    series["d"][3], series["e"][-2], series["f"][0] = math.inf, math.nan, math.nan
+    rows = [(name, k, k // 2 * 2_678_400_000, v) for name, values in series.items() for k, v in enumerate(values)]
+    rnd.shuffle(rows)
+    table = spark.createDataFrame(rows, "file_name string, line_no int, timestamp long, value double").repartition(blocks)
+    found = {r["file_name"]: tuple(r)[1:] for r in monthly.backtest(table).collect()}
+
+    def errors(values, alpha):
+        level, squares = values[0], []
+        for x in values[1:]:
+            squares.append((x - level) ** 2)
+            level = alpha * x + (1 - alpha) * level
+        return squares
+
+    for name in "bc":
+        best = min(monthly.FIT_GRID, key=lambda a: sum(errors(series[name][:-12], a)))
+        expected = (best, *(sum(errors(series[name], a)[-12:]) / 12 for a in (best, 0.5)))
+        assert found[name] == pytest.approx(expected, rel=1e-9), name
+    assert found["a"] == found["f"] == (None, None, None)
+    for name in "de":
+        assert found[name][0] == 0.01 and all(map(math.isnan, found[name][1:]))
