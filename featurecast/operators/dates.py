@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurecast.functions.dates import date_parts
+from featurecast.operators.results import HasKeepInput
 
 
-class DateFeatureExtractor(Transformer, HasInputCol, HasOutputCols,
+class DateFeatureExtractor(Transformer, HasInputCol, HasOutputCols, HasKeepInput,
                            DefaultParamsReadable, DefaultParamsWritable):
     """Adds year (int), month and day (two-digit strings) from date text.
 
@@ -35,4 +36,4 @@ class DateFeatureExtractor(Transformer, HasInputCol, HasOutputCols,
         if len(names) != 3:
             raise ValueError("outputCols must name exactly three columns")
         parts = date_parts(F.col(self.getInputCol()))
-        return dataset.withColumns(dict(zip(names, parts)))
+        return self.with_results(dataset, dict(zip(names, parts)))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import NumericType
 
 from featurecast.operators.persistence import FittedDataPersistence
+from featurecast.operators.results import HasKeepInput
 
 
 def resolve_columns(stage, default_suffix: str) -> tuple[list[str], list[str]]:
@@ -43,7 +44,7 @@ def check_numeric(df: DataFrame, columns: list[str]) -> None:
             raise TypeError(f"column {c!r} must be numeric, not {dtype.simpleString()}")
 
 
-class _ImputerParams(HasInputCol, HasOutputCol, HasInputCols, HasOutputCols):
+class _ImputerParams(HasInputCol, HasOutputCol, HasInputCols, HasOutputCols, HasKeepInput):
     def __init__(self, *args):
         super().__init__(*args)
         self._setDefault(outputCol="imputed_value")
@@ -94,7 +95,8 @@ class MeanImputerModel(Model, _ImputerParams, FittedDataPersistence):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         inputs, outputs = resolve_columns(self, "imputed")
         check_numeric(dataset, inputs)
-        return dataset.withColumns(
+        return self.with_results(
+            dataset,
             {
                 out: F.coalesce(F.col(c).cast("double"), F.lit(self.means[c]))
                 for c, out in zip(inputs, outputs)

@@ -28,11 +28,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from featurecast.functions.indexes import checked_index
 from featurecast.functions.vectors import as_ml_vector, one_hot_vector
 from featurecast.operators.persistence import FittedDataPersistence
+from featurecast.operators.results import HasKeepInput
 
 MODEL_TABLE_SCHEMA = "f0 int, f1 int"
 
 
-class _OneHotParams(HasInputCols, HasOutputCols, HasHandleInvalid):
+class _OneHotParams(HasInputCols, HasOutputCols, HasHandleInvalid, HasKeepInput):
     dropLast = Param(Params._dummy(), "dropLast", "drop the last category",
                      typeConverter=TypeConverters.toBoolean)
     outputFormat = Param(Params._dummy(), "outputFormat",
@@ -143,6 +144,6 @@ class OneHotEncoderModel(Model, _OneHotParams, FittedDataPersistence):
             raise ValueError(
                 f"model has {len(self.maxima)} columns but {len(inputs)} inputs were given"
             )
-        return dataset.withColumns(
-            {out: self.encoded(c, i) for i, (c, out) in enumerate(zip(inputs, outputs))}
+        return self.with_results(
+            dataset, {out: self.encoded(c, i) for i, (c, out) in enumerate(zip(inputs, outputs))}
         )

@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from featurecast.operators.imputer import check_numeric, resolve_columns
 from featurecast.operators.persistence import FittedDataPersistence
+from featurecast.operators.results import HasKeepInput
 
 
-class _ScalerParams(HasInputCol, HasOutputCol, HasInputCols, HasOutputCols):
+class _ScalerParams(HasInputCol, HasOutputCol, HasInputCols, HasOutputCols, HasKeepInput):
     withMean = Param(Params._dummy(), "withMean", "centre on the mean",
                      typeConverter=TypeConverters.toBoolean)
     withStd = Param(Params._dummy(), "withStd", "divide by the sample deviation",
@@ -101,4 +102,4 @@ class StandardScalerModel(Model, _ScalerParams, FittedDataPersistence):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         inputs, outputs = resolve_columns(self, "scaled")
         check_numeric(dataset, inputs)
-        return dataset.withColumns({out: self.scaled(c) for c, out in zip(inputs, outputs)})
+        return self.with_results(dataset, {out: self.scaled(c) for c, out in zip(inputs, outputs)})

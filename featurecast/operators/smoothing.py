@@ -20,6 +20,7 @@ from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, functions as F
 
+from featurecast.operators.results import HasKeepInput
 from featurecast.operators.scan import POSITION, smooth_levels, validate_alpha
 
 WINDOW_MS = 1000
@@ -31,9 +32,18 @@ def window_start(event_ms: Column | str, window_ms: int = WINDOW_MS) -> Column:
     return t - F.pmod(t, F.lit(window_ms))
 
 
-def event_millis(time: Column, is_timestamp: bool) -> Column:
-    """Event time in epoch ms; a row without one fails the job."""
-    millis = F.unix_millis(time.cast("timestamp")) if is_timestamp else time
+def event_millis(time: Column, data_type: str) -> Column:
+    """Event time in epoch ms, rounded down; a row without one fails the job.
+
+    ``time`` is epoch ms or a timestamp.  A timestamp without a time zone is UTC,
+    whatever the session's zone.
+    """
+    millis = time
+    if data_type == "timestamp":
+        millis = F.unix_millis(time)
+    elif data_type == "timestamp_ntz":
+        seconds = F.unix_date(time.cast("date")).cast("long") * 86_400 + F.hour(time) * 3600 + F.minute(time) * 60
+        millis = seconds * 1000 + F.floor(F.date_part(F.lit("SECONDS"), time) * 1000)
     return F.coalesce(millis, F.raise_error(F.lit("Invalid timestamp field in row")).cast("long"))
 
 
@@ -46,12 +56,13 @@ def series_key(key_cols: Sequence[str]) -> Column | None:
     return F.to_json(F.struct(*[F.col(c) for c in key_cols]))
 
 
-class ExponentialSmoother(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+class ExponentialSmoother(Transformer, HasKeepInput, DefaultParamsReadable, DefaultParamsWritable):
     """Adds the smoothed level of ``inputCol`` to every row.
 
     ``timeCol`` (epoch ms or a timestamp), when set, must not be NULL and orders rows by one-second windows first;
     ``orderCols`` then order rows inside a window (arrival order).  Without
-    ``timeCol`` the rows are folded in ``orderCols`` order alone.
+    ``timeCol`` the rows are folded in ``orderCols`` order alone.  With
+    ``setKeepInput(False)`` only the time (if there is one) and the level are returned.
     """
 
     smoothingFactor = Param(Params._dummy(), "smoothingFactor", "alpha in [0, 1]",
@@ -84,10 +95,10 @@ class ExponentialSmoother(Transformer, DefaultParamsReadable, DefaultParamsWrita
                   orderCols=None, keyCols=None, windowMs=None, numBlocks=None):
         return self._set(**self._input_kwargs)
 
-    def order(self, is_timestamp: bool = False) -> list[Column]:
+    def order(self, time_type: str = "bigint") -> list[Column]:
         cols = [F.col(c) for c in self.getOrDefault(self.orderCols)]
         if self.isSet(self.timeCol):
-            cols = [window_start(event_millis(F.col(self.getOrDefault(self.timeCol)), is_timestamp),
+            cols = [window_start(event_millis(F.col(self.getOrDefault(self.timeCol)), time_type),
                                  self.getOrDefault(self.windowMs))] + cols
         if not cols:
             raise ValueError("set timeCol or orderCols: a series needs an order")
@@ -95,15 +106,17 @@ class ExponentialSmoother(Transformer, DefaultParamsReadable, DefaultParamsWrita
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         alpha = validate_alpha(self.getOrDefault(self.smoothingFactor))
-        is_timestamp = self.isSet(self.timeCol) and dict(dataset.dtypes)[
-            self.getOrDefault(self.timeCol)].startswith("timestamp")
+        times = [self.getOrDefault(self.timeCol)] if self.isSet(self.timeCol) else []
+        time_type = dict(dataset.dtypes)[times[0]] if times else "bigint"
         out = smooth_levels(
             dataset,
             value=self.getOrDefault(self.inputCol),
-            order=self.order(is_timestamp),
+            order=self.order(time_type),
             key=series_key(self.getOrDefault(self.keyCols)),
             alphas=[alpha],
             output_cols=[self.getOrDefault(self.outputCol)],
             num_blocks=self.getOrDefault(self.numBlocks) if self.isSet(self.numBlocks) else None,
         )
-        return out.drop(POSITION)
+        if self.getKeepInput():
+            return out.drop(POSITION)
+        return out.select(*times, self.getOrDefault(self.outputCol))

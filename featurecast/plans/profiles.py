@@ -32,8 +32,6 @@ VECTOR_COLUMNS = ["site_vec", "tariff_vec"]
 CHAIN_COLUMNS = ["profile_id", "load_kw_imputed", "load_kw_scaled", "year", "month", "day",
                  "site_vec", "tariff_vec"]
 
-# Exported model tables are metadata (one row per input column per model).
-
 
 def training(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "meter_profiles")

@@ -256,3 +256,10 @@ def meter_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = features.join(levels, on="meter_id", how="left").select(
         "meter_id", "year", "month", "day", "rated_kw_imputed", "rated_kw_scaled", "level")
     return write_table(spark, table, "meter-features")
+
+
+def readings_quality_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter and quality flag (NULL is one): rows, and the share of them without a value."""
+    return readings(spark, data_dir).groupBy("meter_id", "quality").agg(
+        F.count("*").alias("rows"),
+        F.avg(F.col("value").isNull().cast("double")).alias("null_share"))

@@ -194,3 +194,9 @@ scored AS (
 SELECT reading_id, meter_id, event_ms, value, forecast, error, rmse FROM scored
 WHERE abs(error) > 4.0 * rmse
 """
+
+QUALITY_COUNTS = """
+SELECT meter_id, quality, count(*) AS rows,
+       CAST(count(*) FILTER (value IS NULL) AS DOUBLE) / count(*) AS null_share
+FROM readings GROUP BY meter_id, quality
+"""

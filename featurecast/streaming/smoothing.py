@@ -49,14 +49,13 @@ def series_rows(rows: DataFrame, *, value: str, time: str, order: Sequence[Colum
                 key: Column | str | None = None) -> DataFrame:
     """Add the columns that smoothing works on to a user's stream or table.
 
-    ``time`` is epoch milliseconds or a timestamp and must not be NULL; ``order``
+    ``time`` is epoch milliseconds or a timestamp (UTC if it has no zone) and must not be NULL; ``order``
     is the arrival order, in which only identical rows may tie; ``key`` names one
     series per value (NULL is one too; by default all rows are one series).
     """
-    is_timestamp = dict(rows.dtypes)[time].startswith("timestamp")
     return rows.withColumns({
         KEY: F.lit(0) if key is None else F.col(key) if isinstance(key, str) else key,
-        TIME: event_millis(F.col(time), is_timestamp).cast("long"),
+        TIME: event_millis(F.col(time), dict(rows.dtypes)[time]).cast("long"),
         VALUE: F.coalesce(F.col(value).cast("double"), F.lit(0.0)),
         ORDER: F.struct(*[(F.col(c) if isinstance(c, str) else c).alias(f"order_{i}")
                           for i, c in enumerate(order)]),
@@ -107,6 +106,10 @@ class SmoothedStream:
         waiting, state = self.series.read(self.series.last_batch(), ["waiting", "state"])
         return done.unionByName(self._fold(waiting, state), allowMissingColumns=True)
 
+    def smoothed(self) -> DataFrame:
+        """Only ``timestamp`` (epoch ms) and ``smoothed_value`` of all rows that were not dropped."""
+        return self.rows().where(~F.col(DROPPED)).select(F.col(TIME).alias("timestamp"), SMOOTHED)
+
     def levels(self) -> DataFrame:
         """Per series: level after its last folded row, row count and last row's order."""
         return self.series.read(self.series.last_batch(), ["state"])[0]

@@ -143,3 +143,14 @@ def test_earlier_maximum_across_blocks(spark):
         for k, n, v in sorted(r for r in rows if r[0] == key):
             assert got[(k, n)] == seen, (k, n)
             seen = v if seen is None else max(seen, v)
+
+
+def test_shortest_decimals_read_back_as_the_same_double(spark):
+    from featurecast.functions.indexes import shortest_decimal
+
+    expected = {2e23: "2.0E23", 0.5: "0.5", -2.75: "-2.75", 3e9: "3.0E9", 1e-9: "1.0E-9", 1e7: "1.0E7", 9999999.5: "9999999.5",
+                0.001: "0.001", 0.00123: "0.00123", 1.1e-10: "1.1E-10", 0.1 + 0.2: "0.30000000000000004", -0.0: "-0.0",
+                float("nan"): "NaN", float("-inf"): "-Infinity", 1.7976931348623157e308: "1.7976931348623157E308"}
+    rows = spark.createDataFrame([(v, t) for v, t in expected.items()], "v double, expected string")
+    for row in rows.withColumn("found", shortest_decimal(F.col("v"))).collect():
+        assert row["found"] == row["expected"]

@@ -4,7 +4,7 @@ the odd tables (NULLs, repeated rows and repeated keys)."""
 import pytest
 
 from compare import differences, duckdb_over
-from featurecast.plans import monthly, monthly_sql, profiles, profiles_sql, readings, readings_sql
+from featurecast.plans import monthly, monthly_sql, profiles, profiles_sql, readings, readings_sql, sites, sites_sql
 
 CASES = {
     "mean_fit": (profiles.mean_fit, profiles_sql.TRAINING_COLUMN_MEANS),
@@ -45,6 +45,12 @@ CASES = {
     "monthly_series_audit": (monthly.monthly_series_audit, monthly_sql.SERIES_AUDIT),
     "monthly_series_forecast_error": (monthly.monthly_series_forecast_error,
                                       monthly_sql.SERIES_FORECAST_ERRORS),
+    "monthly_series_clean_export": (monthly.monthly_series_clean_export,
+                                    monthly_sql.CLEANED_MONTH_LINES),
+    "meter_profile_site_normalization": (sites.meter_profile_site_normalization,
+                                         sites_sql.PROFILES_WITH_SITE),
+    "site_month_features": (sites.site_month_features, sites_sql.SITE_MONTHS),
+    "readings_quality_breakdown": (readings.readings_quality_breakdown, readings_sql.QUALITY_COUNTS),
     "readings_smooth_event_time": (readings.readings_smooth_event_time,
                                    readings_sql.EVENT_TIME_LEVELS),
     "readings_smooth_event_time_global": (readings.readings_smooth_event_time_global,

@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.ml import Pipeline, PipelineModel
 
 from featurecast.operators import (
@@ -175,3 +176,34 @@ def test_onehot_ml_vectors(spark):
     model = OneHotEncoder(inputCols=["input"], outputCols=["vec"], outputFormat="vector").fit(tr)
     got = [r["vec"] for r in model.transform(tr).orderBy("input").collect()]
     assert got == [SparseVector(2, {0: 1.0}), SparseVector(2, {1: 1.0}), SparseVector(2, {})]
+
+
+def test_results_without_the_input(spark):
+    from featurecast.operators import ExponentialSmoother
+
+    rows = spark.createDataFrame([(1, 2.0, 1, "2020-02-31"), (2, None, 0, None)], "t long, x double, c int, day string")
+    stages = [(MeanImputer(inputCol="x", outputCol="y"), ["y"]), (StandardScaler(inputCol="x", outputCol="y"), ["y"]),
+              (OneHotEncoder(inputCols=["c"], outputCols=["y"]), ["y"]),
+              (DateFeatureExtractor(inputCol="day"), ["year", "month", "day"]),
+              (ExponentialSmoother(inputCol="x", timeCol="t"), ["t", "smoothed_value"])]
+    for stage, columns in stages:
+        fitted = [s.fit(rows) if hasattr(s, "fit") else s for s in (stage, stage.copy().setKeepInput(False))]
+        kept, alone = (s.transform(rows) for s in fitted)
+        assert alone.columns == columns and set(kept.columns) == {*rows.columns, *columns}
+        assert sorted(map(str, alone.collect())) == sorted(map(str, kept.select(*columns).collect()))
+
+
+def test_times_without_a_zone_are_utc(spark):
+    from featurecast.operators.smoothing import event_millis
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        texts = ["2026-03-08 02:30:00.1239", "2026-11-01 01:30:00", "1969-12-31 23:59:59.9991", "1883-11-18 12:00:00"]
+        times = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string").select(
+            "k", F.col("t").cast("timestamp_ntz").alias("plain"), F.concat("t", F.lit("+00:00")).cast("timestamp").alias("zoned"))
+        found = times.select("k", *[event_millis(F.col(name), kind) for name, kind in times.dtypes[1:]]).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert {r[1] for r in found} == {1772937000123, 1793496600000, -1, -2717668800000}
+    assert all(r[1] == r[2] for r in found)
