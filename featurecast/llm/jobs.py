@@ -41,7 +41,12 @@ def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None =
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
-    """Number of SentencePiece tokens of all documents, for budgeting a training run."""
+    """Number of pieces in the likeliest segmentation of all documents.
+
+    The model's pieces and scores are read as a unigram vocabulary.  If the file holds
+    a BPE model, its own tokenizer merges differently and gives other counts (about an
+    eighth fewer with the 32,000-piece file), so don't budget its tokens with these.
+    """
     return pieces.count_pieces(_table(spark, data_dir, "documents"), model_file or vocabulary("piece_bpe_32k.model"))
 
 

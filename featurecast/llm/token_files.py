@@ -60,7 +60,9 @@ class WordwiseEncoder:
     """Ids of whole texts from a byte-level BPE tokenizer, with each distinct word encoded once.
 
     The tokenizer splits a text before every space that a non-space follows,
-    whatever stands around it, so the ids of a text are those of its parts.
+    whatever stands around it, so the ids of a text are those of its parts.  Only a
+    text that holds the string of a special token, which gets that token's id, is
+    encoded whole.
     """
 
     _odd_spaces = re.compile(r" \s")
@@ -71,7 +73,8 @@ class WordwiseEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() < 1 << 16 else "<u4")
         self.spaced = np.array([(self.tokenizer.id_to_token(i) or "").startswith(SPACE) for i in range(self.tokenizer.get_vocab_size())])
         self.known = SolvedWords(self._solve, KNOWN_WORDS)
@@ -99,9 +102,15 @@ class WordwiseEncoder:
             lengths.append(sizes)
         return np.concatenate(found), np.concatenate(lengths)
 
+    def _parts(self, text: str) -> list[str]:
+        """Pieces between the spaces at which the text is cut; the first has no space before it."""
+        if self.special.search(text):
+            return [text]
+        return self._word_start.split(text) if self._odd_spaces.search(text) else text.split(" ")
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        parts = [(self._word_start.split(text) if self._odd_spaces.search(text) else text.split(" ")) for text in texts]
+        parts = [self._parts(text) for text in texts]
         words = pa.array(chain.from_iterable(row[1:] for row in parts), pa.string())
         ids, sizes = self.known.lists_of(words)
         counts = np.fromiter(map(len, parts), np.int64, len(parts)) - 1
