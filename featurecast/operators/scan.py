@@ -18,8 +18,7 @@ The job runs in three stages:
    it is folded exactly, seeded by its first value.  The first segment may
    continue a series from the previous partition; it is folded both seeded
    and from zero, and the partition emits one JSON summary row.  The result
-   is written once as a Parquet table in the shared folder (partitioned by
-   row kind): range boundaries are re-sampled whenever a plan is re-run, so
+   is written once as a Parquet table in the shared folder: range boundaries are re-sampled whenever a plan is re-run, so
    both consumers below must read one materialised copy of the blocks, and
    lineage is cut.
 3. **Carry scan and finish.**  The summaries (one per partition, a bound set
@@ -331,12 +330,12 @@ def store_blocks(folded: DataFrame, name: str) -> DataFrame:
 
     Range boundaries are sampled afresh whenever a plan runs, so both readers
     of the blocks (the summaries and the rows) must see one written copy;
-    this also cuts the lineage.  The table is partitioned by row kind, so the
-    summaries are read without touching the rows.
+    this also cuts the lineage.  Blocks keep their order, and as the summaries
+    have columns of their own, reading them does not touch the levels.
     """
     spark = folded.sparkSession
     path = new_work_path(spark, name)
-    folded.write.partitionBy(KIND).parquet(path)
+    folded.write.parquet(path)
     return spark.read.schema(folded.schema).parquet(path)
 
 
@@ -405,10 +404,9 @@ def smooth_levels(
         {KEY: key_col, VALUE: x, **{n: c for n, c in zip(order_names, order_cols)}}
     )
     sort_cols = [F.col(KEY)] + [F.col(n) for n in order_names] + tie_breakers(df)
-    ranged = range_blocks(staged, sort_cols, num_blocks)
+    ranged = range_blocks(staged, sort_cols, num_blocks).drop(*order_names)
 
-    base_fields = [StructField(f.name, f.dataType, True)
-                   for f in staged.schema.fields if f.name not in (KEY, VALUE)]
+    base_fields = [StructField(f.name, f.dataType, True) for f in df.schema.fields]
     scan_fields = [
         StructField(PART, IntegerType(), True),
         StructField(POSITION, LongType(), True),
