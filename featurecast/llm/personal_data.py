@@ -14,6 +14,8 @@ end exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +42,8 @@ PASSES = 3
 #: What a pattern needs: so many different seeds or values discovered before, and so high a mean score.
 LEAST_SEEDS = 5
 LEAST_SCORE = 0.8
+#: Characters of a text that are cut at once.
+BLOCK = 64
 SPAN = "array<struct<start:int,rank:int,kind:string,end:int,value:long>>"
 
 
@@ -68,19 +72,62 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, also where ``use`` needs it for every element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each element of an array, the combination of all elements up to it.
+
+    Each pass doubles how far back the elements reach, so a text with many
+    matches takes a few more passes rather than one copy of the array per match.
+    """
+
+    def further(reached: Column, step: Column) -> Column:
+        return F.transform(reached, lambda value, place: F.when(place >= step, combine(F.get(reached, place - step), value)).otherwise(value))
+
+    steps = F.array(*[F.lit(1 << power) for power in range(31)])
+    return _bound(values, lambda start: F.aggregate(F.filter(steps, lambda step: step < F.size(start)), start, further))
+
+
+def _gaps(text: Column, pattern: str, matches: Column) -> Column:
+    """The text before each match, from the match before it on."""
+    return F.slice(F.split(text, pattern, -1), 1, F.size(matches))
+
+
 def _located(text: Column, pattern: str, matches: Column) -> Column:
     """Matches with their places: the texts between them tell how far apart they are."""
-    gaps = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found"))
+    lengths = F.zip_with(_gaps(text, pattern, matches), matches, lambda gap, value: F.length(gap) + F.length(value))
+    ends = _running(lengths, lambda before, length: before + length)
+    found = F.zip_with(ends, matches, lambda end, value: F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")))
+    return F.when(F.size(matches) > 0, found).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
 
-    def add(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["value"])
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(F.struct(begin.alias("start"), end.alias("end"), pair["value"].alias("value")))).alias("found"))
 
-    pairs = F.arrays_zip(F.slice(gaps, 1, F.size(matches)).alias("gap"), matches.alias("value"))
-    pairs = F.transform(pairs, lambda pair: F.struct(pair["gap"].alias("gap"), pair["value"].alias("value")))
-    return F.when(F.size(matches) > 0, F.aggregate(pairs, start, add, lambda state: state["found"])).otherwise(start["found"])
+def _replaced(text: Column, spans: Column, mark: Callable[[Column, Column], Column]) -> Column:
+    """The text with ``mark(span, at)`` in place of each span; ``at`` is where the spans before it end.
+
+    ``spans`` are in order of their starts and may overlap.  Pieces of the text are
+    taken from short blocks of it, as reaching into a long string takes time in
+    proportion to the place.
+    """
+
+    def cut(blocks: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / BLOCK).cast("int")
+        count = F.greatest(F.ceil(end / BLOCK).cast("int") - first, F.lit(0))
+        return F.substring(F.array_join(F.slice(blocks, first + 1, count), ""), start - first * BLOCK + 1, F.greatest(end - start, F.lit(0)))
+
+    def build(parts: Column) -> Column:
+        def piece(span: Column, place: Column) -> Column:
+            at = F.when(place > 0, F.get(parts["ends"], place - 1)).otherwise(0)
+            return F.concat(cut(parts["blocks"], at, span["start"]), mark(span, at))
+
+        rest = cut(parts["blocks"], F.element_at(parts["ends"], -1), F.length(text))
+        return F.concat(F.array_join(F.transform(parts["spans"], piece), ""), rest)
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    ends = _running(F.transform(spans, lambda span: span["end"]), F.greatest)
+    return F.when(F.size(spans) > 0, _bound(F.struct(blocks.alias("blocks"), spans.alias("spans"), ends.alias("ends")), build)).otherwise(text)
 
 
 def text_key(documents: DataFrame) -> Column:
@@ -110,20 +157,9 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 def _discovered(spark: SparkSession, found: DataFrame) -> DataFrame:
     """Spans of identifiers that reliable patterns give away: rows ``(key, more)``."""
-    pattern = F.trim(F.lower(F.regexp_replace("context", r"[\s\p{Punct}]+", " ")))
-    each = found.select("key", "base", F.explode("values").alias("found")).select("key", "base", "found.span.end", "found.span.value", "found.context")
-    each = each.withColumn("pattern", pattern)
-    # Strip what is neither letter nor digit from both ends.
-    left = F.regexp_replace("value", r"^[^\p{L}\d]++", "")
-    core = F.regexp_replace(left, r"(?<![^\p{L}\d])[^\p{L}\d]++$", "")
-    first = F.col("end") - F.length("value")
-    begin = F.col("end") - F.length(left)
-    # A covered span holds no white space, so it lies inside one value.
-    spans = F.filter("base", lambda span: (span["start"] >= first) & (span["start"] < F.col("end")))
-    seeds = F.transform(spans, lambda span: F.struct(span["start"].alias("start"), span["end"].alias("end"), span["value"].alias("value"), F.lit(True).alias("seed")))
-    other = F.struct(begin.cast("int").alias("start"), (begin + F.length(core)).cast("int").alias("end"), F.xxhash64(core).alias("value"), F.lit(False).alias("seed"))
-    each = each.where(F.col("pattern") != "").select("key", "pattern", F.explode(F.when(F.size(seeds) > 0, seeds).otherwise(F.array(other))).alias("found")).select("key", "pattern", "found.*")
-    each = saved(spark, each, "identifiers")
+    each = found.select("key", F.explode("values").alias("found")).select("key", "found.*")
+    each = each.withColumn("pattern", F.trim(F.lower(F.regexp_replace("context", r"[\s\p{Punct}]+", " ")))).drop("context")
+    each = saved(spark, each.where(F.col("pattern") != ""), "identifiers")
     # The graph has one edge for each pattern and value, however often they meet.
     edges = saved(spark, each.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "patterns")
     scores = edges.groupBy("value").agg(F.max(F.col("seed").cast("double")).alias("score"))
@@ -150,37 +186,52 @@ def _discovered(spark: SparkSession, found: DataFrame) -> DataFrame:
 
 def _covered() -> Column:
     """The text with zeros in place of its base spans, which makes each span one word of the same length."""
-
-    def cover(state: Column, span: Column) -> Column:
-        begin = F.greatest(state["at"], span["start"])
-        before = F.substring(F.col("text"), state["at"] + 1, begin - state["at"])
-        longer = F.concat(state["out"], before, F.repeat(F.lit("0"), span["end"] - begin))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(span["end"] > state["at"], longer).otherwise(state["out"]).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    covered = F.aggregate("base", start, cover, lambda state: F.concat(state["out"], F.substring(F.col("text"), state["at"] + 1, F.length("text"))))
-    return F.when(F.size("base") > 0, covered).otherwise(F.col("text"))
+    return _replaced(F.col("text"), F.col("base"), lambda span, at: F.repeat(F.lit("0"), F.greatest(span["end"] - F.greatest(span["start"], at), F.lit(0))))
 
 
 def _contexts(text: Column, matches: Column) -> Column:
     """For each identifier-like value, the nearest two words before it that are none themselves."""
+    words = F.transform(_gaps(text, _VALUE, matches), lambda gap: F.regexp_extract(gap, _LAST_WORDS, 0))
+    return _running(words, lambda before, last: F.regexp_extract(F.concat_ws(" ", before, last), _LAST_WORDS, 0))
+
+
+def _unknown(value: Column, context: Column) -> Column:
+    """An identifier-like value as an entry ``(at, rank, start, end, value, context)``, without signs at both ends."""
+    left = F.regexp_replace(value["value"], r"^[^\p{L}\d]++", "")
+    core = F.regexp_replace(left, r"(?<![^\p{L}\d])[^\p{L}\d]++$", "")
+    start = value["end"] - F.length(left)
+    fields = {"at": value["start"], "rank": F.lit(-1), "start": start, "end": start + F.length(core), "value": F.xxhash64(core), "context": context}
+    return F.struct(*[field.alias(name) for name, field in fields.items()])
+
+
+def _identifiers() -> Column:
+    """Seeds and values of unknown form, ``(start, end, value, seed, context)``.
+
+    In order of their places, each value comes just before the base spans inside
+    it.  A covered span holds no white space, so it lies inside one value, and the
+    context of that value is its own.  A value with spans is known by them.
+    """
+    values = F.zip_with(_located(F.col("covered"), _VALUE, F.col("matches")), _contexts(F.col("covered"), F.col("matches")), _unknown)
+    none = F.lit(None).cast("string").alias("context")
+    spans = F.transform("base", lambda span: F.struct(span["start"].alias("at"), span["rank"].alias("rank"), span["start"].alias("start"), span["end"].alias("end"), span["value"].alias("value"), none))
 
-    def add(state: Column, gap: Column) -> Column:
-        words = F.concat_ws(" ", state["words"], F.regexp_extract(gap, _LAST_WORDS, 0))
-        words = F.regexp_extract(words, _LAST_WORDS, 0)
-        return F.struct(words.alias("words"), F.concat(state["found"], F.array(words)).alias("found"))
+    def with_contexts(entries: Column) -> Column:
+        contexts = _running(F.transform(entries, lambda entry: entry["context"]), lambda before, own: F.coalesce(own, before))
+        known = F.transform(entries, lambda entry, place: (entry["rank"] < 0) & (F.coalesce(F.get(entries, place + 1)["rank"], F.lit(-1)) >= 0))
+        found = F.zip_with(
+            entries, F.arrays_zip(contexts.alias("context"), known.alias("known")),
+            lambda entry, more: F.struct(entry["start"].alias("start"), entry["end"].alias("end"), entry["value"].alias("value"), (entry["rank"] >= 0).alias("seed"), more["context"].alias("context"), more["known"].alias("known")),
+        )
+        return F.filter(found, lambda entry: ~entry["known"])
 
-    none = F.array().cast("array<string>")
-    gaps = F.slice(F.split(text, _VALUE, -1), 1, F.size(matches))
-    return F.when(F.size(matches) > 0, F.aggregate(gaps, F.struct(F.lit("").alias("words"), none.alias("found")), add, lambda state: state["found"])).otherwise(none)
+    found = _bound(F.array_sort(F.concat(values, spans)), with_contexts)
+    return F.when(F.size("matches") > 0, found).otherwise(F.array().cast("array<struct<start:int,end:int,value:long,seed:boolean,context:string,known:boolean>>"))
 
 
 def _scanned(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """Base spans and identifier-like values of every text, without the text."""
+    """Base spans and identifiers of every text, without the text."""
     rows = _with_spans(_texts(documents)).withColumn("covered", _covered()).withColumn("matches", F.regexp_extract_all("covered", F.lit(_VALUE), F.lit(0)))
-    values = _located(F.col("covered"), _VALUE, F.col("matches"))
-    rows = rows.select("doc_id", "key", "base", values.alias("span"), _contexts(F.col("covered"), F.col("matches")).alias("context"))
-    return saved(spark, rows.select("doc_id", "key", "base", F.arrays_zip("span", "context").alias("values")), "personal")
+    return saved(spark, rows.select("doc_id", "key", "base", _identifiers().alias("values")), "personal")
 
 
 def _joined(spans: Column) -> Column:
@@ -216,12 +267,9 @@ def mask_personal_data(spark: SparkSession, documents: DataFrame) -> DataFrame:
     rows = _with_spans(rows).join(more, "key", "left")
     spans = F.array_sort(F.concat(F.coalesce("base", F.array().cast(SPAN)), F.coalesce("more", F.array().cast(SPAN))))
 
-    def mask(state: Column, span: Column) -> Column:
-        before = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
-        mark = F.concat(state["out"], before, F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(span["start"] >= state["at"], mark).otherwise(state["out"]).alias("out"))
+    def mask(span: Column, at: Column) -> Column:
+        return F.when(span["start"] >= at, F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))).otherwise("")
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate(spans, start, mask, lambda state: F.concat(state["out"], F.substring(F.col("text"), state["at"] + 1, F.length("text"))))
-    text = F.when(F.size(spans) > 0, masked).otherwise(F.col("text"))
+    text = _replaced(F.col("text"), F.col("spans"), mask)
+    rows = rows.withColumn("spans", spans)
     return rows.select(*[text.alias("text") if name == "text" else F.col("row")[name].alias(name) for name in documents.columns])
