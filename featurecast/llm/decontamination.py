@@ -34,6 +34,8 @@ WIDTH = 5
 PERCENT = 75
 #: So many windows in a row tell a leaked passage of a long item (20 words).
 LONG_RUN = 16
+#: Items of fewer words are ordinary phrases, so only a text that says nothing else holds them.
+LEAST_PASSAGE = 3
 #: Words of a template window that must not be placeholders.
 LEAST_LITERALS = 3
 UNITS = frozenset(
@@ -89,8 +91,12 @@ def _marked(hashes: np.ndarray, reading: int) -> np.ndarray:
     return hashes & ~np.uint64(3) | np.uint64(reading)
 
 
-def text_windows(text: str | None, width: int) -> tuple[list[str], bytes, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """Words of a text, their kinds, where merged words start, and each reading's windows (hash, usability)."""
+def text_windows(text: str | None, width: int, short: list[int] | None) -> tuple[list[str], bytes, np.ndarray, list[tuple[int, np.ndarray, np.ndarray]]]:
+    """Words of a text, their kinds, where merged words start, and its windows (reading, hash, usability).
+
+    ``short`` lists lengths below ``width`` for which the text is also read word for
+    word.  With None, a text that is too short for a window is one window itself.
+    """
     words = text.split() if text else []
     codes = np.fromiter(map(_codes.__getitem__, words), np.uint64, len(words))
     kept = codes > 0
@@ -102,22 +108,26 @@ def text_windows(text: str | None, width: int) -> tuple[list[str], bytes, np.nda
     template = np.where(kinds > 0, kinds, bare)
     follows = (template[1:] == template[:-1]) & (codes[:-1] & np.uint64(GOES_ON) > 0) & (kinds[1:] != UNIT)
     starts = np.flatnonzero(np.concatenate([np.ones(min(1, len(codes)), bool), ~follows]))
-    exact = _marked(window_hashes(bare, width), EXACT)
-    windows = [_template_windows(template, width, TEMPLATE), _template_windows(template[starts], width, MERGED), (exact, np.ones(len(exact), bool))]
+    windows = [(TEMPLATE, *_template_windows(template, width, TEMPLATE)), (MERGED, *_template_windows(template[starts], width, MERGED))]
+    if short is None:
+        short = [len(bare)] if 0 < len(bare) < width else []
+    for size in [width, *short]:
+        exact = _marked(window_hashes(bare, size), EXACT)
+        windows.append((EXACT, exact, np.full(len(exact), size >= LEAST_PASSAGE or size == len(bare))))
     return words, kinds.astype(np.uint8).tobytes(), np.append(starts, len(words)), windows
 
 
-def _windows(width: int, wanted: tuple[np.ndarray, np.ndarray] | None):
-    """Batches of (id, text) to windows (id, reading, place, rank, hash, slots), those in both bitmaps ``wanted`` only.
+def _windows(width: int, wanted: tuple[np.ndarray, np.ndarray] | None, short: list[int] | None = None):
+    """Batches of (id, text) to windows (id, reading, place, rank, hash, slots, total, words), those in both bitmaps ``wanted`` only.
 
     The bitmaps hold the lower and the upper half of the wanted hashes.
     """
 
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, readings, places, ranks, found, slots, totals = [], [], [], [], [], [], []
+        ids, readings, places, ranks, found, slots, totals, lengths = [], [], [], [], [], [], [], []
         for row_id, text in zip(batch["id"].to_pylist(), batch["text"]):
-            words, kinds, starts, windows = text_windows(text.as_py(), width)
-            for reading, (hashes, usable) in enumerate(windows):
+            words, kinds, starts, windows = text_windows(text.as_py(), width, short)
+            for reading, hashes, usable in windows:
                 if wanted is None:
                     at = np.flatnonzero(usable)
                 else:
@@ -129,6 +139,7 @@ def _windows(width: int, wanted: tuple[np.ndarray, np.ndarray] | None):
                 ranks += range(len(at))
                 found += hashes[at].view(np.int64).tolist()
                 totals += [len(at)] * len(at)
+                lengths += [len(words)] * len(at)
                 if reading == EXACT:
                     slots += [[]] * len(at)
                 elif reading == TEMPLATE:
@@ -137,13 +148,13 @@ def _windows(width: int, wanted: tuple[np.ndarray, np.ndarray] | None):
                     for place in at.tolist():
                         ends = starts[place : place + width + 1].tolist()
                         slots.append([" ".join(word.strip(_EDGE) for word in words[k:end]) for k, end in zip(ends, ends[1:]) if kinds[k]])
-        columns = [pa.array(ids, pa.int64()), pa.array(readings, pa.int32()), pa.array(places, pa.int32()), pa.array(ranks, pa.int32()), pa.array(found, pa.int64()), pa.array(slots, pa.list_(pa.string())), pa.array(totals, pa.int32())]
-        return pa.RecordBatch.from_arrays(columns, names=["id", "reading", "place", "rank", "hash", "slots", "total"])
+        columns = [pa.array(ids, pa.int64()), pa.array(readings, pa.int32()), pa.array(places, pa.int32()), pa.array(ranks, pa.int32()), pa.array(found, pa.int64()), pa.array(slots, pa.list_(pa.string())), pa.array(totals, pa.int32()), pa.array(lengths, pa.int32())]
+        return pa.RecordBatch.from_arrays(columns, names=["id", "reading", "place", "rank", "hash", "slots", "total", "words"])
 
     return mapped(rows)
 
 
-_SCHEMA = "id long, reading int, place int, rank int, hash long, slots array<string>, total int"
+_SCHEMA = "id long, reading int, place int, rank int, hash long, slots array<string>, total int, words int"
 
 
 def find_leaks(
@@ -155,8 +166,10 @@ def find_leaks(
     ``text``; other columns are ignored.  An item leaks into a document if, in
     one place of it (give or take ``REACH`` words), at least ``percent`` / 100 of the item's windows of
     ``width`` words (or ``long_run`` of them) occur, either word for word or as
-    templates with consistent placeholders; ``share`` is the largest share found.  Items too short for a
-    window, with NULL text or without an id cannot be found.  Rows that share
+    templates with consistent placeholders; ``share`` is the largest share found.  An item too short for a
+    window leaks where it occurs word for word; one of fewer than ``LEAST_PASSAGE``
+    words only into a text that consists of it.  Items with NULL text, without words
+    or without an id cannot be found.  Rows that share
     an id count as one document; a document without an id goes by a hash of its
     text.
     """
@@ -166,12 +179,13 @@ def find_leaks(
     known = saved(spark, items.select("id", "text").mapInArrow(_windows(width, None), _SCHEMA).join(items.select("id", "item_id"), "id"), "items")
     rows = documents.select(document_key(documents).alias("id"), F.col("text").cast("string").alias("text"))
     wanted = hash_filter(known, "hash"), hash_filter(known.select(F.shiftrightunsigned("hash", 32).alias("hash")), "hash")
-    seen = rows.mapInArrow(_windows(width, wanted), _SCHEMA)
+    short = [row["words"] for row in known.where(F.col("words") < width).select("words").distinct().collect()]
+    seen = rows.mapInArrow(_windows(width, wanted, short), _SCHEMA)
     known = known.select("hash", "reading", "item_id", F.col("id").alias("item"), F.col("place").alias("item_place"), "rank", F.col("slots").alias("item_slots"), F.col("total").alias("windows"))
     pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
     key = ["id", "item", "item_id", "reading", "windows"]
     places = (
-        seen.drop("total", "reading", "rank").join(known, "hash")
+        seen.drop("total", "reading", "rank", "words").join(known, "hash")
         .groupBy(*key, (F.col("place") - F.col("item_place")).alias("shift"))
         .agg(F.collect_set("rank").alias("ranks"), pairs.alias("pairs"))
     )
