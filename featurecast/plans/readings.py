@@ -10,20 +10,21 @@ meter sending a large share of all rows is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from featurecast.operators import DateFeatureExtractor, MeanImputer, StandardScaler
 from featurecast.operators.scan import POSITION, final_levels, fit_smoothing_factor, smooth_levels
 from featurecast.operators.smoothing import window_start
 from featurecast.session import new_work_path
 from featurecast.sources.tables import read_table
-from featurecast.streaming.tables import insert_absent
+from featurecast.streaming.tables import insert_absent, read_keyed
 
 ALPHA = 0.5
 ALPHA_GRID = [0.1, 0.3, 0.5, 0.7, 0.9]
 FIT_GRID = [round(0.01 * i, 2) for i in range(1, 100)]
 MS_PER_DAY = 86_400_000
 MS_PER_MINUTE = 60_000
+MS_PER_HOUR = 3_600_000
 
 SMOOTHED_COLUMNS = ["reading_id", "meter_id", "event_ms", "smoothed_value"]
 
@@ -95,8 +96,9 @@ def dedup_readings(table: DataFrame) -> DataFrame:
 def readings_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge delivered readings into a table that holds each reading_id once."""
     path = new_work_path(spark, "readings-by-id")
-    insert_absent(spark, readings(spark, data_dir), path, "reading_id")
-    return spark.read.parquet(path)
+    table = readings(spark, data_dir)
+    insert_absent(spark, table, path, "reading_id")
+    return read_keyed(spark, path, table.schema)
 
 
 def readings_smooth_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,3 +265,20 @@ def readings_quality_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings(spark, data_dir).groupBy("meter_id", "quality").agg(
         F.count("*").alias("rows"),
         F.avg(F.col("value").isNull().cast("double")).alias("null_share"))
+
+
+def readings_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter's readings as a regular series, one row per full UTC hour.
+
+    ``value`` is the mean of the hour's readings that have a value.  An hour
+    without any has ``readings`` 0 and the value of the latest hour before it.
+    """
+    unique = readings(spark, data_dir).where(F.col("value").isNotNull()).dropDuplicates(["reading_id"])
+    hour = F.floor(F.col("event_ms") / MS_PER_HOUR).alias("hour")
+    hours = unique.groupBy("meter_id", hour).agg(F.count("*").alias("readings"), F.avg("value").alias("value"))
+    following = F.lead("hour").over(Window.partitionBy("meter_id").orderBy("hour"))
+    last = F.coalesce(following - 1, F.col("hour"))
+    return hours.withColumn("last", last).select(
+        "meter_id", F.col("hour").alias("first"), "readings", "value", F.explode(F.sequence("hour", "last")).alias("hour"),
+    ).select("meter_id", F.timestamp_millis(F.col("hour") * MS_PER_HOUR).alias("hour"),
+             F.when(F.col("hour") == F.col("first"), F.col("readings")).otherwise(0).alias("readings"), "value")

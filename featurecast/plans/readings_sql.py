@@ -200,3 +200,13 @@ SELECT meter_id, quality, count(*) AS rows,
        CAST(count(*) FILTER (value IS NULL) AS DOUBLE) / count(*) AS null_share
 FROM readings GROUP BY meter_id, quality
 """
+
+HOURLY_SERIES = """
+WITH hours AS (
+  SELECT meter_id, CAST(floor(event_ms / 3600000.0) AS BIGINT) AS h, count(*) AS readings, avg(value) AS value
+  FROM (SELECT DISTINCT ON (reading_id) * FROM readings) WHERE value IS NOT NULL GROUP BY ALL),
+every AS (SELECT meter_id, unnest(generate_series(min(h), max(h))) AS h FROM hours GROUP BY meter_id)
+SELECT e.meter_id, make_timestamp(e.h * 3600000000) AS hour,
+       CASE WHEN e.h = k.h THEN k.readings ELSE 0 END AS readings, k.value
+FROM every e ASOF JOIN hours k ON e.meter_id = k.meter_id AND e.h >= k.h
+"""

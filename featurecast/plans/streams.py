@@ -31,7 +31,7 @@ from featurecast.streaming.smoothing import (
     SmoothedStream,
     series_rows,
 )
-from featurecast.streaming.tables import insert_absent
+from featurecast.streaming.tables import insert_absent, read_keyed
 
 
 class StreamPaths:
@@ -196,4 +196,4 @@ def readings_stream_upsert(spark: SparkSession, data_dir: str, *,
 
     run_available_now(stream.writeStream.foreachBatch(merge)
                       .option("checkpointLocation", paths.checkpoint))
-    return spark.read.parquet(paths.output)
+    return read_keyed(spark, paths.output, stream.schema)

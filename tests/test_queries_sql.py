@@ -4,7 +4,7 @@ the odd tables (NULLs, repeated rows and repeated keys)."""
 import pytest
 
 from compare import differences, duckdb_over
-from featurecast.plans import monthly, monthly_sql, profiles, profiles_sql, readings, readings_sql, sites, sites_sql
+from featurecast.plans import drift, drift_sql, monthly, monthly_sql, profiles, profiles_sql, readings, readings_sql, sites, sites_sql
 
 CASES = {
     "mean_fit": (profiles.mean_fit, profiles_sql.TRAINING_COLUMN_MEANS),
@@ -70,6 +70,7 @@ CASES = {
     "site_minute_totals_smoothed": (readings.site_minute_totals_smoothed,
                                     readings_sql.SITE_MINUTE_TOTALS),
     "meter_feature_table": (readings.meter_feature_table, readings_sql.METER_FEATURES),
+    "profile_drift_report": (drift.profile_drift_report, drift_sql.PROFILE_DRIFT),
     "readings_spike_flags": (readings.readings_spike_flags, readings_sql.SPIKE_READINGS),
 }
 
@@ -84,3 +85,13 @@ def test_job_matches_reference_sql(spark, data_root, name, tables):
     folder = f"{data_root}/{tables}"
     only_spark, only_sql, examples = differences(job(spark, folder), duckdb_over(folder), sql)
     assert (only_spark, only_sql) == (0, 0), examples
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_hourly_series_match_reference_sql(spark, data_root, tables):
+    # Means of a few short decimals often lie halfway between two rounded numbers, so they are not rounded here.
+    folder = f"{data_root}/{tables}"
+    found = sorted(map(tuple, readings.readings_hourly_series(spark, folder).collect()))
+    wanted = sorted(duckdb_over(folder).execute(readings_sql.HOURLY_SERIES).fetchall())
+    assert [row[:3] for row in found] == [row[:3] for row in wanted]
+    assert [row[3] for row in found] == pytest.approx([row[3] for row in wanted], rel=1e-12, nan_ok=True)

@@ -10,7 +10,7 @@ from pyspark.sql import Window, functions as F
 from compare import differences, duckdb_over
 from featurecast.plans import readings_sql, streams
 from featurecast.streaming.smoothing import SMOOTHED, SmoothedStream, series_rows
-from featurecast.streaming.tables import insert_absent
+from featurecast.streaming.tables import insert_absent, read_keyed
 
 CHUNKS = 4
 
@@ -68,7 +68,7 @@ def test_upsert_keeps_each_reading_once(spark, tiny, arrival_chunks, scratch):
     streams.readings_stream_upsert(spark, source, work_path=work, max_files=1)
     # A replayed micro-batch merges rows that are already there.
     insert_absent(spark, arrival_chunks[0], f"{work}/output", "reading_id")
-    table = spark.read.parquet(f"{work}/output")
+    table = read_keyed(spark, f"{work}/output", arrival_chunks[0].schema)
     assert differences(table, duckdb_over(tiny), readings_sql.UNIQUE_READINGS)[:2] == (0, 0)
 
 
@@ -220,3 +220,25 @@ def test_upsert_after_a_crash_before_the_first_commit(spark, scratch):
     os.makedirs(f"{scratch}/table/_temporary/0")
     insert_absent(spark, rows, f"{scratch}/table", "id")
     assert spark.read.parquet(f"{scratch}/table").count() == 2
+
+
+def test_upsert_reads_only_the_ranges_of_its_keys(spark, scratch):
+    table = f"{scratch}/table"
+    insert_absent(spark, spark.range(0, 1000).withColumn("late", F.lit(False)), table, "id", keys_per_range=100)
+    # Corrupted for the test: reading a file of any other range would fail.
+    for path in glob.glob(f"{table}/key_range=[!29]/*.parquet"):
+        with open(path, "wb") as file:
+            file.write(b"not a table")
+    rows = spark.createDataFrame([(250, True), (990, True), (1005, True)], "id long, late boolean")
+    insert_absent(spark, rows, table, "id", keys_per_range=100)
+    stored = read_keyed(spark, table, rows.schema)
+    with pytest.raises(Exception):
+        stored.collect()
+    found = spark.read.schema(rows.schema).parquet(*(f"{table}/key_range={k}" for k in (2, 9, 10)))
+    assert found.count() == 201 and [row.id for row in found.where("late").collect()] == [1005]
+
+
+def test_upsert_of_no_rows(spark, scratch):
+    rows = spark.createDataFrame([], "id long, name string")
+    insert_absent(spark, rows, f"{scratch}/table", "id")
+    assert read_keyed(spark, f"{scratch}/table", rows.schema).count() == 0
