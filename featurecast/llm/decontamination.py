@@ -20,6 +20,8 @@ in names or numbers and items quoted in capitals.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurecast.llm.tables import hash_filter, may_hold, saved
-from featurecast.llm.words import WordTable, mapped, window_hashes
+from featurecast.llm.words import WordTable, slices, window_hashes
 
 WIDTH = 5
 PERCENT = 75
@@ -91,67 +93,65 @@ def _marked(hashes: np.ndarray, reading: int) -> np.ndarray:
     return hashes & ~np.uint64(3) | np.uint64(reading)
 
 
-def text_windows(text: str | None, width: int, short: list[int] | None) -> tuple[list[str], bytes, np.ndarray, list[tuple[int, np.ndarray, np.ndarray]]]:
-    """Words of a text, their kinds, where merged words start, and its windows (reading, hash, usability).
-
-    ``short`` lists lengths below ``width`` for which the text is also read word for
-    word.  With None, a text that is too short for a window is one window itself.
-    """
-    words = text.split() if text else []
-    codes = np.fromiter(map(_codes.__getitem__, words), np.uint64, len(words))
-    kept = codes > 0
-    if not kept.all():
-        words = [word for word, keep in zip(words, kept.tolist()) if keep]
-        codes = codes[kept]
-    kinds = codes & np.uint64(3)
-    bare = codes & ~np.uint64(7)
-    template = np.where(kinds > 0, kinds, bare)
-    follows = (template[1:] == template[:-1]) & (codes[:-1] & np.uint64(GOES_ON) > 0) & (kinds[1:] != UNIT)
-    starts = np.flatnonzero(np.concatenate([np.ones(min(1, len(codes)), bool), ~follows]))
-    windows = [(TEMPLATE, *_template_windows(template, width, TEMPLATE)), (MERGED, *_template_windows(template[starts], width, MERGED))]
-    if short is None:
-        short = [len(bare)] if 0 < len(bare) < width else []
-    for size in [width, *short]:
-        exact = _marked(window_hashes(bare, size), EXACT)
-        windows.append((EXACT, exact, np.full(len(exact), size >= LEAST_PASSAGE or size == len(bare))))
-    return words, kinds.astype(np.uint8).tobytes(), np.append(starts, len(words)), windows
-
-
 def _windows(width: int, wanted: tuple[np.ndarray, np.ndarray] | None, short: list[int] | None = None):
     """Batches of (id, text) to windows (id, reading, place, rank, hash, slots, total, words), those in both bitmaps ``wanted`` only.
 
-    The bitmaps hold the lower and the upper half of the wanted hashes.
+    The bitmaps hold the lower and the upper half of the wanted hashes.  ``short``
+    lists lengths below ``width`` for which texts are also read word for word.  With
+    None, a text that is too short for a window is one window itself.  The words of
+    many texts are worked on in one row, and windows across two texts left out.
     """
 
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, readings, places, ranks, found, slots, totals, lengths = [], [], [], [], [], [], [], []
-        for row_id, text in zip(batch["id"].to_pylist(), batch["text"]):
-            words, kinds, starts, windows = text_windows(text.as_py(), width, short)
-            for reading, hashes, usable in windows:
-                if wanted is None:
-                    at = np.flatnonzero(usable)
-                else:
-                    at = np.flatnonzero(usable & may_hold(wanted[0], hashes))
-                    at = at[may_hold(wanted[1], hashes[at] >> np.uint64(32))]
-                ids += [row_id] * len(at)
-                readings += [reading] * len(at)
-                places += at.tolist()
-                ranks += range(len(at))
-                found += hashes[at].view(np.int64).tolist()
-                totals += [len(at)] * len(at)
-                lengths += [len(words)] * len(at)
-                if reading == EXACT:
-                    slots += [[]] * len(at)
-                elif reading == TEMPLATE:
-                    slots += [[words[k].strip(_EDGE) for k in range(place, place + width) if kinds[k]] for place in at.tolist()]
-                else:
-                    for place in at.tolist():
-                        ends = starts[place : place + width + 1].tolist()
-                        slots.append([" ".join(word.strip(_EDGE) for word in words[k:end]) for k, end in zip(ends, ends[1:]) if kinds[k]])
-        columns = [pa.array(ids, pa.int64()), pa.array(readings, pa.int32()), pa.array(places, pa.int32()), pa.array(ranks, pa.int32()), pa.array(found, pa.int64()), pa.array(slots, pa.list_(pa.string())), pa.array(totals, pa.int32()), pa.array(lengths, pa.int32())]
-        return pa.RecordBatch.from_arrays(columns, names=["id", "reading", "place", "rank", "hash", "slots", "total", "words"])
-
-    return mapped(rows)
+        split = [text.split() if text else [] for text in batch["text"].to_pylist()]
+        words = list(chain.from_iterable(split))
+        codes = np.fromiter(map(_codes.__getitem__, words), np.uint64, len(words))
+        kept = np.flatnonzero(codes)
+        codes, owner = codes[kept], np.repeat(np.arange(len(split)), list(map(len, split)))[kept]
+        sizes = np.bincount(owner, minlength=len(split))
+        kinds = codes & np.uint64(3)
+        bare = codes & ~np.uint64(7)
+        template = np.where(kinds > 0, kinds, bare)
+        follows = (template[1:] == template[:-1]) & (codes[:-1] & np.uint64(GOES_ON) > 0) & (kinds[1:] != UNIT) & (owner[1:] == owner[:-1])
+        starts = np.flatnonzero(np.concatenate([np.ones(min(1, len(codes)), bool), ~follows]))
+        ends = np.append(starts, len(codes))
+
+        def slots(reading: int, at: int) -> list[str]:
+            """Names, numbers and units of a window."""
+            if reading == EXACT:
+                return []
+            edges = range(at, at + width + 1) if reading == TEMPLATE else ends[at : at + width + 1].tolist()
+            return [" ".join(words[j].strip(_EDGE) for j in kept[k:end]) for k, end in zip(edges, edges[1:]) if kinds[k]]
+
+        readings = [(TEMPLATE, width, owner, *_template_windows(template, width, TEMPLATE)), (MERGED, width, owner[starts], *_template_windows(template[starts], width, MERGED))]
+        for size in [width, *(range(1, width) if short is None else short)]:
+            usable = np.full(max(0, len(bare) - size + 1), size == width or (short is not None and size >= LEAST_PASSAGE))
+            whole = sizes[owner[: len(usable)]] == size
+            readings.append((EXACT, size, owner, _marked(window_hashes(bare, size), EXACT), usable | whole))
+        columns = []
+        for reading, size, owners, hashes, usable in readings:
+            usable = usable & (owners[: len(hashes)] == owners[size - 1 :])
+            if wanted is not None:
+                usable &= may_hold(wanted[0], hashes)
+            at = np.flatnonzero(usable)
+            if wanted is not None:
+                at = at[may_hold(wanted[1], hashes[at] >> np.uint64(32))]
+            own = owners[at]
+            total = np.bincount(own, minlength=len(split))
+            columns.append(
+                [
+                    batch["id"].take(pa.array(own)), pa.array(np.full(len(at), reading, np.int32)), pa.array((at - np.searchsorted(owners, own)).astype(np.int32)),
+                    pa.array((np.arange(len(at)) - (np.cumsum(total) - total)[own]).astype(np.int32)), pa.array(hashes[at].view(np.int64)),
+                    pa.array([slots(reading, place) for place in at.tolist()], pa.list_(pa.string())), pa.array(total[own].astype(np.int32)), pa.array(sizes[own].astype(np.int32)),
+                ]
+            )
+        return pa.RecordBatch.from_arrays([pa.concat_arrays(parts) for parts in zip(*columns)], names=["id", "reading", "place", "rank", "hash", "slots", "total", "words"])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(rows, slices(batch, size=1 << 20))
+
+    return run
 
 
 _SCHEMA = "id long, reading int, place int, rank int, hash long, slots array<string>, total int, words int"
