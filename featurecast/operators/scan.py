@@ -325,6 +325,64 @@ def range_blocks(df: DataFrame, sort_cols: list[Column], num_blocks: int | None)
     return ranged.sortWithinPartitions(*sort_cols)
 
 
+def series_blocks(df: DataFrame, x: Column, order: Sequence[Column | str], key: Column | str | None,
+                  num_blocks: int | None) -> DataFrame:
+    """Blocks of the series in their order, with the columns ``KEY`` and ``VALUE`` (``x``).
+
+    Only computed sort columns travel with the rows: named ones are sorted on as
+    they are, and their copies and the value are added behind the shuffle.
+    """
+    computed = {f"__scan_o{i}": c for i, c in enumerate(order) if not isinstance(c, str)}
+    if not isinstance(key, str):
+        computed[KEY] = F.lit(0) if key is None else key
+    sort_cols = [F.col(key if isinstance(key, str) else KEY)]
+    sort_cols += [F.col(c if isinstance(c, str) else f"__scan_o{i}") for i, c in enumerate(order)]
+    ranged = range_blocks(df.withColumns(computed) if computed else df, sort_cols + tie_breakers(df), num_blocks)
+    return ranged.withColumns({KEY: sort_cols[0], VALUE: x}).drop(*[name for name in computed if name != KEY])
+
+
+def with_earlier_maximum(df: DataFrame, *, value: str, order: Sequence[str], key: str, name: str, block: str) -> DataFrame:
+    """Sort rows into blocks by series and order, and add a running maximum of the whole-number ``value``.
+
+    ``block`` numbers the blocks in their order.  ``name`` is the maximum over the
+    earlier rows of the same series in the same block, NULL for the first one.
+    Blocks are sampled anew by each plan, so store the rows before reading them twice.
+    """
+    schema = StructType([*df.schema.fields, StructField(block, IntegerType()), StructField(name, LongType())])
+    ranged = range_blocks(df, [F.col(key), *[F.col(c) for c in order]], None)
+    return ranged.mapInArrow(lambda batches: _earlier_maxima(batches, key, value, schema.names), schema)
+
+
+def _earlier_maxima(batches: Iterator, key: str, value: str, names: list[str]) -> Iterator:
+    """One sorted block with its number and the running maximum before each row."""
+    import numpy as np
+    import pyarrow as pa
+    from pyspark import TaskContext
+
+    part = TaskContext.get().partitionId()
+    started, last_key, highest = False, None, 0
+    for batch in batches:
+        count = batch.num_rows
+        if count == 0:
+            continue
+        key_array = batch.column(key)
+        keys = key_array.to_pylist() if key_array.null_count else key_array.to_numpy(zero_copy_only=False).tolist()
+        values = batch.column(value).to_numpy(zero_copy_only=False)
+        earlier, none = np.zeros(count, np.int64), np.zeros(count, bool)
+        for start, end, continues in _segment_bounds(keys, last_key, started):
+            reached = np.maximum.accumulate(values[start:end])
+            if continues:
+                reached = np.maximum(reached, highest)
+                earlier[start] = highest
+            else:
+                none[start] = True
+            earlier[start + 1 : end] = reached[:-1]
+            highest = int(reached[-1])
+        started, last_key = True, keys[-1]
+        columns = [*batch.columns, pa.array(np.full(count, part, np.int32)), pa.array(earlier, mask=none)]
+        yield pa.RecordBatch.from_arrays(columns, names=names)
+
+
 def store_blocks(folded: DataFrame, name: str) -> DataFrame:
     """Write folded blocks once to the shared folder and read them back.
 
@@ -335,7 +393,7 @@ def store_blocks(folded: DataFrame, name: str) -> DataFrame:
     """
     spark = folded.sparkSession
     path = new_work_path(spark, name)
-    folded.write.parquet(path)
+    folded.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(folded.schema).parquet(path)
 
 
@@ -396,15 +454,7 @@ def smooth_levels(
     x = x.cast("double")
     if null_as_zero:
         x = F.coalesce(x, F.lit(0.0))
-    key_col = F.lit(0) if key is None else (F.col(key) if isinstance(key, str) else key)
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    order_names = [f"__scan_o{i}" for i in range(len(order_cols))]
-
-    staged = df.withColumns(
-        {KEY: key_col, VALUE: x, **{n: c for n, c in zip(order_names, order_cols)}}
-    )
-    sort_cols = [F.col(KEY)] + [F.col(n) for n in order_names] + tie_breakers(df)
-    ranged = range_blocks(staged, sort_cols, num_blocks).drop(*order_names)
+    ranged = series_blocks(df, x, order, key, num_blocks)
 
     base_fields = [StructField(f.name, f.dataType, True) for f in df.schema.fields]
     scan_fields = [
@@ -550,13 +600,8 @@ def final_levels(
     beta = 1.0 - alpha
     x = F.coalesce((F.col(value) if isinstance(value, str) else value).cast("double"),
                    F.lit(0.0))
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    order_names = [f"__scan_o{i}" for i in range(len(order_cols))]
-    staged = df.withColumns(
-        {KEY: F.col(key), VALUE: x, **{n: c for n, c in zip(order_names, order_cols)}})
-    sort_cols = [F.col(KEY)] + [F.col(n) for n in order_names] + tie_breakers(df)
-    ranged = range_blocks(staged, sort_cols, num_blocks)
-    key_type = staged.schema[KEY].dataType
+    ranged = series_blocks(df, x, order, key, num_blocks)
+    key_type = df.schema[key].dataType
     schema = StructType([
         StructField(PART, IntegerType()),
         StructField(SEGMENT, LongType()),

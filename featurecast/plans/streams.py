@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.ml import Model, PipelineModel
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from featurecast.operators.imputer import MeanImputerModel
 from featurecast.operators.onehot import OneHotEncoderModel
@@ -25,6 +25,9 @@ from featurecast.sources.tables import stream_table
 from featurecast.streaming.runner import append_to_table, run_available_now
 from featurecast.streaming.smoothing import (
     DROPPED,
+    KEY,
+    ORDER,
+    SERIES_COLUMNS,
     SMOOTHED,
     TIME,
     WATERMARK,
@@ -103,15 +106,24 @@ def monthly_series_stream_ingest(spark: SparkSession, data_dir: str, *,
 
 
 # --- smoothing streams ---------------------------------------------------------
+# Only the series columns of a row are smoothed and stored; they hold the others too.
+
+READING = {"reading_id": f"{ORDER}.order_1", "meter_id": KEY, "event_ms": TIME, "recv_ts": f"{ORDER}.order_0"}
+MONTH_LINE = {"file_name": KEY, "line_no": f"{ORDER}.order_0", "timestamp": TIME}
+EVENT = {"event_id": f"{ORDER}.order_0", "user_id": KEY, "timestamp": TIME}
+
+
+def _named(source: dict[str, str], *names: str) -> list[Column]:
+    """Columns of a row under their own names (all by default)."""
+    return [F.col(source[name]).alias(name) for name in names or source]
+
 
 def _smoothed_readings(spark: SparkSession, data_dir: str, name: str, work_path: str | None,
                        max_files: int | None, key: str | None = "meter_id",
                        **options) -> SmoothedStream:
     """Smooth the readings that have landed, in arrival order ``recv_ts, reading_id``."""
-    readings = stream_table(spark, data_dir, "readings", max_files).select(
-        "reading_id", "meter_id", "event_ms", "recv_ts", "value")
-    rows = series_rows(readings, value="value", time="event_ms",
-                       order=["recv_ts", "reading_id"], key=key)
+    rows = series_rows(stream_table(spark, data_dir, "readings", max_files), value="value", time="event_ms",
+                       order=["recv_ts", "reading_id"], key=key).select(*SERIES_COLUMNS)
     return SmoothedStream(spark, work_path or new_work_path(spark, name), **options).run(rows)
 
 
@@ -120,7 +132,7 @@ def readings_stream_smooth_windowed(spark: SparkSession, data_dir: str, *,
                                     max_files: int | None = None) -> DataFrame:
     """Streamed per-meter event-time smoothing in 1 s windows, late rows dropped."""
     smoothed = _smoothed_readings(spark, data_dir, "stream-readings-windowed", work_path, max_files)
-    return smoothed.rows().where(~F.col(DROPPED)).select("reading_id", "meter_id", "event_ms", SMOOTHED)
+    return smoothed.rows().where(~F.col(DROPPED)).select(*_named(READING, "reading_id", "meter_id", "event_ms"), SMOOTHED)
 
 
 def readings_late_dropped(spark: SparkSession, data_dir: str, *,
@@ -128,8 +140,7 @@ def readings_late_dropped(spark: SparkSession, data_dir: str, *,
                           max_files: int | None = None) -> DataFrame:
     """Readings that windowed streaming smoothing drops, with their watermark."""
     smoothed = _smoothed_readings(spark, data_dir, "stream-readings-late", work_path, max_files)
-    return smoothed.output.read_all().where(DROPPED).select(
-        "reading_id", "meter_id", "event_ms", "recv_ts", WATERMARK)
+    return smoothed.output.read_all().where(DROPPED).select(*_named(READING), WATERMARK)
 
 
 def readings_stream_smooth_global_watermark(spark: SparkSession, data_dir: str, *,
@@ -138,7 +149,7 @@ def readings_stream_smooth_global_watermark(spark: SparkSession, data_dir: str,
     """All readings as one series under a watermark that advances between micro-batches."""
     smoothed = _smoothed_readings(spark, data_dir, "stream-readings-global", work_path, max_files,
                                   key=None, shared_watermark=True)
-    return smoothed.rows().where(~F.col(DROPPED)).select("reading_id", "event_ms", SMOOTHED)
+    return smoothed.rows().where(~F.col(DROPPED)).select(*_named(READING, "reading_id", "event_ms"), SMOOTHED)
 
 
 def monthly_series_stream_smoothing(spark: SparkSession, data_dir: str, *,
@@ -146,22 +157,20 @@ def monthly_series_stream_smoothing(spark: SparkSession, data_dir: str, *,
                                     max_files: int | None = None) -> DataFrame:
     """Streamed event-time smoothing per export file; closed-window lines dropped."""
     parsed = parse_month_lines(stream_table(spark, data_dir, "month_lines", max_files))
-    rows = series_rows(parsed, value="value", time="timestamp", order=["line_no"], key="file_name")
+    rows = series_rows(parsed, value="value", time="timestamp", order=["line_no"], key="file_name").select(*SERIES_COLUMNS)
     path = work_path or new_work_path(spark, "stream-monthly-windowed")
     return SmoothedStream(spark, path).run(rows).rows().where(~F.col(DROPPED)).select(
-        "file_name", "line_no", "timestamp", SMOOTHED)
+        *_named(MONTH_LINE), SMOOTHED)
 
 
 def events_stream_smoothing(spark: SparkSession, data_dir: str, *, work_path: str | None = None,
                             max_files: int | None = None) -> DataFrame:
     """Streamed event-time smoothing of each user's event values."""
-    events = stream_table(spark, data_dir, "events", max_files).select(
-        "event_id", "user_id", "ts", "value")
-    rows = series_rows(events, value="value", time="ts", key="user_id",
-                       order=["event_id", "ts", F.coalesce("value", F.lit(0.0))])
+    rows = series_rows(stream_table(spark, data_dir, "events", max_files), value="value", time="ts", key="user_id",
+                       order=["event_id", "ts", F.coalesce("value", F.lit(0.0))]).select(*SERIES_COLUMNS)
     path = work_path or new_work_path(spark, "stream-events-windowed")
     return SmoothedStream(spark, path).run(rows).rows().where(~F.col(DROPPED)).select(
-        "event_id", "user_id", F.col(TIME).alias("timestamp"), SMOOTHED)
+        *_named(EVENT), SMOOTHED)
 
 
 def readings_stream_smooth_stateful(spark: SparkSession, data_dir: str, *,
@@ -170,7 +179,7 @@ def readings_stream_smooth_stateful(spark: SparkSession, data_dir: str, *,
     """Streamed per-meter smoothing in arrival order, keyed level in state."""
     smoothed = _smoothed_readings(spark, data_dir, "stream-readings-stateful", work_path, max_files,
                                   window_ms=None)
-    return smoothed.rows().select("reading_id", "meter_id", "event_ms", SMOOTHED)
+    return smoothed.rows().select(*_named(READING, "reading_id", "meter_id", "event_ms"), SMOOTHED)
 
 
 def readings_stream_latest_level(spark: SparkSession, data_dir: str, *,
@@ -180,7 +189,7 @@ def readings_stream_latest_level(spark: SparkSession, data_dir: str, *,
     smoothed = _smoothed_readings(spark, data_dir, "stream-readings-latest", work_path, max_files,
                                   window_ms=None, levels_only=True)
     return smoothed.levels().select(
-        F.col("series_key").alias("meter_id"), "rows",
+        F.col(KEY).alias("meter_id"), "rows",
         F.col("last.order_1").alias("last_reading_id"), "level")
 
 

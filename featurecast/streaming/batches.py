@@ -38,7 +38,8 @@ class BatchTable:
     def store(self, rows: DataFrame, batch_id: int, *partition_by: str) -> str:
         """Store the rows of a batch, unless they are there, and return their folder."""
         if not self._complete(batch_id):
-            rows.write.partitionBy(*partition_by).parquet(f"{self.path}/batch-{batch_id}/{uuid.uuid4().hex}")
+            rows.write.option("compression", "zstd").partitionBy(*partition_by).parquet(
+                f"{self.path}/batch-{batch_id}/{uuid.uuid4().hex}")
         return self._complete(batch_id)[batch_id]
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:

@@ -25,7 +25,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from featurecast.operators.scan import POSITION, final_levels, smooth_levels, validate_alpha
+from featurecast.operators.scan import POSITION, final_levels, smooth_levels, validate_alpha, with_earlier_maximum
 from featurecast.operators.smoothing import WINDOW_MS, event_millis, window_start
 from featurecast.streaming.batches import BatchTable, BucketedTables
 from featurecast.streaming.runner import run_available_now
@@ -39,7 +39,10 @@ CONTINUES = "series_continues"
 SMOOTHED = "smoothed_value"
 DROPPED = "dropped"
 WATERMARK = "watermark_ms"
+SEEN = "series_seen"
 EARLIER_BATCHES = -1
+#: All that smoothing needs of a row.
+SERIES_COLUMNS = [KEY, TIME, VALUE, ORDER]
 
 DELAY_MS = 1000
 BUCKETS = 64
@@ -52,6 +55,8 @@ def series_rows(rows: DataFrame, *, value: str, time: str, order: Sequence[Colum
     ``time`` is epoch milliseconds or a timestamp (UTC if it has no zone) and must not be NULL; ``order``
     is the arrival order, in which only identical rows may tie; ``key`` names one
     series per value (NULL is one too; by default all rows are one series).
+    Every column is sorted and stored several times: where the added ones
+    (``SERIES_COLUMNS``) tell the others, select only them.
     """
     return rows.withColumns({
         KEY: F.lit(0) if key is None else F.col(key) if isinstance(key, str) else key,
@@ -88,6 +93,7 @@ class SmoothedStream:
         self.shared_watermark = shared_watermark
         self.levels_only = levels_only
         self.arrivals = BatchTable(spark, f"{path}/arrivals")
+        self.newest = BatchTable(spark, f"{path}/newest")
         self.output = BatchTable(spark, f"{path}/output")
         self.series = BucketedTables(spark, f"{path}/series", KEY, buckets)
 
@@ -126,14 +132,14 @@ class SmoothedStream:
             KEY, F.col("level").alias(VALUE), F.lit(True).alias(CONTINUES))
         return rows.unionByName(stored, allowMissingColumns=True)
 
-    def _order(self) -> list[Column]:
+    def _order(self) -> list[Column | str]:
         windows = [window_start(TIME, self.window_ms)] if self.window_ms else []
-        return [~F.col(CONTINUES), *windows, F.col(ORDER)]
+        return [~F.col(CONTINUES), *windows, ORDER]
 
     def _fold(self, rows: DataFrame, state: DataFrame | None) -> DataFrame:
         smoothed = smooth_levels(self._continued(rows, state), value=VALUE, order=self._order(),
                                  key=KEY, alphas=[self.alpha], output_cols=[SMOOTHED])
-        return smoothed.where(~F.col(CONTINUES)).drop(CONTINUES).withColumn(DROPPED, F.lit(False))
+        return smoothed.where(~F.col(CONTINUES)).drop(CONTINUES, VALUE).withColumn(DROPPED, F.lit(False))
 
     def _advance_arrivals(self, batch: DataFrame, batch_id: int) -> None:
         if self.levels_only:
@@ -150,25 +156,25 @@ class SmoothedStream:
 
     def _advance_windows(self, batch: DataFrame, batch_id: int) -> None:
         # Blocks of the arrival order are stored, as range boundaries are sampled anew by each plan.
-        arrivals = self.arrivals.write(
-            batch.repartitionByRange(KEY, ORDER).withColumn(BLOCK, F.spark_partition_id()), batch_id)
+        arrivals = self.arrivals.write(with_earlier_maximum(
+            batch, value=TIME, order=[ORDER], key=KEY, name=SEEN, block=BLOCK), batch_id)
         touched = self.series.touched_by(arrivals)
         before, rows = None, arrivals
         newest = arrivals.groupBy(KEY, BLOCK).agg(F.max(TIME).alias("newest"))
         if batch_id:
             before, earlier = self.series.read(batch_id - 1, ["state", "waiting"], touched)
-            rows = rows.unionByName(earlier)
+            rows = rows.unionByName(earlier, allowMissingColumns=True)
             newest = newest.unionByName(
                 before.select(KEY, F.lit(EARLIER_BATCHES).alias(BLOCK), "newest"))
-        marked = self._with_watermarks(rows, newest)
+        marked = self._with_watermarks(rows, newest, batch_id)
         late = (F.col(BLOCK) != EARLIER_BATCHES) & F.coalesce(
             self._window_end() <= F.col(WATERMARK), F.lit(False))
         closed = self._window_end() <= F.col("newest") - self.delay_ms
-        columns = [c for c in arrivals.columns if c != BLOCK]
+        columns = [c for c in arrivals.columns if c not in (BLOCK, SEEN)]
 
         waiting = marked.where(~late & ~closed).select(
             *columns, F.lit(EARLIER_BATCHES).alias(BLOCK))
-        dropped = marked.where(late).select(*columns, WATERMARK, F.lit(True).alias(DROPPED))
+        dropped = marked.where(late).select(*columns, WATERMARK, F.lit(True).alias(DROPPED)).drop(VALUE)
         folded = self._fold(marked.where(~late & closed).select(*columns), before)
         output = self.output.write(folded.unionByName(dropped, allowMissingColumns=True), batch_id)
         levels = output.where(~F.col(DROPPED)).select(
@@ -176,11 +182,12 @@ class SmoothedStream:
         self.series.write(batch_id, touched, {
             "waiting": waiting, "state": self._state(before, arrivals, levels)})
 
-    def _with_watermarks(self, rows: DataFrame, newest: DataFrame) -> DataFrame:
+    def _with_watermarks(self, rows: DataFrame, newest: DataFrame, batch_id: int) -> DataFrame:
         """Add the watermark at each row's arrival and the series' newest event time.
 
-        A running maximum in two steps: over the blocks of a series, then over the
-        rows of a block, so that no task holds a whole series.
+        The rows know the running maximum inside their block; that of the blocks
+        before comes from a table with a row per series and block.  It is stored, so
+        that Spark knows its size and can send it to the rows instead of shuffling them.
         """
         series = Window.partitionBy(KEY)
         if self.shared_watermark:
@@ -188,16 +195,12 @@ class SmoothedStream:
         else:
             earlier = F.max("newest").over(
                 series.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1))
-        blocks = newest.select(
+        blocks = self.newest.write(newest.select(
             F.col(KEY).alias("block_key"), F.col(BLOCK).alias("block_number"),
-            earlier.alias("earlier"), F.max("newest").over(series).alias("newest"))
+            earlier.alias("earlier"), F.max("newest").over(series).alias("newest")), batch_id)
         joined = rows.join(blocks, F.col(KEY).eqNullSafe(F.col("block_key"))
                            & (F.col(BLOCK) == F.col("block_number")))
-        seen = F.col("earlier")
-        if not self.shared_watermark:
-            inside = F.max(TIME).over(Window.partitionBy(KEY, BLOCK).orderBy(ORDER)
-                                      .rowsBetween(Window.unboundedPreceding, -1))
-            seen = F.greatest(seen, inside)
+        seen = F.col("earlier") if self.shared_watermark else F.greatest("earlier", SEEN)
         return joined.withColumn(WATERMARK, seen - self.delay_ms)
 
     def _state(self, before: DataFrame | None, batch: DataFrame, levels: DataFrame) -> DataFrame:
