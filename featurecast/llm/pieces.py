@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurecast.llm.words import SolvedWords, lists, mapped, sums
+from featurecast.llm.words import SolvedWords, lists, mapped, mapped_slices, sums
 
 SPACE = "▁"
 #: How far below the worst piece an unknown character scores.
@@ -282,7 +282,7 @@ def encode_pieces(documents: DataFrame, model_file: str) -> DataFrame:
         flat, lengths = piece_model(model_file).encode(batch["text"].to_pylist())
         return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(lengths), lists(flat, lengths, pa.int32())], names=["doc_id", "n_pieces", "piece_ids"])
 
-    return _texts(documents).mapInArrow(mapped(rows), "doc_id long, n_pieces long, piece_ids array<int>")
+    return _texts(documents).mapInArrow(mapped_slices(rows), "doc_id long, n_pieces long, piece_ids array<int>")
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -312,7 +312,7 @@ def round_trip(documents: DataFrame, model_file: str) -> DataFrame:
         columns = [batch["doc_id"], pa.array(lengths), lists(flat, lengths, pa.int32()), pa.array(restored, pa.bool_())]
         return pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_pieces", "piece_ids", "restored"])
 
-    return _texts(documents).mapInArrow(mapped(rows), "doc_id long, n_pieces long, piece_ids array<int>, restored boolean")
+    return _texts(documents).mapInArrow(mapped_slices(rows), "doc_id long, n_pieces long, piece_ids array<int>, restored boolean")
 
 
 def count_pieces(documents: DataFrame, model_file: str) -> DataFrame:
@@ -322,7 +322,7 @@ def count_pieces(documents: DataFrame, model_file: str) -> DataFrame:
         counts = piece_model(model_file).count(batch["text"].to_pylist())
         return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts)], names=["doc_id", "n_tokens"])
 
-    return _texts(documents).mapInArrow(mapped(rows), "doc_id long, n_tokens long")
+    return _texts(documents).mapInArrow(mapped_slices(rows), "doc_id long, n_tokens long")
 
 
 def _texts(documents: DataFrame) -> DataFrame:
