@@ -52,6 +52,11 @@ def test_late_list_leaves_arrivals_in_place(spark, source, written):
     assert_rows_stay(written)
 
 
+def test_shared_watermark_leaves_arrivals_in_place(spark, source, written):
+    assert streams.readings_stream_smooth_global_watermark(spark, source).count() == 400
+    assert_rows_stay(written)
+
+
 @pytest.mark.parametrize("size", [3, 10_000])
 def test_maximum_of_earlier_rows_in_a_block(spark, size):
     rows = [(key, at, (at * 7919 + (key or 0)) % 101) for key in (None, 1, 2) for at in range(50)]
