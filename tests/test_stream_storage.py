@@ -5,10 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from featurecast.operators.scan import with_earlier_maximum
+from featurecast.operators.scan import POSITION, with_earlier_maximum
 from featurecast.plans import streams
 from featurecast.streaming.batches import BatchTable
-from featurecast.streaming.smoothing import SERIES_COLUMNS
+from featurecast.streaming.smoothing import DROPPED, SERIES_COLUMNS, SMOOTHED
 
 
 @pytest.fixture()
@@ -57,6 +57,12 @@ def test_shared_watermark_leaves_arrivals_in_place(spark, source, written):
     assert_rows_stay(written)
 
 
+def test_stateful_stream_stores_each_column_once(spark, source, written):
+    assert streams.readings_stream_smooth_stateful(spark, source).count() == 400
+    stored = set(written["output"][1])
+    assert stored <= {*SERIES_COLUMNS, SMOOTHED, DROPPED, POSITION}
+
+
 @pytest.mark.parametrize("size", [3, 10_000])
 def test_maximum_of_earlier_rows_in_a_block(spark, size):
     rows = [(key, at, (at * 7919 + (key or 0)) % 101) for key in (None, 1, 2) for at in range(50)]
