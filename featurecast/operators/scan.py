@@ -316,29 +316,34 @@ def tie_breakers(df: DataFrame) -> list[Column]:
     return [F.col(f.name) for f in df.schema.fields if not isinstance(f.dataType, MapType)]
 
 
+def key_ranges(df: DataFrame, sort_cols: list[Column], num_blocks: int | None) -> DataFrame:
+    """Range-partition on ``sort_cols``, into ``num_blocks`` partitions if given."""
+    if num_blocks is None:
+        return df.repartitionByRange(*sort_cols)
+    return df.repartitionByRange(max(1, int(num_blocks)), *sort_cols)
+
+
 def range_blocks(df: DataFrame, sort_cols: list[Column], num_blocks: int | None) -> DataFrame:
     """Range-partition on ``sort_cols`` and sort inside each partition."""
-    if num_blocks is None:
-        ranged = df.repartitionByRange(*sort_cols)
-    else:
-        ranged = df.repartitionByRange(max(1, int(num_blocks)), *sort_cols)
-    return ranged.sortWithinPartitions(*sort_cols)
+    return key_ranges(df, sort_cols, num_blocks).sortWithinPartitions(*sort_cols)
 
 
 def series_blocks(df: DataFrame, x: Column, order: Sequence[Column | str], key: Column | str | None,
                   num_blocks: int | None) -> DataFrame:
     """Blocks of the series in their order, with the columns ``KEY`` and ``VALUE`` (``x``).
 
-    Only computed sort columns travel with the rows: named ones are sorted on as
-    they are, and their copies and the value are added behind the shuffle.
+    Only the columns of ``df`` travel with the rows: computed sort columns and the
+    value are added behind the shuffle.
     """
     computed = {f"__scan_o{i}": c for i, c in enumerate(order) if not isinstance(c, str)}
     if not isinstance(key, str):
         computed[KEY] = F.lit(0) if key is None else key
-    sort_cols = [F.col(key if isinstance(key, str) else KEY)]
-    sort_cols += [F.col(c if isinstance(c, str) else f"__scan_o{i}") for i, c in enumerate(order)]
-    ranged = range_blocks(df.withColumns(computed) if computed else df, sort_cols + tie_breakers(df), num_blocks)
-    return ranged.withColumns({KEY: sort_cols[0], VALUE: x}).drop(*[name for name in computed if name != KEY])
+    names = [key if isinstance(key, str) else KEY]
+    names += [c if isinstance(c, str) else f"__scan_o{i}" for i, c in enumerate(order)]
+    ties = tie_breakers(df)
+    ranged = key_ranges(df, [computed.get(name, F.col(name)) for name in names] + ties, num_blocks)
+    blocks = ranged.withColumns(computed).sortWithinPartitions(*names, *ties)
+    return blocks.withColumns({KEY: F.col(names[0]), VALUE: x}).drop(*[name for name in computed if name != KEY])
 
 
 def with_earlier_maximum(df: DataFrame, *, value: str, order: Sequence[str], key: str, name: str, block: str) -> DataFrame:

@@ -156,8 +156,7 @@ class SmoothedStream:
 
     def _advance_windows(self, batch: DataFrame, batch_id: int) -> None:
         # Blocks of the arrival order are stored, as range boundaries are sampled anew by each plan.
-        arrivals = self.arrivals.write(with_earlier_maximum(
-            batch, value=TIME, order=[ORDER], key=KEY, name=SEEN, block=BLOCK), batch_id)
+        arrivals = self.arrivals.write(self._in_blocks(batch), batch_id)
         touched = self.series.touched_by(arrivals)
         before, rows = None, arrivals
         newest = arrivals.groupBy(KEY, BLOCK).agg(F.max(TIME).alias("newest"))
@@ -182,11 +181,16 @@ class SmoothedStream:
         self.series.write(batch_id, touched, {
             "waiting": waiting, "state": self._state(before, arrivals, levels)})
 
+    def _in_blocks(self, batch: DataFrame) -> DataFrame:
+        """The batch in blocks of the arrival order, with the earlier maximum where that alone makes a row late."""
+        blocks = with_earlier_maximum(batch, value=TIME, order=[ORDER], key=KEY, name=SEEN, block=BLOCK)
+        return blocks.withColumn(SEEN, F.when(self._window_end() <= F.col(SEEN) - self.delay_ms, F.col(SEEN)))
+
     def _with_watermarks(self, rows: DataFrame, newest: DataFrame, batch_id: int) -> DataFrame:
         """Add the watermark at each row's arrival and the series' newest event time.
 
-        The rows know the running maximum inside their block; that of the blocks
-        before comes from a table with a row per series and block.  It is stored, so
+        Rows that are late inside their block know the running maximum there; that of the
+        blocks before comes from a table with a row per series and block.  It is stored, so
         that Spark knows its size and can send it to the rows instead of shuffling them.
         """
         series = Window.partitionBy(KEY)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from featurecast.operators.scan import POSITION, with_earlier_maximum
 from featurecast.plans import streams
 from featurecast.streaming.batches import BatchTable
-from featurecast.streaming.smoothing import DROPPED, SERIES_COLUMNS, SMOOTHED
+from featurecast.streaming.smoothing import DROPPED, SEEN, SERIES_COLUMNS, SMOOTHED
 
 
 @pytest.fixture()
@@ -63,6 +63,13 @@ def test_stateful_stream_stores_each_column_once(spark, source, written):
     assert stored <= {*SERIES_COLUMNS, SMOOTHED, DROPPED, POSITION}
 
 
+def test_late_list_stores_earlier_times_of_late_rows_only(spark, source, scratch):
+    late = streams.readings_late_dropped(spark, source, work_path=f"{scratch}/work").count()
+    arrivals = BatchTable(spark, f"{scratch}/work/arrivals").read(0)
+    assert arrivals.count() == 400
+    assert 0 < arrivals.where(F.col(SEEN).isNotNull()).count() <= late
+
+
 @pytest.mark.parametrize("size", [3, 10_000])
 def test_maximum_of_earlier_rows_in_a_block(spark, size):
     rows = [(key, at, (at * 7919 + (key or 0)) % 101) for key in (None, 1, 2) for at in range(50)]
