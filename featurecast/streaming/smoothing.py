@@ -182,7 +182,13 @@ class SmoothedStream:
             "waiting": waiting, "state": self._state(before, arrivals, levels)})
 
     def _in_blocks(self, batch: DataFrame) -> DataFrame:
-        """The batch in blocks of the arrival order, with the earlier maximum where that alone makes a row late."""
+        """The batch in blocks of the arrival order, with the earlier maximum where that alone makes a row late.
+
+        A shared watermark does not depend on the batch's own rows, so they stay one
+        block as they are.
+        """
+        if self.shared_watermark:
+            return batch.withColumn(BLOCK, F.lit(0))
         blocks = with_earlier_maximum(batch, value=TIME, order=[ORDER], key=KEY, name=SEEN, block=BLOCK)
         return blocks.withColumn(SEEN, F.when(self._window_end() <= F.col(SEEN) - self.delay_ms, F.col(SEEN)))
 

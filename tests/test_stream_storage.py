@@ -70,6 +70,11 @@ def test_late_list_stores_earlier_times_of_late_rows_only(spark, source, scratch
     assert 0 < arrivals.where(F.col(SEEN).isNotNull()).count() <= late
 
 
+def test_shared_watermark_does_not_sort_arrivals(spark, source, written):
+    assert streams.readings_stream_smooth_global_watermark(spark, source).count() == 400
+    assert "Exchange" not in written["arrivals"][0]
+
+
 @pytest.mark.parametrize("size", [3, 10_000])
 def test_maximum_of_earlier_rows_in_a_block(spark, size):
     rows = [(key, at, (at * 7919 + (key or 0)) % 101) for key in (None, 1, 2) for at in range(50)]
