@@ -55,7 +55,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from featurecast.session import new_work_path, ship_with_tasks
+from featurecast.session import COMPACT, new_work_path, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -398,7 +398,7 @@ def store_blocks(folded: DataFrame, name: str) -> DataFrame:
     """
     spark = folded.sparkSession
     path = new_work_path(spark, name)
-    folded.write.option("compression", "zstd").parquet(path)
+    folded.write.options(**COMPACT).parquet(path)
     return spark.read.schema(folded.schema).parquet(path)
 
 
@@ -425,6 +425,7 @@ def smooth_levels(
     previous_cols: Sequence[str] | None = None,
     num_blocks: int | None = None,
     null_as_zero: bool = True,
+    without: Sequence[str] = (),
 ) -> DataFrame:
     """Append exponentially smoothed levels of ``value`` to every row.
 
@@ -444,8 +445,10 @@ def smooth_levels(
     By default there are ``spark.sql.shuffle.partitions`` ranges and adaptive
     execution may merge neighbouring small ones, which keeps every block a
     contiguous piece of the order.
+
+    Columns in ``without`` are needed for the fold alone: they are neither stored
+    nor returned.
     """
-    spark = df.sparkSession
     alphas = [validate_alpha(a) for a in alphas]
     betas = [1.0 - a for a in alphas]
     n_alpha = len(alphas)
@@ -459,9 +462,9 @@ def smooth_levels(
     x = x.cast("double")
     if null_as_zero:
         x = F.coalesce(x, F.lit(0.0))
-    ranged = series_blocks(df, x, order, key, num_blocks)
+    ranged = series_blocks(df, x, order, key, num_blocks).drop(*without)
 
-    base_fields = [StructField(f.name, f.dataType, True) for f in df.schema.fields]
+    base_fields = [StructField(f.name, f.dataType, True) for f in df.schema.fields if f.name not in without]
     scan_fields = [
         StructField(PART, IntegerType(), True),
         StructField(POSITION, LongType(), True),
@@ -513,7 +516,7 @@ def smooth_levels(
                 ),
             ).otherwise(F.col(_prev_seeded_name(j)))
     result = rows.withColumns(finals)
-    keep = [f.name for f in df.schema.fields] + [POSITION] + output_cols + list(previous_cols or [])
+    keep = [f.name for f in base_fields] + [POSITION] + output_cols + list(previous_cols or [])
     return result.select(*keep)
 
 

@@ -12,6 +12,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Write options of stored tables; version 2 keeps sorted whole numbers as differences.
+COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 
 def shared_dir(spark: SparkSession) -> str:

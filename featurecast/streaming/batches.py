@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-from featurecast.session import matching_paths
+from featurecast.session import COMPACT, matching_paths
 
 BUCKET = "series_bucket"
 INDEX_SCHEMA = "name string, buckets int, schema string, folders map<int, string>"
@@ -38,7 +38,7 @@ class BatchTable:
     def store(self, rows: DataFrame, batch_id: int, *partition_by: str) -> str:
         """Store the rows of a batch, unless they are there, and return their folder."""
         if not self._complete(batch_id):
-            rows.write.option("compression", "zstd").partitionBy(*partition_by).parquet(
+            rows.write.options(**COMPACT).partitionBy(*partition_by).parquet(
                 f"{self.path}/batch-{batch_id}/{uuid.uuid4().hex}")
         return self._complete(batch_id)[batch_id]
 

@@ -138,8 +138,8 @@ class SmoothedStream:
 
     def _fold(self, rows: DataFrame, state: DataFrame | None) -> DataFrame:
         smoothed = smooth_levels(self._continued(rows, state), value=VALUE, order=self._order(),
-                                 key=KEY, alphas=[self.alpha], output_cols=[SMOOTHED])
-        return smoothed.where(~F.col(CONTINUES)).drop(CONTINUES, VALUE).withColumn(DROPPED, F.lit(False))
+                                 key=KEY, alphas=[self.alpha], output_cols=[SMOOTHED], without=[VALUE])
+        return smoothed.where(~F.col(CONTINUES)).drop(CONTINUES).withColumn(DROPPED, F.lit(False))
 
     def _advance_arrivals(self, batch: DataFrame, batch_id: int) -> None:
         if self.levels_only:

@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from featurecast.operators import scan
 from featurecast.operators.scan import POSITION, with_earlier_maximum
 from featurecast.plans import streams
 from featurecast.streaming.batches import BatchTable
-from featurecast.streaming.smoothing import DROPPED, SEEN, SERIES_COLUMNS, SMOOTHED
+from featurecast.streaming.smoothing import DROPPED, SEEN, SERIES_COLUMNS, SMOOTHED, VALUE
 
 
 @pytest.fixture()
@@ -75,6 +76,20 @@ def test_shared_watermark_does_not_sort_arrivals(spark, source, written):
     assert "Exchange" not in written["arrivals"][0]
 
 
+def test_fold_moves_and_stores_only_what_it_needs(spark, source, monkeypatch):
+    found, store = [], scan.store_blocks
+
+    def recorded(folded, name):
+        found.append((folded._jdf.queryExecution().executedPlan().toString(), folded.columns))
+        return store(folded, name)
+
+    monkeypatch.setattr(scan, "store_blocks", recorded)
+    assert streams.readings_stream_smooth_stateful(spark, source).count() == 400
+    for plan, columns in found:
+        assert VALUE not in columns
+        assert "AS __scan_o" not in plan.split("Exchange rangepartitioning")[1]
+
+
 @pytest.mark.parametrize("size", [3, 10_000])
 def test_maximum_of_earlier_rows_in_a_block(spark, size):
     rows = [(key, at, (at * 7919 + (key or 0)) % 101) for key in (None, 1, 2) for at in range(50)]
