@@ -15,7 +15,7 @@ those of its own series, so its cost does not grow with all series ever seen.
 The stored level enters the next fold as an extra first row of its series, which
 continues the recurrence exactly.  The stream is never closed: readers fold the
 rows still waiting on top of the stored levels, and rows that land later simply
-continue from the state.  ``arrivals`` folders older than the last two batches are
+continue from the state.  Folders of ``arrivals``, ``blocks`` and ``newest`` older than the last two batches are
 not read again and may be expired.
 """
 
@@ -93,6 +93,7 @@ class SmoothedStream:
         self.shared_watermark = shared_watermark
         self.levels_only = levels_only
         self.arrivals = BatchTable(spark, f"{path}/arrivals")
+        self.blocks = BatchTable(spark, f"{path}/blocks")
         self.newest = BatchTable(spark, f"{path}/newest")
         self.output = BatchTable(spark, f"{path}/output")
         self.series = BucketedTables(spark, f"{path}/series", KEY, buckets)
@@ -152,14 +153,16 @@ class SmoothedStream:
         else:
             batch = self.output.write(self._fold(batch, before), batch_id)
             levels = batch.select(KEY, F.col(SMOOTHED).alias("level"), F.col(POSITION).alias("rank"))
-        self.series.write(batch_id, touched, {"state": self._state(before, batch, levels)})
+        self.series.write(batch_id, touched, {"state": self._state(before, self._totals(batch, KEY), levels)})
 
     def _advance_windows(self, batch: DataFrame, batch_id: int) -> None:
         # Blocks of the arrival order are stored, as range boundaries are sampled anew by each plan.
         arrivals = self.arrivals.write(self._in_blocks(batch), batch_id)
-        touched = self.series.touched_by(arrivals)
+        # What is asked about whole series comes from these few rows, not from the arrivals again.
+        blocks = self.blocks.write(self._totals(arrivals, KEY, BLOCK), batch_id)
+        touched = self.series.touched_by(blocks)
         before, rows = None, arrivals
-        newest = arrivals.groupBy(KEY, BLOCK).agg(F.max(TIME).alias("newest"))
+        newest = blocks.select(KEY, BLOCK, "newest")
         if batch_id:
             before, earlier = self.series.read(batch_id - 1, ["state", "waiting"], touched)
             rows = rows.unionByName(earlier, allowMissingColumns=True)
@@ -179,7 +182,7 @@ class SmoothedStream:
         levels = output.where(~F.col(DROPPED)).select(
             KEY, F.col(SMOOTHED).alias("level"), F.col(POSITION).alias("rank"))
         self.series.write(batch_id, touched, {
-            "waiting": waiting, "state": self._state(before, arrivals, levels)})
+            "waiting": waiting, "state": self._state(before, blocks.drop(BLOCK), levels)})
 
     def _in_blocks(self, batch: DataFrame) -> DataFrame:
         """The batch in blocks of the arrival order, with the earlier maximum where that alone makes a row late.
@@ -213,11 +216,14 @@ class SmoothedStream:
         seen = F.col("earlier") if self.shared_watermark else F.greatest("earlier", SEEN)
         return joined.withColumn(WATERMARK, seen - self.delay_ms)
 
-    def _state(self, before: DataFrame | None, batch: DataFrame, levels: DataFrame) -> DataFrame:
-        """The stored state with the batch's rows and the levels that it reached."""
-        parts = batch.groupBy(KEY).agg(
+    def _totals(self, rows: DataFrame, *by: str) -> DataFrame:
+        """Newest event time, row count and last row's order per group of rows."""
+        return rows.groupBy(*by).agg(
             F.max(TIME).alias("newest"), F.count("*").alias("rows"), F.max(ORDER).alias("last"))
-        parts = parts.unionByName(levels, allowMissingColumns=True)
+
+    def _state(self, before: DataFrame | None, totals: DataFrame, levels: DataFrame) -> DataFrame:
+        """The stored state with the totals of the batch's rows and the levels that it reached."""
+        parts = totals.unionByName(levels, allowMissingColumns=True)
         if before is not None:
             parts = parts.unionByName(before.withColumn(
                 "rank", F.when(F.col("level").isNotNull(), F.lit(-1))))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from featurecast.operators import scan
 from featurecast.operators.scan import POSITION, with_earlier_maximum
 from featurecast.plans import streams
-from featurecast.streaming.batches import BatchTable
-from featurecast.streaming.smoothing import DROPPED, SEEN, SERIES_COLUMNS, SMOOTHED, VALUE
+from featurecast.streaming.batches import BatchTable, BucketedTables
+from featurecast.streaming.smoothing import DROPPED, KEY, SEEN, SERIES_COLUMNS, SMOOTHED, VALUE, SmoothedStream, series_rows
 
 
 @pytest.fixture()
@@ -76,6 +76,42 @@ def test_shared_watermark_does_not_sort_arrivals(spark, source, written):
     assert "Exchange" not in written["arrivals"][0]
 
 
+def test_arrivals_are_read_once_for_all_totals(spark, source, monkeypatch):
+    """The state of a series and its buckets come from the stored totals, not from the arrivals."""
+    read, store, touched_by = {}, BatchTable.store, BucketedTables.touched_by
+
+    def tables(rows):
+        return {path.split("/")[-4] for path in rows.inputFiles()}
+
+    def recorded(self, rows, batch_id, *partition_by):
+        read[self.path.rsplit("/", 1)[1]] = tables(rows)
+        return store(self, rows, batch_id, *partition_by)
+
+    def recorded_buckets(self, rows):
+        read["buckets"] = tables(rows)
+        return touched_by(self, rows)
+
+    monkeypatch.setattr(BatchTable, "store", recorded)
+    monkeypatch.setattr(BucketedTables, "touched_by", recorded_buckets)
+    assert streams.readings_late_dropped(spark, source).count() > 10
+    assert read["blocks"] == {"arrivals"} and read["waiting"] >= {"arrivals"}
+    assert read["buckets"] == read["newest"] == {"blocks"} and read["state"] == {"blocks", "output"}
+
+
+def test_state_counts_all_rows_of_all_batches(spark, scratch):
+    # Made-up readings of three meters, one of them NULL, with copies and late rows, in two micro-batches.
+    rows = [(k // 2, [None, 1, 2][k // 2 % 3], 1000 * k - 9000 * (k % 5 == 0), None if k % 7 == 0 else 1.0) for k in range(60)]
+    for part in (rows[:25], rows[25:]):
+        table = spark.createDataFrame(part, "id long, meter long, ms long, value double")
+        table.coalesce(1).write.mode("append").parquet(f"{scratch}/source/readings.parquet")
+        stream = streams.stream_table(spark, f"{scratch}/source", "readings")
+        stream = series_rows(stream, value="value", time="ms", order=["id"], key="meter")
+        smoothed = SmoothedStream(spark, f"{scratch}/work", buckets=4).run(stream)
+    found = {r[KEY]: (r["newest"], r["rows"], r["last"].order_0) for r in smoothed.levels().collect()}
+    assert found == {meter: (max(r[2] for r in rows if r[1] == meter), 20, max(r[0] for r in rows if r[1] == meter))
+                     for meter in (None, 1, 2)}
+
+
 def test_fold_moves_and_stores_only_what_it_needs(spark, source, monkeypatch):
     found, store = [], scan.store_blocks
 
