@@ -9,6 +9,9 @@ diagnostics used by audits.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from featurecast.functions.series import (
@@ -21,6 +24,10 @@ from featurecast.functions.series import (
     value_kind,
 )
 
+#: Spark's setting for the most tasks that list the folders of a table.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+LISTING_TASKS_PER_CORE = 4
+
 LINE_SCHEMA = "file_name string, line_no int, line string"
 
 
@@ -120,8 +127,24 @@ def write_export_files(series: DataFrame, path: str) -> None:
         .write.partitionBy("file_name").text(path)
 
 
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """List the folders of tables that are opened inside with a few tasks per core.
+
+    By default Spark starts a task for each of up to 10,000 folders, which costs far
+    more than listing it.
+    """
+    before = spark.conf.get(LISTING_TASKS)
+    spark.conf.set(LISTING_TASKS, min(int(before), LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(LISTING_TASKS, before)
+
+
 def read_written_exports(spark: SparkSession, path: str) -> DataFrame:
     """Read what :func:`write_export_files` wrote as ``(file_name, line_no, line)``, with the names given there."""
-    text = spark.read.schema("value string, file_name string").option("lineSep", "\n").text(path)
+    with few_listing_tasks(spark):
+        text = spark.read.schema("value string, file_name string").option("lineSep", "\n").text(path)
     return numbered_lines(text.withColumnRenamed("file_name", "series")).select(
         F.col("series").alias("file_name"), "line_no", F.col("value").alias("line"))

@@ -121,3 +121,22 @@ def test_cleaned_exports_read_back_bit_for_bit(spark, scratch):
         return sorted((r["file_name"], r["line_no"], r["timestamp"], struct.pack("d", r["value"])) for r in table.collect())
 
     assert rows(back) == rows(cleaned) == rows(exports.clean_series(back)) and back.count() == 16
+
+
+def test_many_written_exports_are_listed_by_few_tasks(spark, scratch):
+    most = 4 * spark.sparkContext.defaultParallelism
+    series = spark.range(most + 40).select(
+        F.when(F.col("id") > 0, F.concat(F.lit("s"), "id")).alias("file_name"), F.lit(1).alias("line_no"),
+        F.lit(0).cast("long").alias("timestamp"), F.col("id").cast("double").alias("value"))
+    exports.write_export_files(series, f"{scratch}/clean")
+    setting = spark.conf.get(exports.LISTING_TASKS)
+    spark.sparkContext.setJobGroup("listing", "listing")
+    try:
+        lines = exports.read_written_exports(spark, f"{scratch}/clean")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and all(tracker.getStageInfo(stage).numTasks <= most for stage in stages)
+    assert spark.conf.get(exports.LISTING_TASKS) == setting
+    assert sorted(exports.parse_month_lines(lines).collect(), key=str) == sorted(series.collect(), key=str)
