Shuffle shingle sets for one join only in op5_document_near_duplicates

Symptom: over 0.10 GB of documents op5_document_near_duplicates shuffled 142 MB, over 0.51 GB it shuffled 913 MB, a power of 1.16 of the input. Its CPU seconds grow with the input (0.99).
Evidence: the shingle sets, the largest rows of the job, were joined with the classes and then on another key with the families. Small families are broadcast; beyond that size the second join shuffled all sets again.
Fix: classes and families, which are small rows, are joined first. The sets then meet both in one join.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 562 -> 630 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 4522 -> 3469 s, shuffle 10.19 -> 10.13 GB, spill 0.00 -> 0.00 GB, read 15.99 -> 15.99 GB, longest task 75 -> 54 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 0.6 GB of input CPU 607 -> 516 s, shuffle 0.77 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 236 -> 236 MB.

@@ -209,12 +209,14 @@ def near_duplicates(
 
     texts = rows.where("doc_id is not null").select("doc_id", "text", F.xxhash64("doc_id").alias("id_hash"))
     sets = texts.mapInArrow(_sets_of(hash_filter(families, "id_hash"), width), "doc_id long, digest binary, shingles binary")
+    # Classes meet their families first, so that the large shingle sets are shuffled for one join only.
+    placed = classes.select("doc_id", "digest").join(families.withColumnRenamed("id", "doc_id"), "doc_id")
     # One row per class: a repeated id may come with other texts.
-    sets = sets.join(classes.select("doc_id", "digest"), ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id", "digest"])
+    sets = sets.join(placed, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"])
     block = F.pmod(F.shiftright("id_hash", 20), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     cells = (
-        sets.join(families.withColumnRenamed("id", "doc_id").withColumn("block", block).withColumn("other", other), "doc_id")
+        sets.withColumn("block", block).withColumn("other", other)
         .select(F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "doc_id", "shingles")
         .repartition("cell").sortWithinPartitions("cell")
     )

@@ -85,6 +85,24 @@ def test_rows_without_or_with_equal_ids(spark):
     assert sorted((r.doc_id or -1, r.component_id or -1, r.kept) for r in found) == [(-1, -1, True), (7, 7, True), (7, 7, True), (7, 7, True), (9, 7, False)]
 
 
+def test_shingle_sets_are_shuffled_for_one_join_and_the_comparison(spark, documents, monkeypatch):
+    plans = {}
+
+    def recorded(session, links, name):
+        explain = session._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString
+        plans[name] = explain(links._jdf.queryExecution(), "formatted")
+        return components(session, links, name)
+
+    monkeypatch.setattr(near_duplicates, "components", recorded)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        near_duplicates.near_duplicates(spark, documents)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    moved = re.findall(r"\) Exchange *\nInput \[\d+\]: \[(.*)\]", plans["links"])
+    assert sum("shingles" in columns for columns in moved) == 2
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(100, 140)] + [(500, k) for k in range(501, 540)] + [(3, 3)]
     found = {r.id: r.component for r in components(spark, spark.createDataFrame(links, "a long, b long"), "test").collect()}
